@@ -1,0 +1,16 @@
+"""Size checks before broadcasting a join side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast only when the side is proven to hold at most ``max_rows`` rows.
+
+    The count runs one small job over an already small input (one row per partition of a topic,
+    for example). Above the bound the side is left to the planner, which shuffles both sides.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
