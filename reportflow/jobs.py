@@ -198,3 +198,255 @@ def load_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_stored_offsets(spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, topic: str = REPORT_TOPIC) -> DataFrame:
     return resumed_messages(spark, data_dir, group, topic)
+
+
+def commit_offsets(spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, topic: str = REPORT_TOPIC) -> DataFrame:
+    """Next offset per partition after processing the resumed messages; other groups untouched."""
+    from reportflow.plans.offset_store import commit_after, write_offsets
+
+    processed = audits.offset_ranges(resumed_messages(spark, data_dir, group, topic).select(*POSITION))
+    stored = stored_offsets(spark, data_dir, group, topic)
+    committed = commit_after(stored, processed, group, topic)
+    everyone = load_offsets_of(read_offset_nodes(spark, table(data_dir, "offset_nodes")))
+    others = everyone.where(~((F.col("group_id") == group) & (F.col("topic") == topic)))
+    written = write_offsets(spark, others.select(*committed.columns).unionByName(committed))
+    return written.where((F.col("group_id") == group) & (F.col("topic") == topic))
+
+
+def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    pos = audits.positions(read_records(spark, table(data_dir, "credit_records")))
+    return audits.offset_ranges(pos)
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_deliveries(read_records(spark, table(data_dir, "credit_records")))
+
+
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.offset_gaps(audits.positions(read_records(spark, table(data_dir, "credit_records"))))
+
+
+def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = read_records(spark, table(data_dir, "credit_records")).withColumnRenamed("timestamp", "ts")
+    return audits.out_of_order_messages(audits.positions(records, ["ts"]))
+
+
+def capture_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    pos = audits.positions(read_records(spark, table(data_dir, "credit_records")))
+    return audits.capture_completeness(pos, read_marks(spark, table(data_dir, "partition_marks")))
+
+
+def consumer_lag(spark: SparkSession, data_dir: str, max_groups: int = 100_000) -> DataFrame:
+    from reportflow.sources.offsets import node_parts
+
+    nodes = read_offset_nodes(spark, table(data_dir, "offset_nodes"))
+    # Consumer groups are few; the list is bounded before it is pulled to the driver.
+    names = node_parts(nodes).select("group_id").distinct().limit(max_groups + 1).collect()
+    if len(names) > max_groups:
+        raise ValueError(f"more than {max_groups} consumer groups")
+    groups = sorted(r.group_id for r in names)
+    return audits.consumer_lag(load_offsets_of(nodes), groups, read_marks(spark, table(data_dir, "partition_marks")))
+
+
+def offset_node_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.offset_node_audit(
+        read_offset_nodes(spark, table(data_dir, "offset_nodes")), read_marks(spark, table(data_dir, "partition_marks"))
+    )
+
+
+def record_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.record_decode_audit(read_records(spark, table(data_dir, "credit_records")))
+
+
+# --- profiles -------------------------------------------------------------------------------
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.reject_summary(parsed_messages(spark, data_dir))
+
+
+def messages_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.messages_per_minute(read_messages(spark, table(data_dir, "credit_records")))
+
+
+def key_activity_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return profiles.key_activity_top_k(valid_reports(spark, data_dir), k)
+
+
+def tenant_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.tenant_type_daily(valid_reports(spark, data_dir))
+
+
+def ingest_day_audit(spark: SparkSession, data_dir: str, topic: str = REPORT_TOPIC) -> DataFrame:
+    records = read_records(spark, table(data_dir, "credit_records")).where(F.col("topic") == topic)
+    return profiles.ingest_day_audit(records, parsed_messages(spark, data_dir, topic))
+
+
+def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.payload_key_profile(valid_reports(spark, data_dir))
+
+
+def array_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = valid_reports(spark, data_dir)
+    return profiles.array_size_distribution(valid.select(array_size_text(F.col("ex_data"), "accounts").alias("n_accounts")))
+
+
+def content_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    msgs = read_messages(spark, table(data_dir, "credit_records"))
+    return profiles.content_duplicates(msgs.select(*POSITION, digest(F.col("msg_value")).alias("digest")))
+
+
+def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.partition_skew(read_messages(spark, table(data_dir, "credit_records")))
+
+
+def query_notices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.query_notices_daily(valid_reports(spark, data_dir, QUERY_TOPIC))
+
+
+def status_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.status_key_fanout(status_of(valid_reports(spark, data_dir), keep=["business_number", "tenant_id"]))
+
+
+def tenant_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.tenant_overwrites(_cells_with_keys(spark, data_dir))
+
+
+def row_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.row_key_collisions(_cells_with_keys(spark, data_dir))
+
+
+def latest_status_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.latest_status_per_key(status_of(valid_reports(spark, data_dir), keep=["ts"]))
+
+
+def current_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = current_reports(spark, data_dir)
+    cols = profiles.report_summary_columns(F.try_parse_json(F.col("report")))
+    return cur.select("row_key", "id_card", "type", *[c.alias(n) for n, c in cols.items()])
+
+
+def approx_distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.approx_distinct_subjects(valid_reports(spark, data_dir))
+
+
+def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.heavy_keys(valid_reports(spark, data_dir))
+
+
+def approx_report_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.report_size_quantiles(valid_reports(spark, data_dir))
+
+
+def reject_audit_sample(spark: SparkSession, data_dir: str, per_reason: int = 100, seed: int = 7) -> DataFrame:
+    from reportflow.operators.sample import sample_per_group
+
+    rejects = rejects_of(parsed_messages(spark, data_dir)).select(*POSITION, "reject_reason", "msg_value")
+    return sample_per_group(rejects, "reject_reason", per_reason, seed).select(*POSITION, "reject_reason", "msg_value")
+
+
+def linked_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reportflow.operators.graph import linked_business_clusters as clusters
+
+    return clusters(valid_reports(spark, data_dir))
+
+
+# --- the report store -----------------------------------------------------------------------
+
+
+def compact_report_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reportflow.plans.snapshots import write_and_read
+
+    compacted = store_ops.compact_report_store(read_store(spark, table(data_dir, "report_store")))
+    return write_and_read(spark, compacted, "report_store_compacted")
+
+
+def prune_cell_versions(spark: SparkSession, data_dir: str, max_versions: int = 2) -> DataFrame:
+    return store_ops.prune_cell_versions(read_store(spark, table(data_dir, "report_store")), max_versions)
+
+
+def store_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reportflow.plans.snapshots import write_and_read
+
+    prepare_session(spark)
+    bad = store_ops.store_cell_audit(read_store(spark, table(data_dir, "report_store")))
+    return write_and_read(spark, bad, "store_quarantine")
+
+
+def report_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = current_of(_cells_with_keys(spark, data_dir))
+    return store_ops.report_change_classes(cur, read_store(spark, table(data_dir, "report_store")))
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_ops.report_history(_cells_with_keys(spark, data_dir))
+
+
+def report_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_ops.report_store_export(upsert_reports(spark, data_dir))
+
+
+# --- landing and publishing -----------------------------------------------------------------
+
+
+def land_topic_messages(spark: SparkSession, data_dir: str, topic: str = REPORT_TOPIC) -> DataFrame:
+    """Land one topic as a messages table, each position once; a rerun writes the same table."""
+    from reportflow.plans.snapshots import write_and_read
+
+    return write_and_read(spark, read_messages(spark, table(data_dir, "credit_records"), topic), f"messages_{topic}")
+
+
+def publish_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one status event per stored message to the status folder and read it back."""
+    from reportflow.plans.snapshots import write_and_read
+
+    return write_and_read(spark, status_of(valid_reports(spark, data_dir)).select(*STATUS_COLUMNS), "status")
+
+
+# --- the ingest ------------------------------------------------------------------------------
+
+
+def run_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    records_path: str | None = None,
+    root: str | None = None,
+    checkpoint: str | None = None,
+    group: str = INGEST_GROUP,
+    topic: str = REPORT_TOPIC,
+    commit: str = "until",
+    max_files_per_trigger: int | None = None,
+    after_write=None,
+):
+    """Run the streaming ingest over the captured log until it has read everything available.
+
+    Returns the ingest tables. The stored consumer positions of ``group`` seed a new checkpoint.
+    """
+    from reportflow.plans.ingest_batch import IngestTables
+    from reportflow.session import work_dir
+    from reportflow.streaming.ingest import run_ingest_files
+
+    root = root or work_dir(spark, "ingest")
+    checkpoint = checkpoint or f"{root}/_checkpoint"
+    run_ingest_files(
+        spark,
+        records_path or table(data_dir, "credit_records"),
+        root,
+        checkpoint,
+        group,
+        topic,
+        stored=stored_offsets(spark, data_dir, group, topic),
+        commit=commit,
+        max_files_per_trigger=max_files_per_trigger,
+        after_write=after_write,
+    )
+    return IngestTables(root)
+
+
+def ingest_credit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job itself, streamed: the report table after ingesting the whole captured topic."""
+    from reportflow.plans.ingest_batch import current_reports as final_reports
+
+    tables = run_ingest(spark, data_dir)
+    store = read_store(spark, table(data_dir, "report_store"))
+    return final_reports(spark, tables, store).select(*CELL_COLUMNS)
