@@ -450,3 +450,168 @@ def ingest_credit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = run_ingest(spark, data_dir)
     store = read_store(spark, table(data_dir, "report_store"))
     return final_reports(spark, tables, store).select(*CELL_COLUMNS)
+
+
+def backfill_credit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest once over the whole topic into an empty store, with all side outputs."""
+    from reportflow.plans.backfill import backfill
+    from reportflow.plans.ingest_batch import current_reports as final_reports
+    from reportflow.session import work_dir
+
+    tables = backfill(spark, table(data_dir, "credit_records"), work_dir(spark, "backfill"), INGEST_GROUP, REPORT_TOPIC)
+    return final_reports(spark, tables, None).select(*CELL_COLUMNS)
+
+
+class StopAfterWrite(RuntimeError):
+    """Raised on purpose to stop an ingest right after one of its writes."""
+
+
+def restart_ingest(spark: SparkSession, data_dir: str, stop_after: str = "status", stop_batch: int = 1) -> DataFrame:
+    """Stop the ingest right after one write of one batch, restart it on the same checkpoint and
+    let it finish: the final report table equals an uninterrupted run."""
+    from pyspark.errors import StreamingQueryException
+
+    from reportflow.plans.ingest_batch import current_reports as final_reports
+    from reportflow.plans.landing import land_records_in_time_slices
+    from reportflow.session import work_dir
+
+    root = work_dir(spark, "restart")
+    log = land_records_in_time_slices(spark, table(data_dir, "credit_records"), f"{root}/log", 3)
+    armed = {"on": True}
+
+    def stop_once(name: str, batch_id: int) -> None:
+        if armed["on"] and name == stop_after and batch_id == stop_batch:
+            armed["on"] = False
+            raise StopAfterWrite(f"stopped after writing {name} of batch {batch_id}")
+
+    settings = dict(records_path=log, root=root, checkpoint=f"{root}/checkpoint", max_files_per_trigger=1)
+    try:
+        run_ingest(spark, data_dir, after_write=stop_once, **settings)
+    except StreamingQueryException:
+        pass
+    tables = run_ingest(spark, data_dir, **settings)
+    store = read_store(spark, table(data_dir, "report_store"))
+    return final_reports(spark, tables, store).select(*CELL_COLUMNS)
+
+
+def stream_batch_progress(spark: SparkSession, data_dir: str, n_triggers: int = 4) -> DataFrame:
+    """Per trigger, the offset range each partition advanced and the messages it processed."""
+    from reportflow.plans.landing import land_records_in_time_slices
+    from reportflow.session import work_dir
+
+    root = work_dir(spark, "progress")
+    log = land_records_in_time_slices(spark, table(data_dir, "credit_records"), f"{root}/log", n_triggers)
+    tables = run_ingest(spark, data_dir, records_path=log, root=root, max_files_per_trigger=1)
+    ranges = tables.read(spark, "ranges")
+    return ranges.select("batch_id", "topic", "part_id", "from_offset", "until_offset", "n_messages")
+
+
+def replay_last_batch_on_restart(spark: SparkSession, data_dir: str, n_triggers: int = 3) -> DataFrame:
+    """Commit each batch's start offset, as the original job does, then restart on a new
+    checkpoint: every partition's last batch is read again. Returns the offset ranges of both
+    runs; the second run's ranges are the replayed batches."""
+    from reportflow.plans.landing import land_records_in_time_slices
+    from reportflow.session import work_dir
+
+    root = work_dir(spark, "replay")
+    log = land_records_in_time_slices(spark, table(data_dir, "credit_records"), f"{root}/log", n_triggers)
+    for run in ("first", "restart"):
+        run_ingest(spark, data_dir, records_path=log, root=root, checkpoint=f"{root}/checkpoint-{run}", commit="from", max_files_per_trigger=1)
+    ranges = IngestTablesView(root).ranges(spark)
+    return ranges
+
+
+class IngestTablesView:
+    """Reads the ranges of every stream of an ingest root, labelled by stream and batch."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def ranges(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/ranges").select(
+            "stream_id", "batch_id", "topic", "part_id", "from_offset", "until_offset", "n_messages"
+        )
+
+
+def cold_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start with no stored offsets at the end of the log, as the original job does: only
+    messages appended after the start are stored. The log is landed in two time slices; the
+    newer slice is appended after the start. Returns the report table of the run."""
+    from reportflow.plans.ingest_batch import IngestTables, current_reports as final_reports
+    from reportflow.plans.landing import latest_offsets, time_slices
+    from reportflow.session import work_dir
+    from reportflow.streaming.ingest import run_ingest_files
+
+    root = work_dir(spark, "cold_start")
+    log, checkpoint = f"{root}/log", f"{root}/checkpoint"
+    sliced = time_slices(read_records(spark, table(data_dir, "credit_records")), 2).persist()
+    try:
+        sliced.where(F.col("slice") == 0).drop("slice").write.parquet(log)
+        at_start = read_records(spark, log)
+        start = latest_offsets(at_start, INGEST_GROUP, REPORT_TOPIC)
+        run_ingest_files(spark, log, root, checkpoint, INGEST_GROUP, REPORT_TOPIC, stored=start)
+        sliced.where(F.col("slice") == 1).drop("slice").write.mode("append").parquet(log)
+        run_ingest_files(spark, log, root, checkpoint, INGEST_GROUP, REPORT_TOPIC, stored=start)
+    finally:
+        sliced.unpersist()
+    return final_reports(spark, IngestTables(root), None).select(*CELL_COLUMNS)
+
+
+# --- streaming views -------------------------------------------------------------------------
+
+
+def _stream_run(spark: SparkSession, data_dir: str, name: str):
+    from reportflow.session import work_dir
+    from reportflow.sources.records import stream_records
+
+    root = work_dir(spark, name)
+    return root, f"{root}/checkpoint", stream_records(spark, table(data_dir, "credit_records"))
+
+
+def stream_dedupe_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reportflow.sources.records import MESSAGE_COLUMNS
+    from reportflow.streaming.views import dedupe_positions
+
+    root, checkpoint, records = _stream_run(spark, data_dir, "dedupe")
+    dedupe_positions(spark, records, f"{root}/messages", checkpoint)
+    return spark.read.parquet(f"{root}/messages").select(*MESSAGE_COLUMNS)
+
+
+def stream_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reportflow.streaming.views import parse_quarantine
+
+    root, checkpoint, records = _stream_run(spark, data_dir, "quarantine")
+    parse_quarantine(spark, records, root, checkpoint)
+    return spark.read.parquet(f"{root}/quarantine").select(*REJECT_COLUMNS)
+
+
+def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reportflow.streaming.views import latest_reports, read_latest_reports
+
+    root, checkpoint, records = _stream_run(spark, data_dir, "latest_reports")
+    latest_reports(spark, records, root, checkpoint, REPORT_TOPIC)
+    return read_latest_reports(spark, root)
+
+
+def stream_reject_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reportflow.streaming.views import read_reject_rate_windows, reject_rate_windows
+
+    root, checkpoint, records = _stream_run(spark, data_dir, "reject_rates")
+    reject_rate_windows(spark, records, root, checkpoint)
+    return read_reject_rate_windows(spark, root)
+
+
+def stream_tenant_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reportflow.streaming.views import read_tenant_hourly_counts, tenant_hourly_counts
+
+    root, checkpoint, records = _stream_run(spark, data_dir, "tenant_hourly")
+    tenant_hourly_counts(spark, records, root, checkpoint, REPORT_TOPIC)
+    return read_tenant_hourly_counts(spark, root)
+
+
+def stream_subject_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reportflow.streaming.views import read_subject_sessions, subject_sessions
+
+    root, checkpoint, records = _stream_run(spark, data_dir, "sessions")
+    subject_sessions(spark, records, root, checkpoint, REPORT_TOPIC)
+    return read_subject_sessions(spark, root)
