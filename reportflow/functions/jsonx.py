@@ -40,7 +40,21 @@ def parse_object(text: Column) -> Column:
         F.from_json(wrapped, _WRAPPED, LENIENT_OPTIONS),
         F.from_json(relaxed, _WRAPPED, LENIENT_OPTIONS),
     )
-    return F.when(F.size(arr) == 1, F.try_element_at(arr, F.lit(1)))
+    return _only_object(arr)
+
+
+def _only_object(arr: Column) -> Column:
+    """The element of an array holding exactly one non-null element, else null.
+
+    Written as one fold over the array so the parse feeding it appears once in the plan.
+    A null element counts twice, so ``[null]`` is not one object.
+    """
+    init = F.struct(F.lit(0).alias("n"), F.lit(None).cast(_MEMBERS).alias("m"))
+
+    def step(acc: Column, x: Column) -> Column:
+        return F.struct((acc["n"] + F.when(x.isNotNull(), 1).otherwise(2)).alias("n"), x.alias("m"))
+
+    return F.aggregate(arr, init, step, lambda acc: F.when(acc["n"] == 1, acc["m"]))
 
 
 def member(members: Column, name: str) -> Column:
