@@ -102,8 +102,9 @@ def capture_completeness(pos: DataFrame, marks: DataFrame) -> DataFrame:
         "log_until",
         "low_offset",
         "high_offset",
-        F.greatest(F.col("log_from") - F.col("low_offset"), F.lit(0)).alias("missing_head"),
-        F.greatest(F.col("high_offset") - F.col("log_until"), F.lit(0)).alias("missing_tail"),
+        # Spark's greatest skips nulls; a missing side must give null, not 0.
+        F.when(F.col("log_from").isNotNull() & F.col("low_offset").isNotNull(), F.greatest(F.col("log_from") - F.col("low_offset"), F.lit(0))).alias("missing_head"),
+        F.when(F.col("log_until").isNotNull() & F.col("high_offset").isNotNull(), F.greatest(F.col("high_offset") - F.col("log_until"), F.lit(0))).alias("missing_tail"),
     )
 
 
