@@ -266,7 +266,9 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.messages_per_minute(read_messages(spark, table(data_dir, "credit_records")))
+    records = read_records(spark, table(data_dir, "credit_records"))
+    sized = records.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), F.octet_length("value").alias("n_value_bytes"))
+    return profiles.messages_per_minute(audits.positions(sized, ["ts", "n_value_bytes"]))
 
 
 def key_activity_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

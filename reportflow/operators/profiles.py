@@ -31,11 +31,14 @@ def reject_summary(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("topic", utc_day(F.col("ts")).alias("day")).agg(*counts)
 
 
-def messages_per_minute(msgs: DataFrame) -> DataFrame:
-    """Intake per topic partition and UTC minute: messages and value bytes."""
-    return msgs.groupBy(*PART, utc_minute(F.col("ts")).alias("minute")).agg(
+def messages_per_minute(pos: DataFrame) -> DataFrame:
+    """Intake per topic partition and UTC minute: messages and value bytes as captured.
+
+    Input: distinct positions with ``ts`` and ``n_value_bytes`` (null counts as 0).
+    """
+    return pos.groupBy(*PART, utc_minute(F.col("ts")).alias("minute")).agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.coalesce(F.sum(utf8_length(F.col("msg_value"))), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.coalesce(F.sum("n_value_bytes"), F.lit(0)).cast("bigint").alias("n_bytes"),
     )
 
 

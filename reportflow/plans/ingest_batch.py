@@ -134,7 +134,9 @@ class BatchWriter:
         spark = records.sparkSession
         prepare_session(spark)
         seed = self.seed_offsets(spark)
-        msgs = resume_from_offsets(decode_messages(records), seed, self.topic)
+        # The seed is a small file written by this writer: its size statistics let the planner
+        # broadcast it without a separate counting job.
+        msgs = resume_from_offsets(decode_messages(records), seed, self.topic, max_broadcast_rows=None)
         # Both sinks and the audits read the batch: keep the parsed batch instead of
         # reading and parsing the source once per output.
         parsed = parse_messages(msgs).persist()

@@ -35,6 +35,10 @@ def prepare_streaming(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) in (None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
         spark.conf.set(key, STATE_STORE)
+    # Commit only the changes of each batch instead of a full state snapshot.
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, "false") != "true":
+        spark.conf.set(changelog, "true")
 
 
 def new_positions(records: DataFrame, topic: str | None) -> DataFrame:

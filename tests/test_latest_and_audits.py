@@ -119,3 +119,27 @@ def test_clusters_brute_force(spark, small):
     for members in comp.values():
         for i in members:
             assert got[i].cluster_id == min(members) and got[i].cluster_size == len(members)
+
+
+def test_report_history_brute_force(spark, odd):
+    from collections import defaultdict
+
+    from reportflow.operators import store
+
+    writes = defaultdict(list)
+    for (topic, part, off), (ts, p, _) in plain_parsed(odd, "credit_report_in").items():
+        if p["reject_reason"] is None:
+            rk = row_key(composite(p["id_card"], p["type"], p["business_number"]))
+            writes[rk].append(((ts, part, off), json.loads(to_json(p["ex_data"]), parse_float=float), p["tenant_id"]))
+    want = {}
+    for rk, ws in writes.items():
+        ws.sort(key=lambda w: w[0])
+        prev = object()
+        for i, (order, doc, tenant) in enumerate(ws, start=1):
+            want[("credit_report_in", order[1], order[2])] = (rk, i, tenant, i == 1 or doc != prev)
+            prev = doc
+    cells = jobs._cells_with_keys(spark, odd)
+    # A one-minute bucket makes many keys span several buckets.
+    for bucket in (60_000_000, 3_600_000_000):
+        got = {(r.topic, r.part_id, r.msg_offset): (r.row_key, r.seq, r.tenant_id, r.changed) for r in store.report_history(cells, bucket).collect()}
+        assert got == want
