@@ -40,7 +40,10 @@ def parse_object(text: Column) -> Column:
         F.from_json(wrapped, _WRAPPED, LENIENT_OPTIONS),
         F.from_json(relaxed, _WRAPPED, LENIENT_OPTIONS),
     )
-    return _only_object(arr)
+    # The reader also stops at a closing bracket right after the object ("{...}]"); the
+    # object must be the last thing in the text apart from white space.
+    ends_with_object = body.rlike("\\}" + JSON_SPACE + "*$")
+    return F.when(ends_with_object, _only_object(arr))
 
 
 def _only_object(arr: Column) -> Column:

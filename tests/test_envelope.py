@@ -25,6 +25,8 @@ CASES = [
     ('{"id_card":"a","content":{}} x', "malformed", None, False),
     ('{"id_card":"a","content":{}}}', "malformed", None, False),
     ('{"id_card":"a","content":{}} {"b":1}', "malformed", None, False),
+    ('{"id_card":"a","content":{}}]', "malformed", None, False),
+    ('{"id_card":"a","content":{}} \n', None, "a", True),
     ('{"id_card":"a","id_card":"b","content":{}}', None, "b", True),
     ('{"id_card":"a","content":{"ex_data":{"k":1,"k":2}}}', None, "a", True),
     ('{"ID_CARD":"a","content":{}}', None, "a", True),
