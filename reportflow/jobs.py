@@ -511,28 +511,22 @@ def stream_batch_progress(spark: SparkSession, data_dir: str, n_triggers: int =
 def replay_last_batch_on_restart(spark: SparkSession, data_dir: str, n_triggers: int = 3) -> DataFrame:
     """Commit each batch's start offset, as the original job does, then restart on a new
     checkpoint: every partition's last batch is read again. Returns the offset ranges of both
-    runs; the second run's ranges are the replayed batches."""
+    runs, labelled ``first`` and ``restart``; the restart's ranges are the replayed batches."""
+    from reportflow.plans.ingest_batch import IngestTables, stream_id_of
     from reportflow.plans.landing import land_records_in_time_slices
     from reportflow.session import work_dir
 
     root = work_dir(spark, "replay")
     log = land_records_in_time_slices(spark, table(data_dir, "credit_records"), f"{root}/log", n_triggers)
+    runs = {}
     for run in ("first", "restart"):
-        run_ingest(spark, data_dir, records_path=log, root=root, checkpoint=f"{root}/checkpoint-{run}", commit="from", max_files_per_trigger=1)
-    ranges = IngestTablesView(root).ranges(spark)
-    return ranges
-
-
-class IngestTablesView:
-    """Reads the ranges of every stream of an ingest root, labelled by stream and batch."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def ranges(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/ranges").select(
-            "stream_id", "batch_id", "topic", "part_id", "from_offset", "until_offset", "n_messages"
-        )
+        checkpoint = f"{root}/checkpoint-{run}"
+        run_ingest(spark, data_dir, records_path=log, root=root, checkpoint=checkpoint, commit="from", max_files_per_trigger=1)
+        runs[stream_id_of(spark, checkpoint)] = run
+    label = F.create_map(*[F.lit(x) for kv in runs.items() for x in kv])
+    return IngestTables(root).read(spark, "ranges").select(
+        label[F.col("stream_id")].alias("run"), "batch_id", "topic", "part_id", "from_offset", "until_offset", "n_messages"
+    )
 
 
 def cold_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -547,6 +541,7 @@ def cold_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "cold_start")
     log, checkpoint = f"{root}/log", f"{root}/checkpoint"
     sliced = time_slices(read_records(spark, table(data_dir, "credit_records")), 2).persist()
+    # Both slices come from this one cached cut.
     try:
         sliced.where(F.col("slice") == 0).drop("slice").write.parquet(log)
         at_start = read_records(spark, log)

@@ -9,17 +9,31 @@ from reportflow.sources.records import read_records
 
 
 def time_slices(records: DataFrame, n_slices: int) -> DataFrame:
-    """Records with a ``slice`` number: range slices of capture time, 0 the oldest."""
-    return records.repartitionByRange(n_slices, "timestamp").withColumn("slice", F.spark_partition_id())
+    """Records with a ``slice`` number from 0 (oldest) to ``n_slices - 1``.
+
+    Slices are equal spans of capture time between the first and last record, so the same
+    input always gives the same slices.
+    """
+    micros = F.unix_micros(F.col("timestamp"))
+    bounds = records.agg(F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo") + 1) / F.lit(n_slices)
+    sliced = records.crossJoin(F.broadcast(bounds))
+    slice_no = F.least(F.floor((micros - F.col("_lo")) / width), F.lit(n_slices - 1)).cast("int")
+    return sliced.withColumn("slice", slice_no).drop("_lo", "_hi")
 
 
 def land_records_in_time_slices(spark: SparkSession, records_path: str, out: str, n_files: int) -> str:
-    """Copy the captured records into ``n_files`` files by capture time, in one folder.
+    """Copy the captured records into ``out`` as ``n_files`` time slices, written oldest first.
 
-    Streaming the folder one file per trigger replays the log in several triggers. The slice
-    bounds come from Spark's range partitioning on the timestamp. Returns the folder.
+    A stream reading the folder one file per trigger then replays the log in the order it was
+    captured, in several triggers. Returns the folder.
     """
-    read_records(spark, records_path).repartitionByRange(n_files, "timestamp").write.mode("overwrite").parquet(out)
+    sliced = time_slices(read_records(spark, records_path), n_files).persist()
+    try:
+        for i in range(n_files):
+            sliced.where(F.col("slice") == i).drop("slice").coalesce(1).write.mode("append").parquet(out)
+    finally:
+        sliced.unpersist()
     return out
 
 

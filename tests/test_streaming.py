@@ -107,3 +107,37 @@ def test_sessions_brute_force(spark, small):
         want.add((key, cur[0][0], len(cur), len({t for _, t in cur if t is not None})))
     got = {(r.id_card, r.session_start, r.n_messages, r.n_types) for r in jobs.stream_subject_sessions(spark, small).collect()}
     assert got == want
+
+
+def test_tenant_hourly_counts_match_batch(spark, small):
+    valid = jobs.valid_reports(spark, small)
+    windows = valid.select("tenant_id", "id_card", F.window("ts", "1 hour", "10 minutes").alias("w"))
+    want = windows.groupBy("tenant_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_distinct("id_card").alias("n_subjects")
+    )
+    _same(jobs.stream_tenant_hourly_counts(spark, small), want)
+
+
+def test_cold_start_reads_only_later_messages(spark, small):
+    from reportflow.plans.landing import time_slices
+
+    got = jobs.cold_start_at_latest(spark, small)
+    sliced = time_slices(jobs.read_records(spark, jobs.table(small, "credit_records")), 2)
+    ends = sliced.where((F.col("slice") == 0) & (F.col("topic") == "credit_report_in")).groupBy(
+        F.col("partition").alias("part_id")
+    ).agg((F.max("offset") + 1).alias("_end"))
+    early = got.join(ends, "part_id").where(F.col("msg_offset") < F.col("_end"))
+    assert early.count() == 0
+    assert got.count() > 0
+
+
+def test_start_offset_commit_replays_last_batch(spark, small):
+    ranges = jobs.replay_last_batch_on_restart(spark, small).collect()
+    first = [r for r in ranges if r.run == "first"]
+    restart = [r for r in ranges if r.run == "restart"]
+    assert first and restart
+    for part in {r.part_id for r in first}:
+        last = max((r for r in first if r.part_id == part), key=lambda r: r.batch_id)
+        again = [r for r in restart if r.part_id == part]
+        assert min(r.from_offset for r in again) == last.from_offset
+        assert max(r.until_offset for r in again) >= last.until_offset
