@@ -18,9 +18,9 @@ from reportflow.operators.envelope import REJECT_REASONS
 PART = ["topic", "part_id"]
 
 
-def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate (a grand total) to every row; the one row is broadcast."""
-    return df.crossJoin(F.broadcast(total))
+def row_count(df: DataFrame) -> int:
+    """The number of rows, as one number on the driver (a grand total to compare against)."""
+    return df.agg(F.count(F.lit(1))).first()[0]
 
 
 def reject_summary(parsed: DataFrame) -> DataFrame:
@@ -79,9 +79,8 @@ def heavy_keys(valid: DataFrame, share: float = 0.01, floor_share: float = 0.005
     """
     keyed = valid.select(composite_key("id_card", "type", "business_number").alias("composite_key"))
     counts = keyed.groupBy("composite_key").agg(F.count(F.lit(1)).alias("n_est"))
-    total = valid.agg(F.count(F.lit(1)).alias("_n"))
     cut = (share + floor_share) / 2.0
-    return with_total(counts, total).where(F.col("n_est") >= F.col("_n") * F.lit(cut)).select("composite_key", "n_est")
+    return counts.where(F.col("n_est") >= F.lit(row_count(valid) * cut)).select("composite_key", "n_est")
 
 
 def report_size_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -127,9 +126,8 @@ def payload_key_profile(valid: DataFrame) -> DataFrame:
     objects = valid.select(as_object(F.col("ex_data")).alias("_o")).where(F.col("_o").isNotNull())
     members = objects.select(F.explode("_o").alias("member", "_v"))
     counts = members.groupBy("member", json_type(F.col("_v")).alias("json_type")).agg(F.count(F.lit(1)).alias("n_messages"))
-    total = objects.agg(F.count(F.lit(1)).alias("_n"))
-    out = with_total(counts, total)
-    return out.select("member", "json_type", "n_messages", (F.col("n_messages") / F.col("_n")).alias("share"))
+    total = F.lit(row_count(objects)).cast("bigint")
+    return counts.select("member", "json_type", "n_messages", (F.col("n_messages") / total).alias("share"))
 
 
 def array_size_distribution(valid_sizes: DataFrame) -> DataFrame:

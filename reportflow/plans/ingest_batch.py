@@ -80,6 +80,11 @@ class BatchWriter:
     records the batch's first offset, so each restart replays every partition's last batch.
     ``after_write(table, batch_id)`` is called after each write; an exception raised there
     fails the batch at that point (used to check recovery).
+
+    ``transform`` binds decoded messages to the envelope (default ``parse_messages``); a
+    replacement must add the same columns. ``sink(valid, batch_id)`` is an extra output for the
+    valid messages of a batch; it runs after the status write and before the offset commit, so
+    its failure fails the batch and the batch reruns.
     """
 
     def __init__(
@@ -92,6 +97,8 @@ class BatchWriter:
         commit: str = "until",
         stream_id: str | Callable[[], str] = "batch",
         after_write: Callable[[str, int], None] | None = None,
+        transform: Callable[[DataFrame], DataFrame] = parse_messages,
+        sink: Callable[[DataFrame, int], None] | None = None,
     ):
         self.tables = tables
         self.group = group
@@ -101,6 +108,8 @@ class BatchWriter:
         self.commit = commit
         self._stream_id = stream_id
         self.after_write = after_write
+        self.transform = transform
+        self.sink = sink
 
     def stream_id(self) -> str:
         if callable(self._stream_id):
@@ -139,12 +148,14 @@ class BatchWriter:
         msgs = resume_from_offsets(decode_messages(records), seed, self.topic, max_broadcast_rows=None)
         # Both sinks and the audits read the batch: keep the parsed batch instead of
         # reading and parsing the source once per output.
-        parsed = parse_messages(msgs).persist()
+        parsed = msgs.transform(self.transform).persist()
         try:
             valid = valid_messages(parsed)
             cells = latest_by(report_cells(valid, self.family), CELL_KEY, ["report", "ts", "topic", "part_id", "msg_offset"])
             self._write(cells.select(*CELL_COLUMNS), "reports", batch_id)
             self._write(status_events(valid).select(*STATUS_COLUMNS), "status", batch_id)
+            if self.sink is not None:
+                self.sink(valid, batch_id)
             self._write(rejected_messages(parsed).select(*REJECT_COLUMNS), "rejects", batch_id)
             ranges = offset_ranges(parsed.select(*POSITION))
             self._write(ranges, "ranges", batch_id)

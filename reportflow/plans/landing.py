@@ -15,11 +15,12 @@ def time_slices(records: DataFrame, n_slices: int) -> DataFrame:
     input always gives the same slices.
     """
     micros = F.unix_micros(F.col("timestamp"))
-    bounds = records.agg(F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo") + 1) / F.lit(n_slices)
-    sliced = records.crossJoin(F.broadcast(bounds))
-    slice_no = F.least(F.floor((micros - F.col("_lo")) / width), F.lit(n_slices - 1)).cast("int")
-    return sliced.withColumn("slice", slice_no).drop("_lo", "_hi")
+    lo, hi = records.agg(F.min(micros), F.max(micros)).first()
+    if lo is None:
+        return records.withColumn("slice", F.lit(0))
+    width = (hi - lo + 1) / n_slices
+    slice_no = F.least(F.floor((micros - F.lit(lo)) / F.lit(width)), F.lit(n_slices - 1)).cast("int")
+    return records.withColumn("slice", slice_no)
 
 
 def land_records_in_time_slices(spark: SparkSession, records_path: str, out: str, n_files: int) -> str:

@@ -61,12 +61,15 @@ def start_ingest(
     trigger: dict | None = None,
     after_write: Callable[[str, int], None] | None = None,
     query_name: str | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    sink: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the ingest over a streaming DataFrame of raw records.
 
     ``stored`` holds stored consumer positions (``group_id, topic, part_id, next_offset``);
     it seeds a new checkpoint only when no offsets were committed under ``root`` yet.
-    ``trigger`` defaults to a 10-second processing-time trigger.
+    ``trigger`` defaults to a 10-second processing-time trigger. ``transform`` and ``sink``
+    replace the envelope binding and add an output per batch (see ``BatchWriter``).
     """
     prepare_streaming(spark)
     tables = IngestTables(root)
@@ -82,6 +85,8 @@ def start_ingest(
         commit=commit,
         stream_id=lambda: stream_id_of(spark, checkpoint),
         after_write=after_write,
+        sink=sink,
+        **({"transform": transform} if transform is not None else {}),
     )
     stream = new_positions(records, topic).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if query_name:

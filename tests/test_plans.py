@@ -21,3 +21,34 @@ def test_scan_prunes_columns_and_pushes_topic(spark, small):
 def test_dedupe_is_hash_aggregate(spark, small):
     plan = _plan(jobs.read_messages(spark, jobs.table(small, "credit_records")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_batch_writer_hooks(spark, small, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from reportflow.operators.envelope import parse_messages
+    from reportflow.plans.ingest_batch import BatchWriter, IngestTables, read_or_none
+
+    records = jobs.read_records(spark, jobs.table(small, "credit_records")).where(F.col("topic") == jobs.REPORT_TOPIC).distinct()
+    seen = {}
+
+    def upper_tenant(msgs):
+        return parse_messages(msgs).withColumn("tenant_id", F.upper("tenant_id"))
+
+    def count_valid(valid, batch_id):
+        seen[batch_id] = (valid.count(), valid.where(F.col("tenant_id") != F.upper("tenant_id")).count())
+
+    tables = IngestTables(str(tmp_path / "ok"))
+    BatchWriter(tables, "g", jobs.REPORT_TOPIC, transform=upper_tenant, sink=count_valid)(records, 0)
+    assert seen[0] == (jobs.valid_reports(spark, small).count(), 0)
+    assert read_or_none(spark, tables.batch_path("offsets", "batch", 0)) is not None
+
+    def failing(valid, batch_id):
+        raise RuntimeError("sink down")
+
+    tables = IngestTables(str(tmp_path / "failed"))
+    with pytest.raises(RuntimeError):
+        BatchWriter(tables, "g", jobs.REPORT_TOPIC, sink=failing)(records, 0)
+    assert read_or_none(spark, tables.batch_path("offsets", "batch", 0)) is None
+    assert read_or_none(spark, tables.batch_path("status", "batch", 0)) is not None
