@@ -380,8 +380,31 @@ def report_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_ops.report_change_classes(cur, read_store(spark, table(data_dir, "report_store")))
 
 
-def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_ops.report_history(_cells_with_keys(spark, data_dir))
+def report_history(
+    spark: SparkSession, data_dir: str, sample_fraction: float = 0.01, rows_per_bucket: int = 1_000_000
+) -> DataFrame:
+    """Every write of every row key, numbered in write order, with whether it changed the report.
+
+    Hour buckets of a row key that a sample of the raw records shows holding more than
+    ``rows_per_bucket`` writes are cut finer; the sample parses ``sample_fraction`` of the log.
+    The history is written under the checkpoint folder and read back.
+    """
+    from reportflow.plans.snapshots import write_and_read
+
+    prepare_session(spark)
+    records = read_records(spark, table(data_dir, "credit_records")).where(F.col("topic") == REPORT_TOPIC)
+    sampled = cells_of(valid_of(parse(decode(records.sample(sample_fraction, seed=17)))))
+    hot = store_ops.hot_buckets(sampled, sample_fraction, 3_600_000_000, rows_per_bucket).persist()
+    # The numbered writes feed both the rows and the per-bucket summary: keep them while the
+    # result is written, so the log is parsed once. They are filled by one action first;
+    # otherwise both branches could start before the cache exists and each compute it.
+    numbered = store_ops.number_in_buckets(_cells_with_keys(spark, data_dir), 3_600_000_000, hot).persist()
+    try:
+        numbered.count()
+        return write_and_read(spark, store_ops.history_of_numbered(numbered), "report_history")
+    finally:
+        numbered.unpersist()
+        hot.unpersist()
 
 
 def report_store_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,7 +139,29 @@ def test_report_history_brute_force(spark, odd):
             want[("credit_report_in", order[1], order[2])] = (rk, i, tenant, i == 1 or doc != prev)
             prev = doc
     cells = jobs._cells_with_keys(spark, odd)
-    # A one-minute bucket makes many keys span several buckets.
-    for bucket in (60_000_000, 3_600_000_000):
-        got = {(r.topic, r.part_id, r.msg_offset): (r.row_key, r.seq, r.tenant_id, r.changed) for r in store.report_history(cells, bucket).collect()}
+    hour = 3_600_000_000
+    every_bucket = cells.select("row_key", F.floor(F.unix_micros("ts") / F.lit(hour)).alias("_b")).distinct()
+    cuts = [
+        # A one-minute bucket makes many keys span several buckets.
+        (60_000_000, None),
+        (hour, None),
+        # Buckets with more than one write cut into as many sub-spans as writes.
+        (hour, store.hot_buckets(cells, 1.0, hour, 1)),
+        # Every bucket cut into many sub-spans, most of them empty.
+        (hour, every_bucket.withColumn("_splits", F.lit(997).cast("bigint"))),
+    ]
+    for bucket, hot in cuts:
+        rows = store.report_history(cells, bucket, hot).collect()
+        got = {(r.topic, r.part_id, r.msg_offset): (r.row_key, r.seq, r.tenant_id, r.changed) for r in rows}
+        assert len(rows) == len(got)
         assert got == want
+    assert {r.row_key for r in store.hot_buckets(cells, 1.0, hour, 1).collect()}
+
+
+def test_report_history_job_equals_operator(spark, odd):
+    from reportflow.operators import store
+
+    want = sorted(store.report_history(jobs._cells_with_keys(spark, odd)).collect())
+    assert sorted(jobs.report_history(spark, odd).collect()) == want
+    # Every bucket with two or more sampled writes counted as hot.
+    assert sorted(jobs.report_history(spark, odd, sample_fraction=1.0, rows_per_bucket=1).collect()) == want
