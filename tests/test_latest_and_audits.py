@@ -9,6 +9,9 @@ from reportflow import jobs
 from reportflow.operators import audits
 
 
+POSITION_COLS = ["topic", "part_id", "msg_offset"]
+
+
 def _current_brute(data_dir):
     best = {}
     for (topic, part, off), (ts, p, _) in plain_parsed(data_dir, "credit_report_in").items():
@@ -95,6 +98,26 @@ def test_reject_sample_is_seeded_and_bounded(spark, odd):
     assert counts == {k: min(5, v) for k, v in totals.items()}
 
 
+def test_sample_paths_match_full_ranking(spark, odd):
+    from reportflow.operators.sample import _uniform, sample_per_group
+
+    rejects = jobs.rejected_messages(spark, odd)
+    drawn = rejects.select("reject_reason", *POSITION_COLS, _uniform(3).alias("_u")).collect()
+    want = set()
+    for reason in {r.reject_reason for r in drawn}:
+        rows = sorted((r._u, r.topic, r.part_id, r.msg_offset) for r in drawn if r.reject_reason == reason)
+        want |= {(reason, *row[1:]) for row in rows[:4]}
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    old = spark.conf.get(key)
+    try:
+        for threshold in ("1000", "2"):
+            spark.conf.set(key, threshold)
+            got = {(r.reject_reason, r.topic, r.part_id, r.msg_offset) for r in sample_per_group(rejects, "reject_reason", 4, 3).collect()}
+            assert got == want
+    finally:
+        spark.conf.set(key, old)
+
+
 def test_clusters_brute_force(spark, small):
     parent = {}
 
