@@ -135,13 +135,54 @@ def test_clusters_brute_force(spark, small):
             if a != b:
                 parent[a] = b
     comp = defaultdict(set)
+    bns = defaultdict(set)
     for i in ids:
         comp[find(("i", i))].add(i)
+    for node in list(parent):
+        if node[0] == "b":
+            bns[find(node)].add(node[1])
     got = {r.id_card: r for r in jobs.linked_business_clusters(spark, small).collect()}
     assert set(got) == ids
-    for members in comp.values():
+    for root, members in comp.items():
         for i in members:
             assert got[i].cluster_id == min(members) and got[i].cluster_size == len(members)
+            assert got[i].n_business_numbers == len(bns[root])
+
+
+def test_clusters_of_long_chains(spark):
+    import random
+
+    from reportflow.operators.graph import linked_business_clusters
+
+    # Made-up subjects and business numbers: two chains far longer than any number of label
+    # propagation rounds, a star, repeated links and links with a missing end.
+    rng = random.Random(5)
+    rows = []
+    for chain, length in (("a", 700), ("c", 350)):
+        names = [f"{chain}{rng.randrange(10**9):09d}" for _ in range(length)]
+        for k in range(length - 1):
+            rows.append((names[k], f"bn-{chain}-{k}"))
+            rows.append((names[k + 1], f"bn-{chain}-{k}"))
+    rows += [(f"s{k:03d}", "hub") for k in range(50)] + [("s001", "hub"), (None, "hub"), ("lone", None), ("", "empty-id")]
+    rng.shuffle(rows)
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for i, b in rows:
+        if i is not None and b is not None:
+            parent[find(("i", i))] = find(("b", b))
+    members, bns = defaultdict(set), defaultdict(set)
+    for node in list(parent):
+        (members if node[0] == "i" else bns)[find(node)].add(node[1])
+    want = {i: (min(m), len(m), len(bns[root])) for root, m in members.items() for i in m}
+    valid = spark.createDataFrame(rows, "id_card string, business_number string")
+    got = {r.id_card: (r.cluster_id, r.cluster_size, r.n_business_numbers) for r in linked_business_clusters(valid).collect()}
+    assert got == want
 
 
 def test_report_history_brute_force(spark, odd):
