@@ -493,15 +493,18 @@ class StopAfterWrite(RuntimeError):
 
 def restart_ingest(spark: SparkSession, data_dir: str, stop_after: str = "status", stop_batch: int = 1) -> DataFrame:
     """Stop the ingest right after one write of one batch, restart it on the same checkpoint and
-    let it finish: the final report table equals an uninterrupted run."""
+    let it finish: the final report table equals an uninterrupted run.
+
+    The log arrives in three time slices, one trigger each, so there are several batches to
+    stop in."""
     from pyspark.errors import StreamingQueryException
 
-    from reportflow.plans.ingest_batch import current_reports as final_reports
-    from reportflow.plans.landing import land_records_in_time_slices
+    from reportflow.plans.ingest_batch import IngestTables, current_reports as final_reports
+    from reportflow.plans.landing import land_in_time_slices
     from reportflow.session import work_dir
 
     root = work_dir(spark, "restart")
-    log = land_records_in_time_slices(spark, table(data_dir, "credit_records"), f"{root}/log", 3)
+    log = f"{root}/log"
     armed = {"on": True}
 
     def stop_once(name: str, batch_id: int) -> None:
@@ -509,24 +512,27 @@ def restart_ingest(spark: SparkSession, data_dir: str, stop_after: str = "status
             armed["on"] = False
             raise StopAfterWrite(f"stopped after writing {name} of batch {batch_id}")
 
-    settings = dict(records_path=log, root=root, checkpoint=f"{root}/checkpoint", max_files_per_trigger=1)
-    try:
-        run_ingest(spark, data_dir, after_write=stop_once, **settings)
-    except StreamingQueryException:
-        pass
-    tables = run_ingest(spark, data_dir, **settings)
+    settings = dict(records_path=log, root=root, checkpoint=f"{root}/checkpoint")
+    for _ in land_in_time_slices(spark, table(data_dir, "credit_records"), log, 3):
+        try:
+            run_ingest(spark, data_dir, after_write=stop_once, **settings)
+        except StreamingQueryException:
+            run_ingest(spark, data_dir, **settings)
     store = read_store(spark, table(data_dir, "report_store"))
-    return final_reports(spark, tables, store).select(*CELL_COLUMNS)
+    return final_reports(spark, IngestTables(root), store).select(*CELL_COLUMNS)
 
 
 def stream_batch_progress(spark: SparkSession, data_dir: str, n_triggers: int = 4) -> DataFrame:
-    """Per trigger, the offset range each partition advanced and the messages it processed."""
-    from reportflow.plans.landing import land_records_in_time_slices
+    """Per trigger, the offset range each partition advanced and the messages it processed.
+
+    The log arrives in ``n_triggers`` time slices, each read by one trigger."""
+    from reportflow.plans.landing import land_in_time_slices
     from reportflow.session import work_dir
 
     root = work_dir(spark, "progress")
-    log = land_records_in_time_slices(spark, table(data_dir, "credit_records"), f"{root}/log", n_triggers)
-    tables = run_ingest(spark, data_dir, records_path=log, root=root, max_files_per_trigger=1)
+    log = f"{root}/log"
+    for _ in land_in_time_slices(spark, table(data_dir, "credit_records"), log, n_triggers):
+        tables = run_ingest(spark, data_dir, records_path=log, root=root)
     ranges = tables.read(spark, "ranges")
     return ranges.select("batch_id", "topic", "part_id", "from_offset", "until_offset", "n_messages")
 
@@ -534,18 +540,23 @@ def stream_batch_progress(spark: SparkSession, data_dir: str, n_triggers: int =
 def replay_last_batch_on_restart(spark: SparkSession, data_dir: str, n_triggers: int = 3) -> DataFrame:
     """Commit each batch's start offset, as the original job does, then restart on a new
     checkpoint: every partition's last batch is read again. Returns the offset ranges of both
-    runs, labelled ``first`` and ``restart``; the restart's ranges are the replayed batches."""
+    runs, labelled ``first`` and ``restart``; the restart's ranges are the replayed batches.
+
+    The first run reads the log as it arrives in ``n_triggers`` time slices; the restart finds
+    the whole log."""
     from reportflow.plans.ingest_batch import IngestTables, stream_id_of
-    from reportflow.plans.landing import land_records_in_time_slices
+    from reportflow.plans.landing import land_in_time_slices
     from reportflow.session import work_dir
 
     root = work_dir(spark, "replay")
-    log = land_records_in_time_slices(spark, table(data_dir, "credit_records"), f"{root}/log", n_triggers)
+    log = f"{root}/log"
     runs = {}
-    for run in ("first", "restart"):
-        checkpoint = f"{root}/checkpoint-{run}"
-        run_ingest(spark, data_dir, records_path=log, root=root, checkpoint=checkpoint, commit="from", max_files_per_trigger=1)
-        runs[stream_id_of(spark, checkpoint)] = run
+    settings = dict(records_path=log, root=root, commit="from")
+    for _ in land_in_time_slices(spark, table(data_dir, "credit_records"), log, n_triggers):
+        run_ingest(spark, data_dir, checkpoint=f"{root}/checkpoint-first", **settings)
+    runs[stream_id_of(spark, f"{root}/checkpoint-first")] = "first"
+    run_ingest(spark, data_dir, checkpoint=f"{root}/checkpoint-restart", **settings)
+    runs[stream_id_of(spark, f"{root}/checkpoint-restart")] = "restart"
     label = F.create_map(*[F.lit(x) for kv in runs.items() for x in kv])
     return IngestTables(root).read(spark, "ranges").select(
         label[F.col("stream_id")].alias("run"), "batch_id", "topic", "part_id", "from_offset", "until_offset", "n_messages"
@@ -557,23 +568,17 @@ def cold_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     messages appended after the start are stored. The log is landed in two time slices; the
     newer slice is appended after the start. Returns the report table of the run."""
     from reportflow.plans.ingest_batch import IngestTables, current_reports as final_reports
-    from reportflow.plans.landing import latest_offsets, time_slices
+    from reportflow.plans.landing import land_in_time_slices, latest_offsets
     from reportflow.session import work_dir
     from reportflow.streaming.ingest import run_ingest_files
 
     root = work_dir(spark, "cold_start")
     log, checkpoint = f"{root}/log", f"{root}/checkpoint"
-    sliced = time_slices(read_records(spark, table(data_dir, "credit_records")), 2).persist()
-    # Both slices come from this one cached cut.
-    try:
-        sliced.where(F.col("slice") == 0).drop("slice").write.parquet(log)
-        at_start = read_records(spark, log)
-        start = latest_offsets(at_start, INGEST_GROUP, REPORT_TOPIC)
+    start = None
+    for i in land_in_time_slices(spark, table(data_dir, "credit_records"), log, 2):
+        if i == 0:
+            start = latest_offsets(read_records(spark, log), INGEST_GROUP, REPORT_TOPIC)
         run_ingest_files(spark, log, root, checkpoint, INGEST_GROUP, REPORT_TOPIC, stored=start)
-        sliced.where(F.col("slice") == 1).drop("slice").write.mode("append").parquet(log)
-        run_ingest_files(spark, log, root, checkpoint, INGEST_GROUP, REPORT_TOPIC, stored=start)
-    finally:
-        sliced.unpersist()
     return final_reports(spark, IngestTables(root), None).select(*CELL_COLUMNS)
 
 

@@ -2,40 +2,55 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.sources.records import read_records
 
 
-def time_slices(records: DataFrame, n_slices: int) -> DataFrame:
-    """Records with a ``slice`` number from 0 (oldest) to ``n_slices - 1``.
-
-    Slices are equal spans of capture time between the first and last record, so the same
-    input always gives the same slices.
-    """
+def time_cuts(records: DataFrame, n_slices: int) -> list[int]:
+    """The ``n_slices - 1`` inner borders, in epoch microseconds, of equal spans of capture time
+    between the first and last record (empty when there are no records)."""
     micros = F.unix_micros(F.col("timestamp"))
     lo, hi = records.agg(F.min(micros), F.max(micros)).first()
     if lo is None:
-        return records.withColumn("slice", F.lit(0))
+        return []
     width = (hi - lo + 1) / n_slices
-    slice_no = F.least(F.floor((micros - F.lit(lo)) / F.lit(width)), F.lit(n_slices - 1)).cast("int")
-    return records.withColumn("slice", slice_no)
-
-
-def land_records_in_time_slices(spark: SparkSession, records_path: str, out: str, n_files: int) -> str:
-    """Copy the captured records into ``out`` as ``n_files`` time slices, written oldest first.
-
-    A stream reading the folder one file per trigger then replays the log in the order it was
-    captured, in several triggers. Returns the folder.
+    return [lo + math.ceil(i * width) for i in range(1, n_slices)]
+
+
+def time_slice(records: DataFrame, cuts: list[int], i: int) -> DataFrame:
+    """Records of slice ``i`` (0 is the oldest): capture time from ``cuts[i - 1]`` up to, not
+    including, ``cuts[i]``; the first and last slices are open-ended, and records without a
+    capture time go with the first. The bounds are timestamp literals, so Parquet row groups
+    outside the slice are skipped at the scan."""
+    ts = F.col("timestamp")
+    cond = F.lit(True)
+    if i > 0:
+        cond = cond & (ts >= F.timestamp_micros(F.lit(cuts[i - 1])))
+    elif cuts:
+        cond = ts.isNull() | (ts < F.timestamp_micros(F.lit(cuts[0])))
+    if 0 < i < len(cuts):
+        cond = cond & (ts < F.timestamp_micros(F.lit(cuts[i])))
+    return records.where(cond)
+
+
+def land_in_time_slices(spark: SparkSession, records_path: str, out: str, n_slices: int) -> Iterator[int]:
+    """Append the captured records to ``out`` in ``n_slices`` time slices, oldest first, yielding
+    each slice number once it is written.
+
+    The caller runs its stream (available-now) at each step, so every slice arrives as one
+    trigger, in the order the log was captured. Each slice is written by as many tasks as its
+    scan has; no slice passes through one task.
     """
-    sliced = time_slices(read_records(spark, records_path), n_files).persist()
-    try:
-        for i in range(n_files):
-            sliced.where(F.col("slice") == i).drop("slice").coalesce(1).write.mode("append").parquet(out)
-    finally:
-        sliced.unpersist()
-    return out
+    records = read_records(spark, records_path)
+    cuts = time_cuts(records, n_slices)
+    for i in range(n_slices if cuts else 1):
+        time_slice(records, cuts, i).write.mode("append").parquet(out)
+        yield i
 
 
 def latest_offsets(records: DataFrame, group: str, topic: str) -> DataFrame:

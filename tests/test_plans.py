@@ -18,6 +18,23 @@ def test_scan_prunes_columns_and_pushes_topic(spark, small):
     assert "EqualTo(topic,credit_report_in)" in plan
 
 
+def test_time_slice_bounds_reach_the_scan(spark, small):
+    from reportflow.plans.landing import time_cuts, time_slice
+
+    records = jobs.read_records(spark, jobs.table(small, "credit_records"))
+    cuts = time_cuts(records, 3)
+    key = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100000")
+    try:
+        plan = _plan(time_slice(records, cuts, 1))
+    finally:
+        spark.conf.set(key, before)
+    pushed = plan.split("PushedFilters: ")[1].split("]")[0]
+    assert "GreaterThanOrEqual(timestamp," in pushed and "LessThan(timestamp," in pushed
+    assert "Coalesce" not in plan
+
+
 def test_dedupe_is_hash_aggregate(spark, small):
     plan = _plan(jobs.read_messages(spark, jobs.table(small, "credit_records")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -29,12 +29,12 @@ def test_restart_after_any_write_equals_clean_run(spark, small):
 
 def test_restart_leaves_one_status_per_message(spark, small):
     from reportflow.plans.ingest_batch import IngestTables
-    from reportflow.plans.landing import land_records_in_time_slices
+    from reportflow.plans.landing import land_in_time_slices
     from reportflow.session import work_dir
 
     root = work_dir(spark, "restart-status")
-    log = land_records_in_time_slices(spark, jobs.table(small, "credit_records"), f"{root}/log", 3)
-    settings = dict(records_path=log, root=root, checkpoint=f"{root}/cp", max_files_per_trigger=1)
+    log = f"{root}/log"
+    settings = dict(records_path=log, root=root, checkpoint=f"{root}/cp")
 
     def stop(name, batch_id):
         if name == "status" and batch_id == 2 and not stop.done:
@@ -42,10 +42,12 @@ def test_restart_leaves_one_status_per_message(spark, small):
             raise RuntimeError("stop")
 
     stop.done = False
-    try:
-        jobs.run_ingest(spark, small, after_write=stop, **settings)
-    except Exception:
-        pass
+    for _ in land_in_time_slices(spark, jobs.table(small, "credit_records"), log, 3):
+        try:
+            jobs.run_ingest(spark, small, after_write=stop, **settings)
+        except Exception:
+            pass
+    assert stop.done
     tables = jobs.run_ingest(spark, small, **settings)
     status = tables.read(spark, "status")
     expected = jobs.status_events(spark, small).join(
@@ -119,18 +121,42 @@ def test_tenant_hourly_counts_match_batch(spark, small):
 
 
 def test_cold_start_reads_only_later_messages(spark, small):
-    from reportflow.plans.landing import time_slices
+    from reportflow.plans.landing import time_cuts, time_slice
 
     got = jobs.cold_start_at_latest(spark, small)
-    sliced = time_slices(jobs.read_records(spark, jobs.table(small, "credit_records")), 2)
-    ends = sliced.where((F.col("slice") == 0) & (F.col("topic") == "credit_report_in")).groupBy(
-        F.col("partition").alias("part_id")
-    ).agg((F.max("offset") + 1).alias("_end"))
+    records = jobs.read_records(spark, jobs.table(small, "credit_records"))
+    first = time_slice(records, time_cuts(records, 2), 0)
+    ends = first.where(F.col("topic") == "credit_report_in").groupBy(F.col("partition").alias("part_id")).agg(
+        (F.max("offset") + 1).alias("_end")
+    )
     early = got.join(ends, "part_id").where(F.col("msg_offset") < F.col("_end"))
     assert early.count() == 0
     assert got.count() > 0
 
 
+def test_time_slices_split_the_log_exactly(spark, odd):
+    from reportflow.plans.landing import land_in_time_slices
+    from reportflow.session import work_dir
+
+    path = jobs.table(odd, "credit_records")
+    records = jobs.read_records(spark, path)
+    out = f"{work_dir(spark, 'slices')}/log"
+    counts, latest = [0], None
+    for i in land_in_time_slices(spark, path, out, 3):
+        assert i == len(counts) - 1
+        landed = jobs.read_records(spark, out)
+        counts.append(landed.count())
+        # Every row this slice added is later than everything landed before it.
+        if latest is not None:
+            assert landed.where(F.col("timestamp") > F.lit(latest)).count() == counts[-1] - counts[-2]
+        latest = landed.agg(F.max("timestamp")).first()[0]
+    assert len(counts) == 4 and counts == sorted(counts) and counts[-1] == records.count()
+    # Every record lands once, repeats included.
+    cols = records.columns
+    assert jobs.read_records(spark, out).select(*cols).exceptAll(records).count() == 0
+    assert records.exceptAll(jobs.read_records(spark, out).select(*cols)).count() == 0
+
+
 def test_start_offset_commit_replays_last_batch(spark, small):
     ranges = jobs.replay_last_batch_on_restart(spark, small).collect()
     first = [r for r in ranges if r.run == "first"]
