@@ -411,6 +411,11 @@ def report_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_ops.report_store_export(upsert_reports(spark, data_dir))
 
 
+def store_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell versions, bytes and new cells the ingest adds to the exported store per day."""
+    return store_ops.store_growth_by_day(cells_of(valid_reports(spark, data_dir)), read_store(spark, table(data_dir, "report_store")))
+
+
 # --- landing and publishing -----------------------------------------------------------------
 
 

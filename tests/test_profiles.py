@@ -283,3 +283,64 @@ def test_commit_offsets(spark, odd):
     want.update(processed)
     got = {r.part_id: r.next_offset for r in jobs.commit_offsets(spark, odd).collect()}
     assert got == want
+
+
+def _growth_brute_force(cells, store_keys):
+    """Per UTC day: writes, bytes, new cells, overwrites and the running cell count."""
+    writes, size, first = Counter(), Counter(), {}
+    for rk, fam, qual, report, ts in cells:
+        day = ts.astimezone(timezone.utc).date()
+        writes[day] += 1
+        size[day] += sum(len(x.encode("utf-8")) for x in (rk, fam, qual, report) if x is not None)
+        key = (rk, fam, qual)
+        first[key] = min(first.get(key, ts), ts)
+    new = Counter(ts.astimezone(timezone.utc).date() for key, ts in first.items() if key not in store_keys)
+    total, out = len(store_keys), {}
+    for day in sorted(writes):
+        total += new[day]
+        out[day] = (writes[day], size[day], new[day], writes[day] - new[day], total)
+    return out
+
+
+def test_store_growth_matches_brute_force(spark, odd):
+    from reportflow.operators.cells import report_cells
+
+    cells = [
+        (r.row_key, r.family, r.qualifier, r.report, r.ts)
+        for r in report_cells(jobs.valid_reports(spark, odd)).select("row_key", "family", "qualifier", "report", "ts").collect()
+    ]
+    store = pq.read_table(f"{odd}/report_store.parquet").to_pydict()
+    store_keys = set(zip(store["row_key"], store["family"], store["qualifier"]))
+    want = _growth_brute_force(cells, store_keys)
+    got = {r.day: (r.n_writes, r.n_bytes, r.n_new_cells, r.n_overwrites, r.total_cells) for r in jobs.store_growth_by_day(spark, odd).collect()}
+    assert got == want and got
+
+
+def test_store_growth_edge_cases(spark):
+    import datetime as dt
+
+    from reportflow.operators.store import store_growth_by_day
+
+    def t(day, hour):
+        return dt.datetime(2026, 3, day, hour, tzinfo=timezone.utc)
+
+    schema = "row_key string, family string, qualifier string, report string, ts timestamp"
+    # Made-up cells: one written twice on a day, one written on two days, one already in the
+    # store, a null report, and text whose UTF-8 size differs from its length.
+    rows = [
+        ("a" * 16, "cf", "report", "{}", t(1, 23)),
+        ("a" * 16, "cf", "report", '{"x":1}', t(1, 1)),
+        ("b" * 16, "cf", "report", '{"n":"é"}', t(1, 5)),
+        ("b" * 16, "cf", "report", "{}", t(2, 0)),
+        ("c" * 16, "cf", "report", None, t(2, 3)),
+        ("d" * 16, "cf", "report", "{}", t(3, 4)),
+    ]
+    stored = [("d" * 16, "cf", "report", "{}", t(1, 0)), ("e" * 16, "cf", "report", "{}", t(1, 0)), ("e" * 16, "cf", "report", "{}", t(2, 0))]
+    store_df = spark.createDataFrame(stored, schema).withColumnRenamed("report", "value")
+    got = {r.day: tuple(r)[1:] for r in store_growth_by_day(spark.createDataFrame(rows, schema), store_df).collect()}
+    want = _growth_brute_force(rows, {(rk, f, q) for rk, f, q, _, _ in stored})
+    assert got == want
+    assert want[dt.date(2026, 3, 1)] == (3, 3 * 24 + 2 + 7 + 10, 2, 1, 4)
+    # Without an exported store every first write is new.
+    got = {r.day: tuple(r)[1:] for r in store_growth_by_day(spark.createDataFrame(rows, schema), None).collect()}
+    assert got == _growth_brute_force(rows, set())
