@@ -147,19 +147,27 @@ def content_duplicates(digested: DataFrame) -> DataFrame:
 
 
 def partition_skew(msgs: DataFrame) -> DataFrame:
-    """Per topic partition: message share of the topic and its most frequent record key."""
-    per_part = msgs.groupBy(*PART).agg(F.count(F.lit(1)).alias("n_messages"))
-    per_topic = per_part.groupBy("topic").agg(F.sum("n_messages").alias("_topic_n"))
-    keyed = msgs.where(F.col("msg_key").isNotNull() & (F.col("msg_key") != ""))
-    key_counts = keyed.groupBy(*PART, "msg_key").agg(F.count(F.lit(1)).alias("_kn"))
-    # Greatest count first, then the least key: the minimum of (-count, key).
-    top = key_counts.groupBy(*PART).agg(F.min(F.struct((-F.col("_kn")).alias("neg"), F.col("msg_key").alias("k"))).alias("_t"))
-    out = per_part.join(per_topic, "topic").join(top, PART, "left")
+    """Per topic partition: message share of the topic and its most frequent record key.
+
+    One chain over the messages: counts per partition and key (a hash aggregate with a
+    map-side step, so a dominating key costs one row per task), then one row per partition
+    with its total and its top non-empty key, then the topic total as a window over those
+    rows, one per partition.
+    """
+    key = F.col("msg_key")
+    key_counts = msgs.groupBy(*PART, "msg_key").agg(F.count(F.lit(1)).alias("_kn"))
+    # Greatest count first, then the least key: the minimum of (-count, key) over named keys.
+    named = key.isNotNull() & (key != "")
+    per_part = key_counts.groupBy(*PART).agg(
+        F.sum("_kn").alias("n_messages"),
+        F.min(F.when(named, F.struct((-F.col("_kn")).alias("neg"), key.alias("k")))).alias("_t"),
+    )
+    topic_n = F.sum("n_messages").over(Window.partitionBy("topic"))
     top_n = -F.col("_t.neg")
-    return out.select(
+    return per_part.select(
         *PART,
         "n_messages",
-        (F.col("n_messages") / F.col("_topic_n")).alias("topic_share"),
+        (F.col("n_messages") / topic_n).alias("topic_share"),
         F.col("_t.k").alias("top_key"),
         F.coalesce(top_n / F.col("n_messages"), F.lit(0.0)).alias("top_key_share"),
     )
