@@ -13,9 +13,10 @@ def backfill(spark: SparkSession, records_path: str, root: str, group: str, topi
     """Ingest every distinct position of ``topic`` once, into an empty store under ``root``.
 
     Writes the same tables as the streaming ingest (reports, status, rejects, ranges, offsets)
-    as batch 0 of a stream named ``backfill``; rerunning replaces them.
+    as batch 0 of a stream named ``backfill``; rerunning replaces them. The parsed log is
+    written once under ``root`` and every output is derived from that table.
     """
     tables = IngestTables(root)
     records = distinct_records(read_records(spark, records_path).where(F.col("topic") == topic))
-    BatchWriter(tables, group, topic, family, seed=None, stream_id="backfill")(records, 0)
+    BatchWriter(tables, group, topic, family, seed=None, stream_id="backfill", stage_parsed=True)(records, 0)
     return tables

@@ -13,7 +13,8 @@ Tables under ``root``:
 * ``rejects`` – rejected messages with their reason;
 * ``ranges``  – offset range per topic partition delivered by the batch;
 * ``offsets`` – next offset per group, topic and partition after the batch (a full snapshot);
-* ``seed``    – the stored offsets a stream started from, saved once per stream.
+* ``seed``    – the stored offsets a stream started from, saved once per stream;
+* ``parsed``  – the parsed batch, only for writers that stage it (see ``BatchWriter``).
 
 ``current_reports`` merges the report folders with the store exported before the run.
 """
@@ -85,6 +86,11 @@ class BatchWriter:
     replacement must add the same columns. ``sink(valid, batch_id)`` is an extra output for the
     valid messages of a batch; it runs after the status write and before the offset commit, so
     its failure fails the batch and the batch reruns.
+
+    Every output reads the parsed batch. By default it is cached for the batch, which suits
+    trigger-sized batches. ``stage_parsed=True`` writes it once as a table under ``root``
+    instead and reads that back, for batches as large as the whole log (a backfill): the
+    outputs then do not depend on executor-local cache blocks or on recomputing the parse.
     """
 
     def __init__(
@@ -99,6 +105,7 @@ class BatchWriter:
         after_write: Callable[[str, int], None] | None = None,
         transform: Callable[[DataFrame], DataFrame] = parse_messages,
         sink: Callable[[DataFrame, int], None] | None = None,
+        stage_parsed: bool = False,
     ):
         self.tables = tables
         self.group = group
@@ -110,6 +117,7 @@ class BatchWriter:
         self.after_write = after_write
         self.transform = transform
         self.sink = sink
+        self.stage_parsed = stage_parsed
 
     def stream_id(self) -> str:
         if callable(self._stream_id):
@@ -148,7 +156,13 @@ class BatchWriter:
         msgs = resume_from_offsets(decode_messages(records), seed, self.topic, max_broadcast_rows=None)
         # Both sinks and the audits read the batch: keep the parsed batch instead of
         # reading and parsing the source once per output.
-        parsed = msgs.transform(self.transform).persist()
+        parsed = msgs.transform(self.transform)
+        if self.stage_parsed:
+            path = self.tables.batch_path("parsed", self.stream_id(), batch_id)
+            write_table(parsed, path)
+            parsed = spark.read.schema(parsed.schema).parquet(path)
+        else:
+            parsed = parsed.persist()
         try:
             valid = valid_messages(parsed)
             cells = latest_by(report_cells(valid, self.family), CELL_KEY, ["report", "ts", "topic", "part_id", "msg_offset"])

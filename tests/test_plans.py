@@ -69,3 +69,24 @@ def test_batch_writer_hooks(spark, small, tmp_path):
         BatchWriter(tables, "g", jobs.REPORT_TOPIC, sink=failing)(records, 0)
     assert read_or_none(spark, tables.batch_path("offsets", "batch", 0)) is None
     assert read_or_none(spark, tables.batch_path("status", "batch", 0)) is not None
+
+
+def test_staged_parse_writes_the_same_tables(spark, small):
+    from pyspark.sql import functions as F
+
+    from reportflow.plans.ingest_batch import TABLES, BatchWriter, IngestTables
+    from reportflow.session import work_dir
+
+    records = jobs.read_records(spark, jobs.table(small, "credit_records")).where(F.col("topic") == jobs.REPORT_TOPIC).distinct()
+    out = {}
+    for staged in (False, True):
+        tables = IngestTables(work_dir(spark, f"staged-{staged}"))
+        BatchWriter(tables, "g", jobs.REPORT_TOPIC, stream_id="s", stage_parsed=staged)(records, 0)
+        out[staged] = tables
+    assert out[True].read(spark, "parsed") is not None and out[False].read(spark, "parsed") is None
+    for name in TABLES:
+        a, b = out[False].read(spark, name), out[True].read(spark, name)
+        if name == "offsets":
+            a, b = a.drop("committed_at"), b.drop("committed_at")
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
