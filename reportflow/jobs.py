@@ -387,7 +387,7 @@ def report_history(
 
     Hour buckets of a row key that a sample of the raw records shows holding more than
     ``rows_per_bucket`` writes are cut finer; the sample parses ``sample_fraction`` of the log.
-    The history is written under the checkpoint folder and read back.
+    The numbered writes and the history are written under the checkpoint folder and read back.
     """
     from reportflow.plans.snapshots import write_and_read
 
@@ -395,15 +395,13 @@ def report_history(
     records = read_records(spark, table(data_dir, "credit_records")).where(F.col("topic") == REPORT_TOPIC)
     sampled = cells_of(valid_of(parse(decode(records.sample(sample_fraction, seed=17)))))
     hot = store_ops.hot_buckets(sampled, sample_fraction, 3_600_000_000, rows_per_bucket).persist()
-    # The numbered writes feed both the rows and the per-bucket summary: keep them while the
-    # result is written, so the log is parsed once. They are filled by one action first;
-    # otherwise both branches could start before the cache exists and each compute it.
-    numbered = store_ops.number_in_buckets(_cells_with_keys(spark, data_dir), 3_600_000_000, hot).persist()
+    # The numbered writes feed both the rows and the per-bucket summary: they are written once
+    # as a table under the checkpoint folder, so the log is parsed once and both readers scan
+    # that table, with no dependence on executor-local cache blocks.
     try:
-        numbered.count()
+        numbered = write_and_read(spark, store_ops.number_in_buckets(_cells_with_keys(spark, data_dir), 3_600_000_000, hot), "report_history_numbered")
         return write_and_read(spark, store_ops.history_of_numbered(numbered), "report_history")
     finally:
-        numbered.unpersist()
         hot.unpersist()
 
 
