@@ -51,14 +51,16 @@ def table(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def parsed_messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
-    """Every distinct position (optionally of one topic), bound to the envelope."""
+def parsed_messages(spark: SparkSession, data_dir: str, topic: str | None = None, keep_copies: bool = False) -> DataFrame:
+    """Every distinct position (optionally of one topic), bound to the envelope.
+
+    With ``keep_copies`` repeated copies of a record stay in; see ``messages``."""
     prepare_session(spark)
-    return parse(read_messages(spark, table(data_dir, "credit_records"), topic))
+    return parse(read_messages(spark, table(data_dir, "credit_records"), topic, keep_copies))
 
 
-def valid_reports(spark: SparkSession, data_dir: str, topic: str = REPORT_TOPIC) -> DataFrame:
-    return valid_of(parsed_messages(spark, data_dir, topic))
+def valid_reports(spark: SparkSession, data_dir: str, topic: str = REPORT_TOPIC, keep_copies: bool = False) -> DataFrame:
+    return valid_of(parsed_messages(spark, data_dir, topic, keep_copies))
 
 
 def stored_offsets(spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, topic: str = REPORT_TOPIC) -> DataFrame:
@@ -165,19 +167,22 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_of(with_report(valid_reports(spark, data_dir)))
 
 
-def _cells_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = valid_reports(spark, data_dir)
+def _cells_with_keys(spark: SparkSession, data_dir: str, keep_copies: bool = False) -> DataFrame:
+    valid = valid_reports(spark, data_dir, keep_copies=keep_copies)
     return cells_of(valid, keep=["id_card", "type", "business_number", "tenant_id"])
 
 
 def current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main question: the current report per person, report type and business number."""
-    cur = current_of(_cells_with_keys(spark, data_dir))
+    """The main question: the current report per person, report type and business number.
+
+    A repeated copy of a record cannot change a latest-by-position pick, so copies are not
+    removed first: the raw log is parsed where it is read and never shuffled."""
+    cur = current_of(_cells_with_keys(spark, data_dir, keep_copies=True))
     return cur.select("row_key", "id_card", "type", "business_number", "report", "ts", "topic", "part_id", "msg_offset")
 
 
 def reports_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-03-15 00:00:00+00:00") -> DataFrame:
-    cur = as_of_view(_cells_with_keys(spark, data_dir), as_of)
+    cur = as_of_view(_cells_with_keys(spark, data_dir, keep_copies=True), as_of)
     return cur.select("row_key", "report", "ts", "topic", "part_id", "msg_offset")
 
 
@@ -185,7 +190,7 @@ def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after every message's cell is written into the exported store."""
     from reportflow.plans.snapshots import write_store_snapshot
 
-    merged = upsert(cells_of(valid_reports(spark, data_dir)), read_store(spark, table(data_dir, "report_store")))
+    merged = upsert(cells_of(valid_reports(spark, data_dir, keep_copies=True)), read_store(spark, table(data_dir, "report_store")))
     return write_store_snapshot(spark, merged, "reports")
 
 
@@ -376,7 +381,7 @@ def store_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_of(_cells_with_keys(spark, data_dir))
+    cur = current_of(_cells_with_keys(spark, data_dir, keep_copies=True))
     return store_ops.report_change_classes(cur, read_store(spark, table(data_dir, "report_store")))
 
 

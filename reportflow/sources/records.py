@@ -104,9 +104,26 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def messages(spark: SparkSession, records_path: str, topic: str | None = None) -> DataFrame:
-    """Decoded messages of the log, each position once, optionally for one topic."""
+def messages(spark: SparkSession, records_path: str, topic: str | None = None, keep_copies: bool = False) -> DataFrame:
+    """Decoded messages of the log, each position once, optionally for one topic.
+
+    ``keep_copies`` skips the removal of repeated copies. It is for readers whose result does
+    not change when a whole row repeats (a latest-by-position pick); they save a shuffle of the
+    raw log.
+    """
     records = read_records(spark, records_path)
     if topic is not None:
         records = records.where(F.col("topic") == topic)
-    return decode_messages(distinct_records(records))
+    if not keep_copies:
+        return decode_messages(distinct_records(records))
+    return decode_messages(spread_thin_scan(spark, records))
+
+
+def spread_thin_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores, as a log held in a
+    few large row groups does, so the parse that follows is not left to a few tasks. A scan
+    with enough splits, the usual case for a large log, is left as it is and not shuffled."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -50,6 +50,11 @@ def test_current_reports_ignore_order_and_copies(spark, odd):
     a = current_reports(cells)
     b = jobs.current_reports(spark, odd).select(*a.columns)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # The copies left in: the latest pick must not change either.
+    tripled = records.unionByName(records).unionByName(records).orderBy(F.rand(5))
+    kept = report_cells(valid_messages(parse_messages(decode_messages(tripled))), keep=["id_card", "type", "business_number"])
+    c = current_reports(kept)
+    assert c.count() == a.count() and a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
 
 
 def test_offset_gaps_and_lateness_brute_force(spark, odd):

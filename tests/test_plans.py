@@ -90,3 +90,11 @@ def test_staged_parse_writes_the_same_tables(spark, small):
             a, b = a.drop("committed_at"), b.drop("committed_at")
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_current_reports_do_not_shuffle_the_raw_log(spark, small):
+    # Copies of a record cannot change a latest pick, so no aggregate is keyed on the raw
+    # record bytes: the only hash shuffle is the one on the row key.
+    plan = _plan(jobs.current_reports(spark, small))
+    assert "hashpartitioning(row_key" in plan
+    assert plan.count("hashpartitioning(") == 1
