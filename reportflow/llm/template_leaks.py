@@ -97,30 +97,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     not searched. Null texts hold nothing. Rows that repeat key and text count once.
     """
     windows = stored(benchmark_windows(benchmark, item, item_text), "leak-windows")
-    totals = windows.groupBy("item").agg(F.countDistinct("item_at").alias("n_windows"), F.first("item_words").alias("item_words"), F.first("item_tokens").alias("item_tokens"))
+    items = windows.groupBy("item").agg(F.countDistinct("item_at").alias("n_windows"), F.first("item_words").alias("item_words"), F.first("item_tokens").alias("item_tokens"))
+    items = stored(items.withColumn("has_slots", F.exists("item_words", lambda w: w.startswith("#"))), "leak-items")
     sought = stored(windows.select("item", "item_at", "window"), "leak-windows")
-    texts = docs.select(row_key(key, text).alias("row_key"), F.col(text).alias("_text"))
-    places = with_windows(texts, "_text", "row_key").select("row_key", F.posexplode_outer("windows").alias("at", "window"))
-    hits = places.join(sought, "window").groupBy("row_key", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    texts = docs.select(row_key(key, text).alias("row_key"), F.col(key).alias("_key"), F.col(text).alias("_text"))
+    places = with_windows(texts, "_text", "row_key", "_key").select("row_key", "_key", F.posexplode_outer("windows").alias("at", "window"))
+    hits = places.join(sought, "window").groupBy("row_key", "_key", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.countDistinct("item_at").alias("n_found")
     )
     enough = (F.col("n_found") >= MIN_SHARE * F.col("n_windows")) | (F.col("n_found") >= MIN_WINDOWS)
-    likely = stored(hits.join(totals, "item").where(enough), "leak-hits")
-
-    # Compare the slots. Only documents with a likely question are read again.
-    read = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), row_key(key, text).alias("row_key"))
-    both = read.join(likely, "row_key").withColumn("tokens", _tokens(F.col("_text"))).drop("_text")
-    pair = lambda w, i: F.struct(w.alias("slot"), _word(F.get("item_tokens", i)).alias("old"), _word(F.try_element_at("tokens", (F.col("shift") + i + 1).cast("int"))).alias("new"))
-    paired = F.transform("item_words", pair)
-    slots = F.array_distinct(F.filter(paired, lambda p: p["slot"].startswith("#") & p["new"].isNotNull()))
-    old = F.array_distinct(F.transform(slots, lambda p: F.struct(p["slot"], p["old"])))
-    checked = both.withColumn("slots", slots).where(F.size("slots") == F.size(old))
-    found = checked.groupBy("row_key", F.col("_key").alias(key), F.col("item").alias(item)).agg(
-        F.max(F.col("n_found") / F.col("n_windows")).alias("share"),
-        F.max(F.size("slots")).alias("n_slots"),
-        F.min(F.exists("slots", lambda p: p["old"] != p["new"])).alias("reworded"),
+    likely = hits.join(items.select("item", "n_windows", "has_slots"), "item").where(enough)
+    likely = stored(likely.withColumn("share", F.col("n_found") / F.col("n_windows")).drop("n_found", "n_windows"), "leak-hits")
+
+    # Questions without slots are settled. For the others, their documents are read once more.
+    plain = likely.where(~F.col("has_slots")).select("row_key", "_key", "item", "share", F.lit(0).alias("n_slots"), F.lit(False).alias("reworded"))
+    open_ = likely.where("has_slots").drop("has_slots", "_key")
+    both = texts.join(open_, "row_key").select("row_key", "_key", "item", "share", "shift", _tokens(F.col("_text")).alias("tokens")).join(items, "item")
+
+    def pair(word: Column, at: Column) -> Column:
+        new = F.try_element_at("tokens", (F.col("shift") + at + 1).cast("int"))
+        return F.struct(word.alias("slot"), _word(F.get("item_tokens", at)).alias("old"), _word(new).alias("new"))
+
+    inside = lambda p, at: p["slot"].startswith("#") & p["new"].isNotNull()
+    slots = both.withColumn("slots", F.array_distinct(F.filter(F.transform("item_words", pair), inside)))
+    old = F.array_distinct(F.transform("slots", lambda p: F.struct(p["slot"], p["old"])))
+    checked = slots.where(F.size("slots") == F.size(old)).select(
+        "row_key", "_key", "item", "share", F.size("slots").alias("n_slots"), F.exists("slots", lambda p: p["old"] != p["new"]).alias("reworded")
     )
-    return found
+    found = plain.unionByName(checked).groupBy("row_key", F.col("_key").alias(key), F.col("item").alias(item))
+    return found.agg(F.max("share").alias("share"), F.max("n_slots").alias("n_slots"), F.min("reworded").alias("reworded"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
