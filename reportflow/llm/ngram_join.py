@@ -31,8 +31,9 @@ from reportflow.llm.tables import stored
 from reportflow.llm.words import LOWER_CODES, Words, chunks, grams, mix
 from reportflow.operators.graph import components
 
-# Entries of the matrix that one task holds at a time.
-BLOCK_ENTRIES = 2_000_000
+# Entries of the matrix in one block, and how many a task gathers before it cuts them into blocks.
+BLOCK_ENTRIES = 1_000_000
+HELD_ENTRIES = 500_000
 # An n-gram in more than this share of the documents skips the counting blocks. At most
 # (n-grams per document) / HOT_SHARE of them exist, whatever the number of documents.
 HOT_SHARE = 1 / 500
@@ -75,36 +76,35 @@ def set_ids(grams_: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _profile(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document its set's size and id; per batch the n-grams that many documents have."""
+        """Per document its set's size and id; now and then the n-grams that many sets had."""
+        names = ["key", "n_grams", "set_id", "hot_gram", "hot_count"]
+        members: list[np.ndarray] = []
         for batch in batches:
-            ids, sizes, members, seen = [], [], [], set()
-            for _, _, words in chunks(batch.column("text")):
+            seen: set[int] = set()
+            for low, high, words in chunks(batch.column("text")):
                 _, found, n = gram_sets(words, size)
                 own = set_ids(found, n)
-                new = [i for i, x in enumerate(own.tolist()) if n[i] and not (x in seen or seen.add(x))]
                 ends = np.cumsum(n)
-                members += [found[ends[i] - n[i] : ends[i]] for i in new]
-                ids.append(own)
-                sizes.append(n)
-            none = pa.nulls(batch.num_rows, pa.int64())
-            n = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
-            own = np.concatenate(ids) if ids else np.zeros(0, np.int64)
-            yield pa.record_batch([batch.column("key"), pa.array(n, pa.int64()), pa.array(own, mask=n == 0), none, none], names=["key", "n_grams", "set_id", "hot_gram", "hot_count"])
-            least = max(2, int(len(members) * HOT_SHARE / 2))
-            gram, count = _counted(members)
-            gram, count = gram[count >= least], count[count >= least]
-            if least > 2 and len(gram):
-                none = pa.nulls(len(gram), pa.int64())
-                yield pa.record_batch([pa.nulls(len(gram), pa.string()), none, none, pa.array(gram.view(np.int64)), pa.array(count, pa.int64())], names=["key", "n_grams", "set_id", "hot_gram", "hot_count"])
+                members += [found[ends[i] - n[i] : ends[i]] for i, x in enumerate(own.tolist()) if n[i] and not (x in seen or seen.add(x))]
+                none = pa.nulls(high - low, pa.int64())
+                yield pa.record_batch([batch.column("key")[low:high], pa.array(n, pa.int64()), pa.array(own, mask=n == 0), none, none], names=names)
+                if sum(map(len, members)) >= 2 * BLOCK_ENTRIES:
+                    yield _frequent(members, names)
+                    members = []
+        if members:
+            yield _frequent(members, names)
 
     return run
 
 
-def _counted(members: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams and the number of sets that hold them."""
-    every = np.sort(np.concatenate(members)) if members else np.zeros(0, np.uint64)
+def _frequent(members: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    """The n-grams that reach half of ``HOT_SHARE`` among some sets, and how many hold them."""
+    every = np.sort(np.concatenate(members))
     starts = np.flatnonzero(np.diff(every, prepend=~every[:1]))
-    return every[starts], np.diff(starts, append=len(every))
+    counts = np.diff(starts, append=len(every))
+    often = counts >= max(3, len(members) * HOT_SHARE / 2)
+    none = pa.nulls(int(often.sum()), pa.int64())
+    return pa.record_batch([none.cast(pa.string()), none, none, pa.array(every[starts][often].view(np.int64)), pa.array(counts[often], pa.int64())], names=names)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -159,7 +159,7 @@ def _entries(size: int, hot: np.ndarray, hot_counts: np.ndarray, blocks: int) ->
                 keep = new[texts]
                 held.append((found[keep], own[texts[keep]], n[texts[keep]]))
                 n_held += int(keep.sum())
-                if n_held >= BLOCK_ENTRIES:
+                if n_held >= HELD_ENTRIES:
                     yield from cut()
                     held, n_held = [], 0
         if n_held:

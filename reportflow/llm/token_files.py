@@ -126,13 +126,16 @@ def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def _tokenized(tokenizer_json: str, end_id: int, kind: str) -> Callable:
+def _tokenized(tokenizer_json: str, end_id: int, kind: str, n_ids: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(tokenizer_json, end_id)
+        """The ids of each text, and at the end one row with the counts of all of the task's ids."""
+        pieces, counts = _pieces(tokenizer_json, end_id), np.zeros(n_ids, np.int64)
         for batch in batches:
-            for low, high, words in chunks(batch.column("text"), 4 << 20):
+            for low, high, words in chunks(batch.column("text")):
                 ids, sizes = pieces.encode(words.data, words.bounds)
-                yield pa.record_batch([batch.column("key")[low:high], _binary(ids.astype(kind), sizes)], names=["key", "ids"])
+                counts += np.bincount(ids, minlength=n_ids)
+                yield pa.record_batch([batch.column("key")[low:high], _binary(ids.astype(kind), sizes), pa.nulls(high - low, pa.binary())], names=["key", "ids", "counts"])
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.astype("<i8").tobytes()], pa.binary())], names=["key", "ids", "counts"])
 
     return run
 
@@ -144,16 +147,13 @@ def _flat(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(kind), np.diff(offsets) // width
 
 
-def _counted(kind: str, n_ids: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_ids, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                counts += np.bincount(_flat(batch.column("ids"), kind)[0], minlength=n_ids)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(used, pa.int32()), pa.array(counts[used], pa.int64())], names=["id", "n"])
-
-    return run
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of several tasks, as one row per id."""
+    for batch in batches:
+        if batch.num_rows:
+            counts = sum(np.frombuffer(x, "<i8") for x in batch.column("counts").to_pylist())
+            used = np.flatnonzero(counts)
+            yield pa.record_batch([pa.array(used, pa.int32()), pa.array(counts[used], pa.int64())], names=["id", "n"])
 
 
 def _coded(kind: str, lengths: np.ndarray) -> Callable:
@@ -235,9 +235,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, key: st
     n_ids = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True), end_id + 1)
     kind = "<u2" if n_ids <= 1 << 16 else "<u4"
     read = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    ids = stored(read.mapInArrow(_tokenized(tokenizer_json, end_id, kind), "key long, ids binary"), "token-ids", "zstd")
+    rows = read.mapInArrow(_tokenized(tokenizer_json, end_id, kind, n_ids), "key long, ids binary, counts binary")
+    rows = stored(rows, "token-ids", "zstd")
+    ids, totals = rows.where("ids is not null").select("key", "ids"), rows.where("counts is not null").select("counts")
     counts = np.zeros(n_ids, np.int64)
-    for row in ids.select("ids").mapInArrow(_counted(kind, n_ids), "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in totals.mapInArrow(_counted, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n
     lengths = huffman.code_lengths(counts)
     coded = ids.mapInArrow(_coded(kind, lengths), "key long, n_tokens long, data binary, blocks binary")

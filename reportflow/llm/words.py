@@ -76,8 +76,7 @@ class Words:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """A hash of the bytes of each span, from running sums of a polynomial over all bytes."""
-    size = max(len(data) + 1, 2 * CHUNK_BYTES)
-    up, down = _powers(1 << (size - 1).bit_length())
+    up, down = _powers(max(len(data), CHUNK_BYTES) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
