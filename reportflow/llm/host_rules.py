@@ -23,6 +23,8 @@ IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 IS_CHAR = (np.arange(256) & 0xC0) != 0x80
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 WINDOW = 3
+# The prior weighs at least as much as so many documents, however much the hosts differ.
+MIN_PRIOR_DOCS = 10.0
 
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -91,7 +93,7 @@ def host_verdicts(docs: DataFrame, max_rate: float) -> DataFrame:
     mean, spread, chance = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("host_docs"))).first()
     mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
     noise = mean * (1 - mean) * (chance or 0.0)
-    strength = max(mean * (1 - mean) / max((spread or 0.0) - noise, 1e-6) - 1, 1.0)
+    strength = max(mean * (1 - mean) / max((spread or 0.0) - noise, 1e-6) - 1, MIN_PRIOR_DOCS)
     shrunk = (F.col("host_failures") + mean * strength) / (F.col("host_docs") + strength)
     return hosts.withColumn("host_rate", shrunk).withColumn("host_failed", F.col("host_rate") > max_rate)
 

@@ -123,7 +123,7 @@ def _cut(block: np.ndarray, grams_: np.ndarray, ids: np.ndarray, sizes: np.ndarr
     order = np.argsort(block, kind="stable")
     block = block[order]
     starts = np.flatnonzero(np.diff(block, prepend=-1))
-    cuts = list(zip(starts, np.append(starts[1:], len(block)), strict=True))
+    cuts = list(zip(starts, [*starts[1:], len(block)], strict=False))  # none if there are no entries
     part = lambda x, kind: [x[order[a:b]].astype(kind).tobytes() for a, b in cuts]
     columns = [
         pa.array(block[starts], pa.int32()),

@@ -81,11 +81,17 @@ def row_key(key: str, text: str) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
-    """Each question's windows in which at least half of the words are words, not placeholders."""
+    """Each question's windows in which at least half of the words are words, not placeholders.
+
+    Questions are also read in capitals, where names are not told from other words. That finds
+    copies written all in capitals or all in small letters.
+    """
     items = benchmark.where(F.col(text).isNotNull()).select(F.col(item).alias("item"), F.col(text).alias("_text")).distinct()
+    spelled = items.withColumn("as_written", F.lit(True)).unionByName(items.select("item", F.upper("_text").alias("_text"), F.lit(False).alias("as_written")))
     plain = F.size(F.filter(F.slice("words", F.col("item_at") + 1, F.lit(WINDOW)), lambda w: ~w.startswith("#")))
-    rows = with_windows(items, "_text", "item").select("item", "words", "tokens", F.posexplode_outer("windows").alias("item_at", "window"))
-    return rows.where(F.col("window").isNotNull() & (plain * 2 >= WINDOW)).select("item", "item_at", "window", F.col("words").alias("item_words"), F.col("tokens").alias("item_tokens"))
+    rows = with_windows(spelled, "_text", "item", "as_written").select("item", "as_written", "words", "tokens", F.posexplode_outer("windows").alias("item_at", "window"))
+    rows = rows.where(F.col("window").isNotNull() & (plain * 2 >= WINDOW))
+    return rows.select("item", "as_written", "item_at", "window", F.col("words").alias("item_words"), F.col("tokens").alias("item_tokens"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -97,9 +103,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     not searched. Null texts hold nothing. Rows that repeat key and text count once.
     """
     windows = stored(benchmark_windows(benchmark, item, item_text), "leak-windows")
-    items = windows.groupBy("item").agg(F.countDistinct("item_at").alias("n_windows"), F.first("item_words").alias("item_words"), F.first("item_tokens").alias("item_tokens"))
+    items = windows.groupBy("item").agg(F.countDistinct("item_at").alias("n_windows"), F.max_by("item_words", "as_written").alias("item_words"), F.max_by("item_tokens", "as_written").alias("item_tokens"))
     items = stored(items.withColumn("has_slots", F.exists("item_words", lambda w: w.startswith("#"))), "leak-items")
-    sought = stored(windows.select("item", "item_at", "window"), "leak-windows")
+    sought = stored(windows.select("item", "item_at", "window").distinct(), "leak-windows")
     texts = docs.select(row_key(key, text).alias("row_key"), F.col(key).alias("_key"), F.col(text).alias("_text"))
     places = with_windows(texts, "_text", "row_key", "_key").select("row_key", "_key", F.posexplode_outer("windows").alias("at", "window"))
     hits = places.join(sought, "window").groupBy("row_key", "_key", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
