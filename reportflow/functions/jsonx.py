@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reportflow.functions.text import JSON_SPACE, strip_byte_order_mark
+from reportflow.functions.text import strip_byte_order_mark
 
 # Reader options for envelopes: single quotes are on by default; unquoted names are not.
 LENIENT_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true"}
 
+# Name of the marker that is put after a text to see where its value ends.
+END = "__end"
+# A comma right before a closing brace. Quoted strings, and a comma without a value before it,
+# are matched first and kept.
+TRAILING_COMMA = r"""(?s)("(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'|\{[ \t\r\n]*+,)|,([ \t\r\n]*+)(?=\})"""
+
 _MEMBERS = "map<string,variant>"
 _WRAPPED = f"array<{_MEMBERS}>"
 
@@ -26,38 +32,36 @@ def parse_object(text: Column) -> Column:
     Returns null for anything else: truncated text, text after the object, two objects, or a
     top-level array, string, number, boolean or ``null``. A leading byte-order mark is ignored.
 
-    Spark's reader stops after the first value and ignores what follows, so the text is wrapped
-    in brackets and read as an array: trailing text then breaks the array and the row is null.
+    Spark's reader stops after the first value and ignores what follows. So the text is read as
+    the first element of an array with a marker after it: unless the array holds just these two,
+    something else stood in the text.
     Member values are variants: member order of nested objects is not kept, values are.
     The map keeps repeated and case-variant member names in order; see ``member``.
     """
-    body = strip_byte_order_mark(text)
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    wrapped = F.concat(F.lit("["), strip_byte_order_mark(text), F.lit(f',{{"{END}":0}}]'))
     # A trailing comma before a closing brace is accepted; only rows that fail the strict read
     # pay for the second read (coalesce evaluates its arguments lazily).
-    relaxed = F.regexp_replace(wrapped, "," + "(" + JSON_SPACE + "*)\\}", "$1}")
-    arr = F.coalesce(
-        F.from_json(wrapped, _WRAPPED, LENIENT_OPTIONS),
-        F.from_json(relaxed, _WRAPPED, LENIENT_OPTIONS),
+    relaxed = F.regexp_replace(wrapped, TRAILING_COMMA, "$1$2")
+    return F.coalesce(
+        _only_object(F.from_json(wrapped, _WRAPPED, LENIENT_OPTIONS)),
+        _only_object(F.from_json(relaxed, _WRAPPED, LENIENT_OPTIONS)),
     )
-    # The reader also stops at a closing bracket right after the object ("{...}]"); the
-    # object must be the last thing in the text apart from white space.
-    ends_with_object = body.rlike("\\}" + JSON_SPACE + "*$")
-    return F.when(ends_with_object, _only_object(arr))
 
 
 def _only_object(arr: Column) -> Column:
-    """The element of an array holding exactly one non-null element, else null.
+    """The first element of an array of one object and the end marker, else null.
 
     Written as one fold over the array so the parse feeding it appears once in the plan.
-    A null element counts twice, so ``[null]`` is not one object.
     """
-    init = F.struct(F.lit(0).alias("n"), F.lit(None).cast(_MEMBERS).alias("m"))
+    nothing = F.lit(None).cast(_MEMBERS)
+    init = F.struct(F.lit(0).alias("n"), nothing.alias("m"))
 
     def step(acc: Column, x: Column) -> Column:
-        return F.struct((acc["n"] + F.when(x.isNotNull(), 1).otherwise(2)).alias("n"), x.alias("m"))
+        first = (acc["n"] == 0) & x.isNotNull()
+        end = (acc["n"] == 1) & F.coalesce(F.map_contains_key(x, END), F.lit(False))
+        return F.struct(F.when(first, 1).when(end, 2).otherwise(3).alias("n"), F.when(first, x).when(end, acc["m"]).otherwise(nothing).alias("m"))
 
-    return F.aggregate(arr, init, step, lambda acc: F.when(acc["n"] == 1, acc["m"]))
+    return F.aggregate(arr, init, step, lambda acc: F.when(acc["n"] == 2, acc["m"]))
 
 
 def member(members: Column, name: str) -> Column:

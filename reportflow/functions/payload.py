@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reportflow.functions.jsonx import as_array, get_member
+from reportflow.functions.jsonx import as_array, get_member, json_type
 
 ACCOUNT_TYPE = T.StructType(
     [
@@ -40,7 +40,14 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
         return F.when(obj.isNotNull(), F.struct(*fields))
     if isinstance(dtype, T.ArrayType):
         return F.transform(as_array(value), lambda e: _typed(e, dtype.elementType))
-    return F.try_variant_get(value, "$", dtype.simpleString())
+    read = F.try_variant_get(value, "$", dtype.simpleString())
+    if isinstance(dtype, T.StringType):
+        return read
+    fits = json_type(value) == "number"
+    if isinstance(dtype, T.IntegerType):
+        exact = F.try_variant_get(value, "$", "double")
+        fits &= exact == F.floor(exact)
+    return F.when(fits, read)
 
 
 def _empty_strings(value: Column, dtype: T.DataType) -> Column:

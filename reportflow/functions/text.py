@@ -24,7 +24,7 @@ def strip_byte_order_mark(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null text and for text made only of JSON white space."""
-    return text.isNull() | text.rlike("^" + JSON_SPACE + "*$")
+    return text.isNull() | text.rlike("^" + JSON_SPACE + "*\\z")
 
 
 def utf8_length(text: Column) -> Column:

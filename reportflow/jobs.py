@@ -63,6 +63,17 @@ def valid_reports(spark: SparkSession, data_dir: str, topic: str = REPORT_TOPIC,
     return valid_of(parsed_messages(spark, data_dir, topic, keep_copies))
 
 
+def once(narrow: DataFrame) -> DataFrame:
+    """Each position once. Copies of a record are equal in all columns, so they are removed after
+    the columns that a result needs are chosen: only those are shuffled, not the raw messages."""
+    return narrow.distinct()
+
+
+def envelopes(spark: SparkSession, data_dir: str, topic: str | None = REPORT_TOPIC) -> DataFrame:
+    """The position, time and envelope fields of every valid message, without its payload."""
+    return once(valid_of(parsed_messages(spark, data_dir, topic, keep_copies=True)).select(*VALID_COLUMNS))
+
+
 def stored_offsets(spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, topic: str = REPORT_TOPIC) -> DataFrame:
     return load_offsets_of(read_offset_nodes(spark, table(data_dir, "offset_nodes")), group, topic)
 
@@ -82,31 +93,35 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct position with its envelope fields and reject reason (or none)."""
-    return parsed_messages(spark, data_dir).select(*PARSED_COLUMNS)
+    return once(parsed_messages(spark, data_dir, keep_copies=True).select(*PARSED_COLUMNS))
 
 
 def valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct positions of any topic that carry an envelope with content."""
-    return valid_of(parsed_messages(spark, data_dir)).select(*VALID_COLUMNS)
+    return envelopes(spark, data_dir, topic=None)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct positions that cannot be stored, with the first reason that applies."""
-    return rejects_of(parsed_messages(spark, data_dir)).select(*REJECT_COLUMNS)
+    """Set aside the positions that cannot be stored, with the first reason that applies, as a
+    table under the checkpoint folder, and read it back."""
+    from reportflow.plans.snapshots import write_and_read
+
+    rejects = rejects_of(parsed_messages(spark, data_dir, keep_copies=True)).select(*REJECT_COLUMNS)
+    return write_and_read(spark, once(rejects), "rejects")
 
 
 def validate_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct position: is the value exactly one JSON object?"""
     prepare_session(spark)
-    msgs = read_messages(spark, table(data_dir, "credit_records"))
-    return msgs.select(*POSITION, is_json_object(F.col("msg_value")).alias("is_json"))
+    msgs = read_messages(spark, table(data_dir, "credit_records"), keep_copies=True)
+    return once(msgs.select(*POSITION, is_json_object(F.col("msg_value")).alias("is_json")))
 
 
 # --- keys -----------------------------------------------------------------------------------
 
 
 def with_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = valid_of(parsed_messages(spark, data_dir))
+    valid = envelopes(spark, data_dir, topic=None)
     return valid.select(
         *POSITION,
         composite_key("id_card", "type", "business_number").alias("composite_key"),
@@ -115,12 +130,12 @@ def with_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = read_messages(spark, table(data_dir, "credit_records"))
-    return msgs.select(*POSITION, digest(F.col("msg_value")).alias("digest"))
+    msgs = read_messages(spark, table(data_dir, "credit_records"), keep_copies=True)
+    return once(msgs.select(*POSITION, digest(F.col("msg_value")).alias("digest")))
 
 
 def with_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = valid_of(parsed_messages(spark, data_dir))
+    valid = envelopes(spark, data_dir, topic=None)
     key = composite_key("id_card", "type", "business_number")
     return valid.select(*POSITION, key.alias("composite_key"), row_key(key).alias("row_key"))
 
@@ -133,7 +148,7 @@ def report_cells(spark: SparkSession, data_dir: str, family: str = "cf") -> Data
 
 
 def status_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status_of(valid_reports(spark, data_dir)).select(*STATUS_COLUMNS)
+    return status_of(envelopes(spark, data_dir)).select(*STATUS_COLUMNS)
 
 
 def serialize_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,12 +167,9 @@ def extract_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = valid_reports(spark, data_dir)
-    return valid.select(
-        *POSITION,
-        array_size_text(F.col("ex_data"), "accounts").alias("n_accounts"),
-        array_size_text(F.col("ex_data"), "inquiries").alias("n_inquiries"),
-    )
+    valid = valid_reports(spark, data_dir, keep_copies=True)
+    sizes = [array_size_text(F.col("ex_data"), name).alias(f"n_{name}") for name in ("accounts", "inquiries")]
+    return once(valid.select(*POSITION, *sizes))
 
 
 # --- latest per key -------------------------------------------------------------------------
@@ -241,15 +253,11 @@ def capture_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.capture_completeness(pos, read_marks(spark, table(data_dir, "partition_marks")))
 
 
-def consumer_lag(spark: SparkSession, data_dir: str, max_groups: int = 100_000) -> DataFrame:
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     from reportflow.sources.offsets import node_parts
 
     nodes = read_offset_nodes(spark, table(data_dir, "offset_nodes"))
-    # Consumer groups are few; the list is bounded before it is pulled to the driver.
-    names = node_parts(nodes).select("group_id").distinct().limit(max_groups + 1).collect()
-    if len(names) > max_groups:
-        raise ValueError(f"more than {max_groups} consumer groups")
-    groups = sorted(r.group_id for r in names)
+    groups = node_parts(nodes).select("group_id").distinct()
     return audits.consumer_lag(load_offsets_of(nodes), groups, read_marks(spark, table(data_dir, "partition_marks")))
 
 
@@ -267,7 +275,7 @@ def record_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.reject_summary(parsed_messages(spark, data_dir))
+    return profiles.reject_summary(once(parsed_messages(spark, data_dir, keep_copies=True).select(*PARSED_COLUMNS)))
 
 
 def messages_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,11 +285,11 @@ def messages_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_activity_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return profiles.key_activity_top_k(valid_reports(spark, data_dir), k)
+    return profiles.key_activity_top_k(envelopes(spark, data_dir), k)
 
 
 def tenant_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.tenant_type_daily(valid_reports(spark, data_dir))
+    return profiles.tenant_type_daily(envelopes(spark, data_dir))
 
 
 def ingest_day_audit(spark: SparkSession, data_dir: str, topic: str = REPORT_TOPIC) -> DataFrame:
@@ -294,13 +302,11 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def array_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = valid_reports(spark, data_dir)
-    return profiles.array_size_distribution(valid.select(array_size_text(F.col("ex_data"), "accounts").alias("n_accounts")))
+    return profiles.array_size_distribution(count_arrays(spark, data_dir).select("n_accounts"))
 
 
 def content_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = read_messages(spark, table(data_dir, "credit_records"))
-    return profiles.content_duplicates(msgs.select(*POSITION, digest(F.col("msg_value")).alias("digest")))
+    return profiles.content_duplicates(with_digest(spark, data_dir))
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +318,7 @@ def query_notices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.status_key_fanout(status_of(valid_reports(spark, data_dir), keep=["business_number", "tenant_id"]))
+    return profiles.status_key_fanout(status_of(envelopes(spark, data_dir), keep=["business_number", "tenant_id"]))
 
 
 def tenant_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,11 +326,11 @@ def tenant_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.row_key_collisions(_cells_with_keys(spark, data_dir))
+    return profiles.row_key_collisions(_cells_with_keys(spark, data_dir, keep_copies=True))
 
 
 def latest_status_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.latest_status_per_key(status_of(valid_reports(spark, data_dir), keep=["ts"]))
+    return profiles.latest_status_per_key(status_of(envelopes(spark, data_dir), keep=["ts"]))
 
 
 def current_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,11 +340,11 @@ def current_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.approx_distinct_subjects(valid_reports(spark, data_dir))
+    return profiles.approx_distinct_subjects(valid_reports(spark, data_dir, keep_copies=True))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.heavy_keys(valid_reports(spark, data_dir))
+    return profiles.heavy_keys(envelopes(spark, data_dir))
 
 
 def approx_report_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +361,7 @@ def reject_audit_sample(spark: SparkSession, data_dir: str, per_reason: int = 10
 def linked_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from reportflow.operators.graph import linked_business_clusters as clusters
 
-    return clusters(valid_reports(spark, data_dir))
+    return clusters(valid_reports(spark, data_dir, keep_copies=True))
 
 
 # --- the report store -----------------------------------------------------------------------
@@ -433,7 +439,7 @@ def publish_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one status event per stored message to the status folder and read it back."""
     from reportflow.plans.snapshots import write_and_read
 
-    return write_and_read(spark, status_of(valid_reports(spark, data_dir)).select(*STATUS_COLUMNS), "status")
+    return write_and_read(spark, status_events(spark, data_dir), "status")
 
 
 # --- the ingest ------------------------------------------------------------------------------

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportflow.functions.timecols import micros_between
-from reportflow.plans.sizing import broadcast_if_small
 from reportflow.sources.marks import latest_marks
 from reportflow.sources.offsets import node_parts, parse_offset_text
 
@@ -74,7 +73,7 @@ def offset_gaps(pos: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     )
 
 
-def out_of_order_messages(pos_ts: DataFrame, bucket: int = DEFAULT_BUCKET, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def out_of_order_messages(pos_ts: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """Positions stamped earlier than some position with a smaller offset in the same partition.
 
     ``prior_max_ts`` is the greatest timestamp among smaller offsets: the running maximum inside
@@ -86,7 +85,7 @@ def out_of_order_messages(pos_ts: DataFrame, bucket: int = DEFAULT_BUCKET, max_b
     summary = b.groupBy(*PART, "_b").agg(F.max("ts").alias("_bmax"))
     before_w = Window.partitionBy(*PART).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*PART, "_b", F.max("_bmax").over(before_w).alias("_outer"))
-    joined = b.join(broadcast_if_small(summary, max_broadcast_rows), [*PART, "_b"], "left")
+    joined = b.join(summary, [*PART, "_b"], "left")
     prior = F.greatest(F.col("_inner"), F.col("_outer"))
     late = joined.withColumn("prior_max_ts", prior).where(F.col("ts") < F.col("prior_max_ts"))
     return late.select(*POSITION, "ts", "prior_max_ts", micros_between(F.col("prior_max_ts"), F.col("ts")).alias("delay_us"))
@@ -108,15 +107,15 @@ def capture_completeness(pos: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(offsets: DataFrame, groups: list[str], marks: DataFrame) -> DataFrame:
+def consumer_lag(offsets: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
     """How far each group trails each partition's end offset.
 
-    ``groups`` is the (small) list of consumer groups; every group is paired with every
-    partition that has watermarks. A missing or invalid stored offset counts from the
+    ``groups`` has one row per consumer group (``group_id``); every group is paired with every
+    partition that has watermarks, which is the result's own size. A missing or invalid stored offset counts from the
     partition's retained start.
     """
     ends = latest_marks(marks)
-    pairs = ends.select("*", F.explode(F.array(*[F.lit(g) for g in groups])).alias("group_id")) if groups else ends.limit(0).withColumn("group_id", F.lit(None).cast("string"))
+    pairs = ends.crossJoin(groups.select("group_id"))
     stored = offsets.select("group_id", "topic", "part_id", "next_offset")
     joined = pairs.join(stored, ["group_id", *PART], "left")
     lag = F.col("high_offset") - F.coalesce(F.col("next_offset"), F.col("low_offset"))

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportflow.plans.sizing import broadcast_if_small
-
 POSITION = ["topic", "part_id", "msg_offset"]
 _MANTISSA = (1 << 53) - 1
 
@@ -19,33 +15,13 @@ def _uniform(seed: int) -> F.Column:
     return h.bitwiseAND(F.lit(_MANTISSA)).cast("double") / F.lit(float(1 << 53))
 
 
-def sample_per_group(df: DataFrame, group: str, per_group: int, seed: int = 0, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def sample_per_group(df: DataFrame, group: str, per_group: int, seed: int = 0) -> DataFrame:
     """``min(per_group, n)`` rows of each group, each row equally likely; same seed, same rows.
 
     Every row draws a seeded uniform number and the ``per_group`` smallest numbers of each group
-    win: a uniform random subset. Up to Spark's window group limit threshold, the ranking filter
-    is planned with a partial limit before the shuffle, so each map task sends at most
-    ``per_group`` rows per group, however large the group. Above it, rows are first thinned to
-    those under a per-group threshold sized to keep somewhat more than ``per_group`` rows; a
-    group that comes up short (rare) is retried with a higher threshold, so no row is ever
-    dropped by the cap alone.
+    win: a uniform random subset. Spark plans the ranking filter with a partial limit before the
+    shuffle, as long as ``per_group`` is within ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    drawn = df.withColumn("_u", _uniform(seed))
     rank = F.row_number().over(Window.partitionBy(group).orderBy("_u", *POSITION))
-    limit = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if per_group <= limit:
-        return drawn.withColumn("_r", rank).where(F.col("_r") <= per_group).drop("_u", "_r")
-    sizes = broadcast_if_small(df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")), max_broadcast_rows)
-    margin = per_group + 6.0 * math.sqrt(per_group) + 16.0
-    factor = 1.0
-    while True:
-        p = F.least(F.lit(1.0), F.lit(margin * factor) / F.col("_n"))
-        kept = drawn.join(sizes, group).where(F.col("_u") < p)
-        chosen = kept.withColumn("_r", rank).where(F.col("_r") <= per_group)
-        got = chosen.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
-        short = got.join(sizes, group, "right").where(
-            F.coalesce(F.col("_k"), F.lit(0)) < F.least(F.col("_n"), F.lit(per_group))
-        )
-        if short.limit(1).count() == 0:
-            return chosen.drop("_u", "_r", "_n")
-        factor *= 4.0
+    drawn = df.withColumn("_u", _uniform(seed)).withColumn("_r", rank)
+    return drawn.where(F.col("_r") <= per_group).drop("_u", "_r")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.plans.sizing import broadcast_if_small
 
 NODE_SCHEMA = "zk_path string, data string, version int, mtime timestamp"
 OFFSET_COLUMNS = ["group_id", "topic", "part_id", "next_offset"]
@@ -60,20 +59,14 @@ def load_offsets(nodes: DataFrame, group_id: str | None = None, topic: str | Non
     )
 
 
-def resume_from_offsets(
-    messages: DataFrame, offsets: DataFrame, topic: str, max_broadcast_rows: int | None = 1_000_000
-) -> DataFrame:
+def resume_from_offsets(messages: DataFrame, offsets: DataFrame, topic: str) -> DataFrame:
     """Messages of ``topic`` at or after each partition's stored position.
 
     ``offsets`` has ``topic, part_id, next_offset`` with at most one row per partition; a
-    partition without a row, or with a null offset, is read from its start. The offsets side
-    holds one row per partition; it is broadcast only when its row count is checked small.
-    With ``max_broadcast_rows=None`` the planner decides from the input's size statistics
-    (right for offsets read straight from a small file).
+    partition without a row, or with a null offset, is read from its start.
+    The planner broadcasts the offsets where its size statistics show them to be small.
     """
     seek = offsets.where(F.col("topic") == topic).select("part_id", F.col("next_offset").alias("_from"))
-    if max_broadcast_rows is not None:
-        seek = broadcast_if_small(seek, max_broadcast_rows)
     rows = messages.where(F.col("topic") == topic).join(seek, "part_id", "left")
     kept = rows.where(F.col("_from").isNull() | (F.col("msg_offset") >= F.col("_from")))
     return kept.drop("_from").select(*messages.columns)

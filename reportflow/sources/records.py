@@ -65,7 +65,7 @@ def stream_kafka(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", "true")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -116,14 +116,4 @@ def messages(spark: SparkSession, records_path: str, topic: str | None = None, k
         records = records.where(F.col("topic") == topic)
     if not keep_copies:
         return decode_messages(distinct_records(records))
-    return decode_messages(spread_thin_scan(spark, records))
-
-
-def spread_thin_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores, as a log held in a
-    few large row groups does, so the parse that follows is not left to a few tasks. A scan
-    with enough splits, the usual case for a large log, is left as it is and not shuffled."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return decode_messages(records)
