@@ -20,7 +20,7 @@ LENIENT_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true
 END = "__end"
 # A comma right before a closing brace. Quoted strings, and a comma without a value before it,
 # are matched first and kept.
-TRAILING_COMMA = r"""(?s)("(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'|\{[ \t\r\n]*+,)|,([ \t\r\n]*+)(?=\})"""
+TRAILING_COMMA = r"""(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|\{[ \t\r\n]*+,)|,([ \t\r\n]*+)(?=\})"""
 
 _MEMBERS = "map<string,variant>"
 _WRAPPED = f"array<{_MEMBERS}>"
