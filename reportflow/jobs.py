@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reportflow.functions.jsonx import array_size_text, extract_strings as flatten_members, is_json_object
 from reportflow.functions.keys import composite_key, digest, row_key
 from reportflow.functions.payload import serialize_typed
+from reportflow.functions.text import utf8_length
 from reportflow.operators import audits, profiles, store as store_ops
 from reportflow.operators.cells import CELL_COLUMNS, STATUS_COLUMNS, report_cells as cells_of, status_events as status_of
 from reportflow.operators.envelope import (
@@ -213,21 +214,41 @@ def load_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_offsets_of(read_offset_nodes(spark, table(data_dir, "offset_nodes")))
 
 
-def resume_from_stored_offsets(spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, topic: str = REPORT_TOPIC) -> DataFrame:
-    return resumed_messages(spark, data_dir, group, topic)
+def known_offsets(spark: SparkSession, data_dir: str, offsets_path: str | None) -> DataFrame:
+    """The offsets committed last to ``offsets_path``; before any commit, those of the node dump."""
+    from reportflow.plans.offset_store import OFFSET_COLUMNS, read_offsets
 
+    committed = read_offsets(spark, offsets_path) if offsets_path else None
+    return load_offsets(spark, data_dir).select(*OFFSET_COLUMNS) if committed is None else committed
 
-def commit_offsets(spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, topic: str = REPORT_TOPIC) -> DataFrame:
-    """Next offset per partition after processing the resumed messages; other groups untouched."""
-    from reportflow.plans.offset_store import commit_after, write_offsets
 
-    processed = audits.offset_ranges(resumed_messages(spark, data_dir, group, topic).select(*POSITION))
-    stored = stored_offsets(spark, data_dir, group, topic)
-    committed = commit_after(stored, processed, group, topic)
-    everyone = load_offsets_of(read_offset_nodes(spark, table(data_dir, "offset_nodes")))
-    others = everyone.where(~((F.col("group_id") == group) & (F.col("topic") == topic)))
-    written = write_offsets(spark, others.select(*committed.columns).unionByName(committed))
-    return written.where((F.col("group_id") == group) & (F.col("topic") == topic))
+def resume_from_stored_offsets(
+    spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, topic: str = REPORT_TOPIC, offsets_path: str | None = None
+) -> DataFrame:
+    """Messages at or after the group's stored positions; ``offsets_path`` is where
+    ``commit_offsets`` wrote."""
+    offsets = known_offsets(spark, data_dir, offsets_path).where(F.col("group_id") == group)
+    return resume_from_offsets(read_messages(spark, table(data_dir, "credit_records"), topic), offsets, topic)
+
+
+def commit_offsets(
+    spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, topic: str = REPORT_TOPIC, offsets_path: str | None = None
+) -> DataFrame:
+    """Next offset per partition after processing the resumed messages; other groups untouched.
+
+    The offsets are committed to ``offsets_path``, from which the next run resumes; without it,
+    to a new folder under the checkpoint root. Only the positions of the log are read."""
+    from reportflow.plans.offset_store import commit_after, read_offsets, write_offsets
+    from reportflow.session import work_dir
+
+    own = (F.col("group_id") == group) & (F.col("topic") == topic)
+    known = known_offsets(spark, data_dir, offsets_path)
+    positions = once(read_messages(spark, table(data_dir, "credit_records"), topic, keep_copies=True).select(*POSITION))
+    processed = audits.offset_ranges(resume_from_offsets(positions, known.where(own), topic))
+    committed = commit_after(known, processed, group, topic)
+    path = offsets_path or work_dir(spark, "offsets")
+    write_offsets(known.where(~own).unionByName(committed), path)
+    return read_offsets(spark, path).where(own)
 
 
 def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,11 +315,14 @@ def tenant_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_day_audit(spark: SparkSession, data_dir: str, topic: str = REPORT_TOPIC) -> DataFrame:
     records = read_records(spark, table(data_dir, "credit_records")).where(F.col("topic") == topic)
-    return profiles.ingest_day_audit(records, parsed_messages(spark, data_dir, topic))
+    parsed = once(parsed_messages(spark, data_dir, topic, keep_copies=True).select(*PARSED_COLUMNS))
+    return profiles.ingest_day_audit(records, parsed)
 
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.payload_key_profile(valid_reports(spark, data_dir))
+    valid = valid_reports(spark, data_dir, keep_copies=True)
+    members = valid.select(*POSITION, profiles.member_types(F.col("ex_data")).alias("members"))
+    return profiles.payload_key_profile(once(members.where(F.col("members").isNotNull())))
 
 
 def array_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,11 +334,13 @@ def content_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.partition_skew(read_messages(spark, table(data_dir, "credit_records")))
+    msgs = read_messages(spark, table(data_dir, "credit_records"), keep_copies=True)
+    return profiles.partition_skew(once(msgs.select(*POSITION, "msg_key")))
 
 
 def query_notices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.query_notices_daily(valid_reports(spark, data_dir, QUERY_TOPIC))
+    valid = valid_reports(spark, data_dir, QUERY_TOPIC, keep_copies=True)
+    return profiles.query_notices_daily(once(valid.select(*POSITION, "ts", "id_card", profiles.query_reason(F.col("ex_data")).alias("reason"))))
 
 
 def status_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +348,8 @@ def status_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenant_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.tenant_overwrites(_cells_with_keys(spark, data_dir))
+    cells = _cells_with_keys(spark, data_dir, keep_copies=True)
+    return profiles.tenant_overwrites(once(cells.select("row_key", "tenant_id", "ts", *POSITION)))
 
 
 def row_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,13 +375,14 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_report_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.report_size_quantiles(valid_reports(spark, data_dir))
+    valid = valid_reports(spark, data_dir, keep_copies=True)
+    return profiles.report_size_quantiles(once(valid.select(*POSITION, "type", utf8_length(F.col("msg_value")).alias("size"))))
 
 
 def reject_audit_sample(spark: SparkSession, data_dir: str, per_reason: int = 100, seed: int = 7) -> DataFrame:
     from reportflow.operators.sample import sample_per_group
 
-    rejects = rejects_of(parsed_messages(spark, data_dir)).select(*POSITION, "reject_reason", "msg_value")
+    rejects = once(rejects_of(parsed_messages(spark, data_dir, keep_copies=True)).select(*POSITION, "reject_reason", "msg_value"))
     return sample_per_group(rejects, "reject_reason", per_reason, seed).select(*POSITION, "reject_reason", "msg_value")
 
 
@@ -509,12 +537,12 @@ def restart_ingest(spark: SparkSession, data_dir: str, stop_after: str = "status
     """Stop the ingest right after one write of one batch, restart it on the same checkpoint and
     let it finish: the final report table equals an uninterrupted run.
 
-    The log arrives in three time slices, one trigger each, so there are several batches to
+    The log arrives in three slices, one trigger each, so there are several batches to
     stop in."""
     from pyspark.errors import StreamingQueryException
 
     from reportflow.plans.ingest_batch import IngestTables, current_reports as final_reports
-    from reportflow.plans.landing import land_in_time_slices
+    from reportflow.plans.landing import land_in_slices
     from reportflow.session import work_dir
 
     root = work_dir(spark, "restart")
@@ -527,7 +555,7 @@ def restart_ingest(spark: SparkSession, data_dir: str, stop_after: str = "status
             raise StopAfterWrite(f"stopped after writing {name} of batch {batch_id}")
 
     settings = dict(records_path=log, root=root, checkpoint=f"{root}/checkpoint")
-    for _ in land_in_time_slices(spark, table(data_dir, "credit_records"), log, 3):
+    for _ in land_in_slices(spark, table(data_dir, "credit_records"), log, 3):
         try:
             run_ingest(spark, data_dir, after_write=stop_once, **settings)
         except StreamingQueryException:
@@ -539,13 +567,13 @@ def restart_ingest(spark: SparkSession, data_dir: str, stop_after: str = "status
 def stream_batch_progress(spark: SparkSession, data_dir: str, n_triggers: int = 4) -> DataFrame:
     """Per trigger, the offset range each partition advanced and the messages it processed.
 
-    The log arrives in ``n_triggers`` time slices, each read by one trigger."""
-    from reportflow.plans.landing import land_in_time_slices
+    The log arrives in ``n_triggers`` slices, each read by one trigger."""
+    from reportflow.plans.landing import land_in_slices
     from reportflow.session import work_dir
 
     root = work_dir(spark, "progress")
     log = f"{root}/log"
-    for _ in land_in_time_slices(spark, table(data_dir, "credit_records"), log, n_triggers):
+    for _ in land_in_slices(spark, table(data_dir, "credit_records"), log, n_triggers):
         tables = run_ingest(spark, data_dir, records_path=log, root=root)
     ranges = tables.read(spark, "ranges")
     return ranges.select("batch_id", "topic", "part_id", "from_offset", "until_offset", "n_messages")
@@ -556,17 +584,17 @@ def replay_last_batch_on_restart(spark: SparkSession, data_dir: str, n_triggers:
     checkpoint: every partition's last batch is read again. Returns the offset ranges of both
     runs, labelled ``first`` and ``restart``; the restart's ranges are the replayed batches.
 
-    The first run reads the log as it arrives in ``n_triggers`` time slices; the restart finds
+    The first run reads the log as it arrives in ``n_triggers`` slices; the restart finds
     the whole log."""
     from reportflow.plans.ingest_batch import IngestTables, stream_id_of
-    from reportflow.plans.landing import land_in_time_slices
+    from reportflow.plans.landing import land_in_slices
     from reportflow.session import work_dir
 
     root = work_dir(spark, "replay")
     log = f"{root}/log"
     runs = {}
     settings = dict(records_path=log, root=root, commit="from")
-    for _ in land_in_time_slices(spark, table(data_dir, "credit_records"), log, n_triggers):
+    for _ in land_in_slices(spark, table(data_dir, "credit_records"), log, n_triggers):
         run_ingest(spark, data_dir, checkpoint=f"{root}/checkpoint-first", **settings)
     runs[stream_id_of(spark, f"{root}/checkpoint-first")] = "first"
     run_ingest(spark, data_dir, checkpoint=f"{root}/checkpoint-restart", **settings)
@@ -579,17 +607,17 @@ def replay_last_batch_on_restart(spark: SparkSession, data_dir: str, n_triggers:
 
 def cold_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start with no stored offsets at the end of the log, as the original job does: only
-    messages appended after the start are stored. The log is landed in two time slices; the
+    messages appended after the start are stored. The log is landed in two slices, by offset; the
     newer slice is appended after the start. Returns the report table of the run."""
     from reportflow.plans.ingest_batch import IngestTables, current_reports as final_reports
-    from reportflow.plans.landing import land_in_time_slices, latest_offsets
+    from reportflow.plans.landing import land_in_slices, latest_offsets
     from reportflow.session import work_dir
     from reportflow.streaming.ingest import run_ingest_files
 
     root = work_dir(spark, "cold_start")
     log, checkpoint = f"{root}/log", f"{root}/checkpoint"
     start = None
-    for i in land_in_time_slices(spark, table(data_dir, "credit_records"), log, 2):
+    for i in land_in_slices(spark, table(data_dir, "credit_records"), log, 2):
         if i == 0:
             start = latest_offsets(read_records(spark, log), INGEST_GROUP, REPORT_TOPIC)
         run_ingest_files(spark, log, root, checkpoint, INGEST_GROUP, REPORT_TOPIC, stored=start)

@@ -77,6 +77,7 @@ def upsert_reports(cells: DataFrame, store: DataFrame | None) -> DataFrame:
     written = latest_by(cells, CELL_KEY, ["report", "ts", "topic", "part_id", "msg_offset"])
     if store is None:
         return written.select(*CELL_COLUMNS)
+    store = store.withColumnRenamed("report", "value")  # a store written by an earlier merge
     kept = latest_store_versions(store).select(*CELL_KEY, F.col("value").alias("_sv"), F.col("ts").alias("_sts"))
     merged = written.join(kept, CELL_KEY, "full_outer")
     from_message = F.col("msg_offset").isNotNull()

@@ -6,23 +6,20 @@ shuffle, so a hot key or a dominant subject costs one row per task, not one row
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportflow.functions.jsonx import as_array, as_object, as_text, get_member, json_type
 from reportflow.functions.keys import composite_key
-from reportflow.functions.text import utf8_length
 from reportflow.functions.timecols import utc_day, utc_minute
 from reportflow.operators.envelope import REJECT_REASONS
+from reportflow.session import checkpoint_root
 
 PART = ["topic", "part_id"]
 
 
-def row_count(df: DataFrame) -> int:
-    """The number of rows, as one number on the driver (a grand total to compare against)."""
-    return df.agg(F.count(F.lit(1))).first()[0]
-
-
 def reject_summary(parsed: DataFrame) -> DataFrame:
     """Per topic and UTC day: all messages, valid ones and each reject reason."""
     reason = F.col("reject_reason")
@@ -71,23 +68,25 @@ def approx_distinct_subjects(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def heavy_keys(valid: DataFrame, share: float = 0.01, floor_share: float = 0.005) -> DataFrame:
-    """Business keys taking at least ``share`` of all writes.
+    """Business keys taking at least ``share`` of all writes, with their estimated counts.
 
-    Counts are exact hash-aggregate counts (partial per task), and keys are kept above the
-    midpoint of ``floor_share`` and ``share``, so every key at ``share`` or more is reported and
-    none below ``floor_share``.
+    One pass: each task keeps a frequent-items sketch of bounded size, and the sketches are
+    merged beside the row count. An estimate is off by far less than half the distance between
+    the two shares, so with the cut at their midpoint every key at ``share`` or more is reported
+    and none below ``floor_share``.
     """
+    tracked = math.ceil(50 / floor_share)  # the error is below 4 / tracked of all rows
     keyed = valid.select(composite_key("id_card", "type", "business_number").alias("composite_key"))
-    counts = keyed.groupBy("composite_key").agg(F.count(F.lit(1)).alias("n_est"))
-    cut = (share + floor_share) / 2.0
-    return counts.where(F.col("n_est") >= F.lit(row_count(valid) * cut)).select("composite_key", "n_est")
+    sketch = F.expr(f"approx_top_k(composite_key, {math.ceil(1 / floor_share)}, {tracked})")
+    top = keyed.agg(sketch.alias("_top"), F.count(F.lit(1)).alias("_n")).select("_n", F.inline("_top").alias("composite_key", "n_est"))
+    return top.where(F.col("n_est") >= F.col("_n") * ((share + floor_share) / 2.0)).select("composite_key", "n_est")
 
 
-def report_size_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median and tail sizes of message values per report type; rank error about 1/accuracy."""
-    size = utf8_length(F.col("msg_value"))
+def report_size_quantiles(sized: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median and tail of ``size`` per report type; rank error about 1/accuracy."""
+    size = F.col("size")
     q = F.percentile_approx(size, [0.5, 0.9, 0.99], accuracy)
-    out = valid.groupBy("type").agg(F.count(F.lit(1)).alias("n_messages"), q.alias("_q"), F.max(size).alias("max_size"))
+    out = sized.groupBy("type").agg(F.count(F.lit(1)).alias("n_messages"), q.alias("_q"), F.max(size).alias("max_size"))
     return out.select(
         "type",
         "n_messages",
@@ -121,13 +120,25 @@ def ingest_day_audit(records: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def payload_key_profile(valid: DataFrame) -> DataFrame:
-    """Top-level members of object payloads, by JSON type: how many messages carry each."""
-    objects = valid.select(as_object(F.col("ex_data")).alias("_o")).where(F.col("_o").isNotNull())
-    members = objects.select(F.explode("_o").alias("member", "_v"))
-    counts = members.groupBy("member", json_type(F.col("_v")).alias("json_type")).agg(F.count(F.lit(1)).alias("n_messages"))
-    total = F.lit(row_count(objects)).cast("bigint")
-    return counts.select("member", "json_type", "n_messages", (F.col("n_messages") / total).alias("share"))
+def member_types(payload: Column) -> Column:
+    """Name and JSON type of each top-level member of a payload; null unless it is an object."""
+    members = F.map_entries(as_object(payload))
+    return F.transform(members, lambda m: F.struct(m["key"].alias("member"), json_type(m["value"]).alias("json_type")))
+
+
+def payload_key_profile(objects: DataFrame) -> DataFrame:
+    """How many object payloads carry each top-level member, by JSON type.
+
+    Input: ``members`` per object, as ``member_types`` gives them. Each object also counts once
+    under no name, so the total comes from the same pass as the counts.
+    """
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("member"), F.lit(None).cast("string").alias("json_type")))
+    counts = objects.select(F.inline(F.concat(itself, "members"))).groupBy("member", "json_type").agg(F.count(F.lit(1)).alias("n_messages"))
+    checkpoint_root(objects.sparkSession)
+    counts = counts.checkpoint()
+    total = counts.where(F.col("member").isNull()).first()
+    share = F.col("n_messages") / F.lit(total.n_messages if total else 0)
+    return counts.where(F.col("member").isNotNull()).select("member", "json_type", "n_messages", share.alias("share"))
 
 
 def array_size_distribution(valid_sizes: DataFrame) -> DataFrame:
@@ -173,10 +184,14 @@ def partition_skew(msgs: DataFrame) -> DataFrame:
     )
 
 
-def query_notices_daily(valid_queries: DataFrame) -> DataFrame:
-    """Credit-query notices per UTC day and reason, with distinct subjects queried."""
-    reason = as_text(get_member(F.col("ex_data"), "reason"))
-    return valid_queries.groupBy(utc_day(F.col("ts")).alias("day"), reason.alias("reason")).agg(
+def query_reason(payload: Column) -> Column:
+    """Why a credit report was queried, as text."""
+    return as_text(get_member(payload, "reason"))
+
+
+def query_notices_daily(notices: DataFrame) -> DataFrame:
+    """Credit-query notices per UTC day and ``reason``, with distinct subjects queried."""
+    return notices.groupBy(utc_day(F.col("ts")).alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("n_notices"), F.count_distinct("id_card").alias("n_subjects")
     )
 

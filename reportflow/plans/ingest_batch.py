@@ -24,7 +24,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ from reportflow.operators.cells import CELL_COLUMNS, STATUS_COLUMNS, report_cell
 from reportflow.operators.envelope import REJECT_COLUMNS, parse_messages, rejected_messages, valid_messages
 from reportflow.operators.latest import CELL_KEY, latest_by, upsert_reports
 from reportflow.plans.offset_store import OFFSET_COLUMNS, commit_after
-from reportflow.plans.snapshots import write_table
+from reportflow.plans.snapshots import read_or_none, write_table
 from reportflow.session import prepare_session
 from reportflow.sources.offsets import resume_from_offsets
 from reportflow.sources.records import POSITION, decode_messages
@@ -54,17 +53,7 @@ class IngestTables:
         return f"{self.root}/seed/stream_id={stream_id}"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
-
-
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return read_or_none(spark, f"{self.root}/{name}")
 
 
 def stream_id_of(spark: SparkSession, checkpoint: str) -> str:

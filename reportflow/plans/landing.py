@@ -2,54 +2,53 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportflow.plans.snapshots import write_and_read
 from reportflow.sources.records import read_records
 
 
-def time_cuts(records: DataFrame, n_slices: int) -> list[int]:
-    """The ``n_slices - 1`` inner borders, in epoch microseconds, of equal spans of capture time
-    between the first and last record (empty when there are no records)."""
-    micros = F.unix_micros(F.col("timestamp"))
-    lo, hi = records.agg(F.min(micros), F.max(micros)).first()
-    if lo is None:
-        return []
-    width = (hi - lo + 1) / n_slices
-    return [lo + math.ceil(i * width) for i in range(1, n_slices)]
-
-
-def time_slice(records: DataFrame, cuts: list[int], i: int) -> DataFrame:
-    """Records of slice ``i`` (0 is the oldest): capture time from ``cuts[i - 1]`` up to, not
-    including, ``cuts[i]``; the first and last slices are open-ended, and records without a
-    capture time go with the first. The bounds are timestamp literals, so Parquet row groups
-    outside the slice are skipped at the scan."""
-    ts = F.col("timestamp")
-    cond = F.lit(True)
+def slice_cuts(records: DataFrame, n_slices: int) -> DataFrame:
+    """Per topic partition, the first offsets of slices 1 to ``n_slices - 1`` (``cuts``), for equal
+    spans of offsets between its first and last record."""
+    ends = records.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), (F.max("offset") - F.min("offset") + 1).alias("_n"))
+    cuts = [F.expr(f"_lo + ({i} * _n + {n_slices - 1}) div {n_slices}") for i in range(1, n_slices)]
+    return ends.select("topic", "partition", F.array(*cuts).cast("array<bigint>").alias("cuts"))
+
+
+def log_slice(records: DataFrame, cuts: DataFrame, n_slices: int, i: int) -> DataFrame:
+    """Records of slice ``i`` (0 is the oldest), in the order of each partition's offsets.
+
+    Records without an offset go with the first. The least and greatest offset of the slice over
+    all partitions are literals, so Parquet row groups outside them are skipped at the scan."""
+    low, high = F.get("cuts", F.lit(i - 1)), F.get("cuts", F.lit(i))
+    least, most = cuts.agg(F.min(low), F.max(high)).first()
+    offset = F.col("offset")
+    of_partition = records["topic"].eqNullSafe(cuts["topic"]) & records["partition"].eqNullSafe(cuts["partition"])
     if i > 0:
-        cond = cond & (ts >= F.timestamp_micros(F.lit(cuts[i - 1])))
-    elif cuts:
-        cond = ts.isNull() | (ts < F.timestamp_micros(F.lit(cuts[0])))
-    if 0 < i < len(cuts):
-        cond = cond & (ts < F.timestamp_micros(F.lit(cuts[i])))
-    return records.where(cond)
+        records = records.where(offset >= F.lit(least))
+    if i < n_slices - 1:
+        records = records.where(offset.isNull() | (offset < F.lit(most)))
+    after = F.lit(True) if i == 0 else offset >= low
+    before = F.lit(True) if i == n_slices - 1 else offset.isNull() | (offset < high)
+    return records.join(cuts, of_partition).where(after & before).select(*[records[c] for c in records.columns])
 
 
-def land_in_time_slices(spark: SparkSession, records_path: str, out: str, n_slices: int) -> Iterator[int]:
-    """Append the captured records to ``out`` in ``n_slices`` time slices, oldest first, yielding
-    each slice number once it is written.
+def land_in_slices(spark: SparkSession, records_path: str, out: str, n_slices: int) -> Iterator[int]:
+    """Append the captured records to ``out`` in ``n_slices`` slices of each partition, oldest
+    first, yielding each slice number once it is written.
 
     The caller runs its stream (available-now) at each step, so every slice arrives as one
-    trigger, in the order the log was captured. Each slice is written by as many tasks as its
-    scan has; no slice passes through one task.
+    trigger, in the order of the log, however the records are stamped. Each slice is written by
+    as many tasks as its scan has; no slice passes through one task.
     """
     records = read_records(spark, records_path)
-    cuts = time_cuts(records, n_slices)
-    for i in range(n_slices if cuts else 1):
-        time_slice(records, cuts, i).write.mode("append").parquet(out)
+    cuts = write_and_read(spark, slice_cuts(records, n_slices), "slice_cuts")
+    for i in range(n_slices):
+        log_slice(records, cuts, n_slices, i).write.mode("append").parquet(out)
         yield i
 
 

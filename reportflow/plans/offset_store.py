@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.plans.snapshots import write_and_read
+from reportflow.plans.snapshots import read_or_none
 
 OFFSET_COLUMNS = ["group_id", "topic", "part_id", "next_offset"]
 
@@ -29,5 +29,15 @@ def commit_after(stored: DataFrame, ranges: DataFrame, group: str, topic: str, c
     return merged.select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "part_id", nxt.alias("next_offset"))
 
 
-def write_offsets(spark: SparkSession, offsets: DataFrame) -> DataFrame:
-    return write_and_read(spark, offsets.select(*OFFSET_COLUMNS), "offsets")
+def write_offsets(offsets: DataFrame, path: str) -> None:
+    """Add a commit: the next offsets of all groups, stamped with the time of the commit."""
+    offsets.select(*OFFSET_COLUMNS, F.current_timestamp().alias("committed_at")).write.mode("append").parquet(path)
+
+
+def read_offsets(spark: SparkSession, path: str) -> DataFrame | None:
+    """The offsets of the last commit to ``path`` per partition; None before the first one."""
+    commits = read_or_none(spark, path)
+    if commits is None:
+        return None
+    newest = commits.groupBy("group_id", "topic", "part_id").agg(F.max_by(F.struct("next_offset"), "committed_at").alias("_c"))
+    return newest.select("group_id", "topic", "part_id", "_c.next_offset")

@@ -52,6 +52,32 @@ def kafka_starting_offsets(topic: str, offsets: dict[int, int | None]) -> str:
     return json.dumps({topic: {str(p): (-2 if o is None else int(o)) for p, o in sorted(offsets.items())}})
 
 
+def kafka_resume_offsets(offsets: DataFrame, group: str, topic: str) -> str:
+    """``startingOffsets`` that resume ``group`` where it stopped; ``latest`` if it never ran.
+
+    ``offsets`` are stored or committed positions (``group_id, topic, part_id, next_offset``).
+    One row per partition of the topic comes to the driver, as the Kafka source needs them there.
+    """
+    own = offsets.where((F.col("group_id") == group) & (F.col("topic") == topic)).select("part_id", "next_offset")
+    known = {r.part_id: r.next_offset for r in own.collect()}
+    return kafka_starting_offsets(topic, known) if known else "latest"
+
+
+def kafka_status_records(status: DataFrame) -> DataFrame:
+    """Status events as Kafka records: key and value as UTF-8 bytes."""
+    return status.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+
+
+def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
+    """Options of Spark's Kafka sink: a record counts as sent once all replicas have it."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "kafka.acks": "all"}
+
+
+def publish_to_kafka(status: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Send status events to a Kafka topic. Needs the Kafka connector on the classpath."""
+    kafka_status_records(status).write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()
+
+
 def stream_kafka(
     spark: SparkSession,
     bootstrap_servers: str,

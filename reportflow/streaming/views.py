@@ -1,8 +1,9 @@
 """Streaming jobs with continuously updated results.
 
 Each job writes what a trigger changed into its own folder ``<root>/<table>/batch_id=<n>``,
-replaced if the batch reruns, so a failure never leaves a second copy. The current result is a
-view over those folders: for each key, the row from the newest batch.
+replaced if the batch reruns, so a failure never leaves a second copy. The current reports are a
+view over those folders: for each key, the row from the newest batch. Windows and sessions are
+written once, when they close, with those still open kept apart.
 
 Windowed counts use an event-time watermark of 12 hours: a message stamped more than 12 hours
 behind the newest message seen before it may be dropped; all others count. Replayed copies of
@@ -13,14 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportflow.operators.cells import report_cells
 from reportflow.operators.envelope import REJECT_COLUMNS, VALID_COLUMNS, parse_messages, rejected_messages, valid_messages
 from reportflow.operators.latest import write_order
-from reportflow.plans.snapshots import write_table
+from reportflow.plans.snapshots import read_or_none, write_table
 from reportflow.session import prepare_session
 from reportflow.sources.records import POSITION, decode_messages
 from reportflow.streaming.ingest import prepare_streaming
@@ -50,9 +50,8 @@ def _batch_writer(root: str, table: str) -> Callable[[DataFrame, int], None]:
 
 def newest_per_key(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
     """Current rows of an update log: for each key, the row written by the newest batch."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
+    log = read_or_none(spark, path)
+    if log is None:
         return spark.createDataFrame([], "dummy int").select(*[F.lit(None).alias(c) for c in columns]).limit(0)
     values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
@@ -129,24 +128,65 @@ def read_latest_reports(spark: SparkSession, root: str) -> DataFrame:
 
 # --- event-time windows ---------------------------------------------------------------------
 
-REJECT_RATE_COLUMNS = ["topic", "window_start", "window_end", "n_messages", "n_rejected"]
+
+class WindowWriter:
+    """Writes each window's row once, when its window closes, to ``closed``.
+
+    A window is closed when it ended 12 hours before the newest window began: the stream's
+    watermark then drops whatever else arrives for it. Windows that are still open are carried
+    from batch to batch in ``open``, which holds no more than the last hours of windows.
+    """
+
+    def __init__(self, root: str, keys: list[str]):
+        self.root = root
+        self.keys = keys
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("_at", F.lit(1))
+        held = read_or_none(spark, f"{self.root}/open/batch_id={batch_id - 1}")
+        if held is not None:
+            rows = rows.unionByName(held.withColumn("_at", F.lit(0)))
+        values = [c for c in batch.columns if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_at").alias("_r"))
+        newest = newest.select(*self.keys, "_r.*").select(*batch.columns).persist()
+        try:
+            last = newest.agg(F.max(F.unix_micros("window_start"))).first()[0]
+            closed = F.lit(False) if last is None else F.unix_micros("window_end") <= F.lit(last - LATENESS_MICROS)
+            write_table(newest.where(closed), f"{self.root}/closed/batch_id={batch_id}")
+            write_table(newest.where(~F.coalesce(closed, F.lit(False))), f"{self.root}/open/batch_id={batch_id}")
+        finally:
+            newest.unpersist()
+
+
+def read_windows(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All closed windows, and those still open after the newest batch."""
+    closed, opened = read_or_none(spark, f"{root}/closed"), read_or_none(spark, f"{root}/open")
+    if closed is None or opened is None:
+        return spark.createDataFrame([], schema)
+    last = opened.agg(F.max("batch_id")).first()[0]
+    return closed.drop("batch_id").unionByName(opened.where(F.col("batch_id") == last).drop("batch_id"))
+
+
+REJECT_RATES = "topic string, window_start timestamp, window_end timestamp, n_messages bigint, n_rejected bigint"
 
 
 def reject_rate_windows(spark: SparkSession, records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Messages and rejects per topic in ten-minute event-time windows, updated each trigger."""
+    """Messages and rejects per topic in ten-minute event-time windows, each written once it closes."""
     prepare_streaming(spark)
     parsed = parse_messages(messages_with_watermark(records))
     counts = parsed.groupBy("topic", F.window("ts", "10 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("reject_reason").isNotNull()).alias("n_rejected")
     )
     updates = counts.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_messages", "n_rejected")
-    _run(updates, _batch_writer(root, "updates"), checkpoint, trigger=trigger)
+    _run(updates, WindowWriter(root, ["topic", "window_start"]), checkpoint, trigger=trigger)
 
 
 def read_reject_rate_windows(spark: SparkSession, root: str) -> DataFrame:
-    return newest_per_key(spark, f"{root}/updates", ["topic", "window_start"], REJECT_RATE_COLUMNS)
+    return read_windows(spark, root, REJECT_RATES)
 
 
+TENANT_SUBJECTS = "tenant_id string, window_start timestamp, window_end timestamp, id_card string, n bigint"
 TENANT_COLUMNS = ["tenant_id", "window_start", "window_end", "n_messages", "n_subjects"]
 
 
@@ -164,13 +204,11 @@ def tenant_hourly_counts(spark: SparkSession, records: DataFrame, root: str, che
     updates = per_subject.select(
         "tenant_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "id_card", "n"
     )
-    _run(updates, _batch_writer(root, "updates"), checkpoint, trigger=trigger)
+    _run(updates, WindowWriter(root, ["tenant_id", "window_start", "id_card"]), checkpoint, trigger=trigger)
 
 
 def read_tenant_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    cols = ["tenant_id", "window_start", "id_card", "window_end", "n"]
-    current = newest_per_key(spark, f"{root}/updates", ["tenant_id", "window_start", "id_card"], cols)
-    return current.groupBy("tenant_id", "window_start").agg(
+    return read_windows(spark, root, TENANT_SUBJECTS).groupBy("tenant_id", "window_start").agg(
         F.first("window_end").alias("window_end"), F.sum("n").alias("n_messages"), F.count("id_card").alias("n_subjects")
     ).select(*TENANT_COLUMNS)
 
@@ -208,16 +246,10 @@ class SessionWriter:
     def __init__(self, root: str):
         self.root = root
 
-    def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = self._read(spark, f"{self.root}/open/batch_id={batch_id - 1}") if batch_id > 0 else None
-        prev_clock = self._read(spark, f"{self.root}/clock/batch_id={batch_id - 1}") if batch_id > 0 else None
+        prev = read_or_none(spark, f"{self.root}/open/batch_id={batch_id - 1}") if batch_id > 0 else None
+        prev_clock = read_or_none(spark, f"{self.root}/clock/batch_id={batch_id - 1}") if batch_id > 0 else None
         us = F.unix_micros(F.col("ts"))
         bucket = F.floor(us / F.lit(SESSION_GAP_MICROS))
         fragments = batch.groupBy("id_card", bucket.alias("_b")).agg(

@@ -18,21 +18,20 @@ def test_scan_prunes_columns_and_pushes_topic(spark, small):
     assert "EqualTo(topic,credit_report_in)" in plan
 
 
-def test_time_slice_bounds_reach_the_scan(spark, small):
-    from reportflow.plans.landing import time_cuts, time_slice
+def test_slice_bounds_reach_the_scan(spark, small):
+    from reportflow.plans.landing import log_slice, slice_cuts
 
     records = jobs.read_records(spark, jobs.table(small, "credit_records"))
-    cuts = time_cuts(records, 3)
+    cuts = slice_cuts(records, 3)
     key = "spark.sql.maxMetadataStringLength"
     before = spark.conf.get(key)
     spark.conf.set(key, "100000")
     try:
-        plan = _plan(time_slice(records, cuts, 1))
+        plan = _plan(log_slice(records, cuts, 3, 1))
     finally:
         spark.conf.set(key, before)
-    pushed = plan.split("PushedFilters: ")[1].split("]")[0]
-    assert "GreaterThanOrEqual(timestamp," in pushed and "LessThan(timestamp," in pushed
-    assert "Coalesce" not in plan
+    pushed = plan.split("PushedFilters: ")[1].split("ReadSchema")[0]
+    assert "GreaterThanOrEqual(offset," in pushed and "LessThan(offset," in pushed
 
 
 def test_dedupe_is_hash_aggregate(spark, small):
@@ -98,3 +97,62 @@ def test_current_reports_do_not_shuffle_the_raw_log(spark, small):
     plan = _plan(jobs.current_reports(spark, small))
     assert "hashpartitioning(row_key" in plan
     assert plan.count("hashpartitioning(") == 1
+
+
+def test_narrow_results_do_not_shuffle_the_messages(spark, small):
+    for query in (
+        jobs.partition_skew, jobs.ingest_day_audit, jobs.tenant_overwrites, jobs.query_notices_daily,
+        jobs.approx_report_size_quantiles, jobs.approx_heavy_keys,
+    ):
+        exchanges = [line for line in _plan(query(spark, small)).splitlines() if "Exchange hashpartitioning" in line]
+        assert exchanges and not any("value#" in line for line in exchanges), query.__name__
+
+
+def test_heavy_keys_read_the_log_once(spark, small):
+    assert _plan(jobs.approx_heavy_keys(spark, small)).count("FileScan") == 1
+
+
+def test_merged_store_can_be_merged_again(spark, small):
+    from reportflow.operators.cells import report_cells
+    from reportflow.operators.latest import upsert_reports
+
+    once = jobs.upsert_reports(spark, small)
+    again = upsert_reports(report_cells(jobs.valid_reports(spark, small)).limit(0), once)
+    columns = ["row_key", "family", "qualifier", "report", "ts"]
+    assert once.count() == again.count()
+    assert once.select(*columns).exceptAll(again.select(*columns)).count() == 0
+
+
+def test_next_run_resumes_from_committed_offsets(spark, small, tmp_path):
+    path = str(tmp_path / "offsets")
+    assert jobs.resume_from_stored_offsets(spark, small, offsets_path=path).count() > 0
+    first = jobs.commit_offsets(spark, small, offsets_path=path).collect()
+    assert jobs.resume_from_stored_offsets(spark, small, offsets_path=path).count() == 0
+    assert sorted(jobs.commit_offsets(spark, small, offsets_path=path).collect()) == sorted(first)
+
+
+def test_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
+    import pytest
+
+    from reportflow.plans.snapshots import read_or_none
+
+    assert read_or_none(spark, str(tmp_path / "none")) is None
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        read_or_none(spark, str(tmp_path / "bad"))
+
+
+def test_kafka_options_and_records(spark):
+    import json
+
+    from reportflow.sources.records import kafka_resume_offsets, kafka_sink_options, kafka_status_records
+
+    schema = "group_id string, topic string, part_id int, next_offset bigint"
+    offsets = spark.createDataFrame([("g", "t", 0, 7), ("g", "t", 1, None), ("h", "t", 0, 9)], schema)
+    assert json.loads(kafka_resume_offsets(offsets, "g", "t")) == {"t": {"0": 7, "1": -2}}
+    assert kafka_resume_offsets(offsets, "new", "t") == "latest"
+    assert kafka_sink_options("host:9092", "out")["topic"] == "out"
+    status = spark.createDataFrame([("k", "\u00e9", "t", 0, 1)], "key string, value string, topic string, part_id int, msg_offset bigint")
+    row = kafka_status_records(status).first()
+    assert (bytes(row.key), bytes(row.value)) == (b"k", "\u00e9".encode())

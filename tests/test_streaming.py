@@ -29,7 +29,7 @@ def test_restart_after_any_write_equals_clean_run(spark, small):
 
 def test_restart_leaves_one_status_per_message(spark, small):
     from reportflow.plans.ingest_batch import IngestTables
-    from reportflow.plans.landing import land_in_time_slices
+    from reportflow.plans.landing import land_in_slices
     from reportflow.session import work_dir
 
     root = work_dir(spark, "restart-status")
@@ -42,7 +42,7 @@ def test_restart_leaves_one_status_per_message(spark, small):
             raise RuntimeError("stop")
 
     stop.done = False
-    for _ in land_in_time_slices(spark, jobs.table(small, "credit_records"), log, 3):
+    for _ in land_in_slices(spark, jobs.table(small, "credit_records"), log, 3):
         try:
             jobs.run_ingest(spark, small, after_write=stop, **settings)
         except Exception:
@@ -120,36 +120,59 @@ def test_tenant_hourly_counts_match_batch(spark, small):
     _same(jobs.stream_tenant_hourly_counts(spark, small), want)
 
 
-def test_cold_start_reads_only_later_messages(spark, small):
-    from reportflow.plans.landing import time_cuts, time_slice
-
-    got = jobs.cold_start_at_latest(spark, small)
-    records = jobs.read_records(spark, jobs.table(small, "credit_records"))
-    first = time_slice(records, time_cuts(records, 2), 0)
-    ends = first.where(F.col("topic") == "credit_report_in").groupBy(F.col("partition").alias("part_id")).agg(
-        (F.max("offset") + 1).alias("_end")
-    )
-    early = got.join(ends, "part_id").where(F.col("msg_offset") < F.col("_end"))
-    assert early.count() == 0
-    assert got.count() > 0
-
+def test_cold_start_reads_every_later_message(spark, small, tmp_path):
+    from reportflow.operators.cells import report_cells
+    from reportflow.operators.envelope import parse_messages, valid_messages
+    from reportflow.operators.latest import upsert_reports
 
-def test_time_slices_split_the_log_exactly(spark, odd):
-    from reportflow.plans.landing import land_in_time_slices
+    # Made up for the test: every seventh record is stamped a month before its neighbours.
+    late = F.when(F.col("offset") % 7 == 0, F.col("timestamp") - F.expr("interval 30 days")).otherwise(F.col("timestamp"))
+    records = jobs.read_records(spark, jobs.table(small, "credit_records")).withColumn("timestamp", late)
+    records.write.parquet(str(tmp_path / "credit_records.parquet"))
+    msgs = jobs.read_messages(spark, jobs.table(str(tmp_path), "credit_records"), "credit_report_in")
+    ends = {r.part_id: (r.lo, r.hi) for r in msgs.groupBy("part_id").agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect()}
+    seen = {p: max([r.msg_offset for r in msgs.where(F.col("part_id") == p).select("msg_offset").collect() if 2 * (r.msg_offset - lo) < hi - lo + 1]) for p, (lo, hi) in ends.items()}
+    seen = spark.createDataFrame(list(seen.items()), "part_id int, seen bigint")
+    later = msgs.join(seen, "part_id").where(F.col("msg_offset") > F.col("seen")).drop("seen")
+    want = upsert_reports(report_cells(valid_messages(parse_messages(later))), None).select(*CELL_COLUMNS)
+    assert want.count() > 0
+    _same(jobs.cold_start_at_latest(spark, str(tmp_path)), want)
+
+
+def test_windows_over_several_triggers_are_written_once(spark, small):
+    from reportflow.plans.landing import land_in_slices
+    from reportflow.session import work_dir
+    from reportflow.sources.records import stream_records
+    from reportflow.streaming.views import read_reject_rate_windows, reject_rate_windows
+
+    root = work_dir(spark, "window-triggers")
+    for _ in land_in_slices(spark, jobs.table(small, "credit_records"), f"{root}/log", 3):
+        reject_rate_windows(spark, stream_records(spark, f"{root}/log"), root, f"{root}/checkpoint")
+    got = read_reject_rate_windows(spark, root)
+    assert got.count() == got.select("topic", "window_start").distinct().count()
+    assert spark.read.parquet(f"{root}/closed").select("batch_id").distinct().count() > 1
+    all_counts = jobs.stream_reject_rate_windows(spark, small)
+    # Later slices may hold records beyond the watermark, which may be dropped; no count exceeds the whole.
+    both = got.alias("a").join(all_counts.alias("b"), ["topic", "window_start"])
+    assert both.count() == got.count() and both.where("a.n_messages > b.n_messages").count() == 0
+
+
+def test_slices_split_the_log_exactly(spark, odd):
+    from reportflow.plans.landing import land_in_slices
     from reportflow.session import work_dir
 
     path = jobs.table(odd, "credit_records")
     records = jobs.read_records(spark, path)
     out = f"{work_dir(spark, 'slices')}/log"
-    counts, latest = [0], None
-    for i in land_in_time_slices(spark, path, out, 3):
+    counts, latest = [0], {}
+    for i in land_in_slices(spark, path, out, 3):
         assert i == len(counts) - 1
         landed = jobs.read_records(spark, out)
         counts.append(landed.count())
-        # Every row this slice added is later than everything landed before it.
-        if latest is not None:
-            assert landed.where(F.col("timestamp") > F.lit(latest)).count() == counts[-1] - counts[-2]
-        latest = landed.agg(F.max("timestamp")).first()[0]
+        # Every row this slice added lies after all that was landed of its partition before.
+        above = sum(1 for r in landed.select("topic", "partition", "offset").collect() if r.offset > latest.get((r.topic, r.partition), -1))
+        assert above == counts[-1] - counts[-2]
+        latest = {(r.topic, r.partition): r.m for r in landed.groupBy("topic", "partition").agg(F.max("offset").alias("m")).collect()}
     assert len(counts) == 4 and counts == sorted(counts) and counts[-1] == records.count()
     # Every record lands once, repeats included.
     cols = records.columns
