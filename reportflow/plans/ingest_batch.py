@@ -16,7 +16,8 @@ Tables under ``root``:
 * ``seed``    – the stored offsets a stream started from, saved once per stream;
 * ``parsed``  – the parsed batch, only for writers that stage it (see ``BatchWriter``).
 
-``current_reports`` merges the report folders with the store exported before the run.
+``current_reports`` merges the report folders with the store exported before the run. Run
+``compaction.compact_reports`` now and then, so that it needn't read every batch.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from reportflow.operators.audits import offset_ranges
 from reportflow.operators.cells import CELL_COLUMNS, STATUS_COLUMNS, report_cells, status_events
 from reportflow.operators.envelope import REJECT_COLUMNS, parse_messages, rejected_messages, valid_messages
 from reportflow.operators.latest import CELL_KEY, latest_by, upsert_reports
+from reportflow.plans.compaction import written_cells
 from reportflow.plans.offset_store import OFFSET_COLUMNS, commit_after
 from reportflow.plans.snapshots import read_or_none, write_table
 from reportflow.session import prepare_session
@@ -173,7 +175,7 @@ class BatchWriter:
 
 def current_reports(spark: SparkSession, tables: IngestTables, store: DataFrame | None) -> DataFrame:
     """The report table after all written batches: the batch cells merged into the store."""
-    cells = tables.read(spark, "reports")
+    cells = written_cells(spark, tables.root)
     if cells is None:
         cells = spark.createDataFrame([], "row_key string, family string, qualifier string, report string, ts timestamp, topic string, part_id int, msg_offset bigint")
     return upsert_reports(cells.select(*CELL_COLUMNS), store)

@@ -190,3 +190,26 @@ def test_start_offset_commit_replays_last_batch(spark, small):
         again = [r for r in restart if r.part_id == part]
         assert min(r.from_offset for r in again) == last.from_offset
         assert max(r.until_offset for r in again) >= last.until_offset
+
+
+def test_reports_are_the_same_with_compactions_between_batches(spark, small):
+    from reportflow.plans.compaction import compact_reports
+    from reportflow.plans.ingest_batch import current_reports
+    from reportflow.plans.landing import land_in_slices
+    from reportflow.session import work_dir
+
+    root = work_dir(spark, "compacted")
+    compact_reports(spark, root)  # nothing written yet
+    for i in land_in_slices(spark, jobs.table(small, "credit_records"), f"{root}/log", 3):
+        tables = jobs.run_ingest(spark, small, records_path=f"{root}/log", root=root)
+        if i < 2:
+            compact_reports(spark, root)
+    store = jobs.read_store(spark, jobs.table(small, "report_store"))
+    got = current_reports(spark, tables, store).select(*CELL_COLUMNS)
+    # Only the newest snapshot and the batches after it are read.
+    held = spark.read.parquet(f"{root}/compactions").agg(F.max("batch_id")).first()[0]
+    files = got.inputFiles()
+    assert sum("/snapshots/" in f for f in files) > 0
+    assert len({f.split("/snapshots/")[1].split("/")[0] for f in files if "/snapshots/" in f}) == 1
+    assert held >= 1 and spark.read.parquet(f"{root}/compactions").select("snapshot").distinct().count() == 2
+    _same(got, _expected_ingest(spark, small))
