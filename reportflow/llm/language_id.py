@@ -1,8 +1,8 @@
 """Language identification by compression.
 
 For every language there is a dictionary of sample text. A text is compressed once with each,
-and the language whose dictionary makes it smallest is its language. Where two languages come
-out almost equally small, the text is rejected as undecided.
+block by block, and the language whose dictionary makes it smallest is its language. Where two
+languages come out almost equally small, the text is rejected as undecided.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ DICTIONARY_BYTES = 64 << 10
 # Matches of four bytes count, as words of one language share short syllables; the window holds
 # a dictionary and the text around the current place.
 PARAMETERS = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "window_log": 18, "hash_log": 15, "chain_log": 15, "search_log": 3, "target_length": 32}
+# Every block of a text starts from the dictionary alone. Otherwise a long text would be compressed
+# by its own words, and the languages' sizes would draw near each other as it grows.
+BLOCK_BYTES = 8 << 10
 # A text is rejected if the best size is not smaller than the next by this share.
 MIN_MARGIN = 0.003
 
@@ -43,6 +46,10 @@ def sample_dictionaries(docs: DataFrame, key: str = "doc_id", text: str = "text"
     return {row[lang]: "\n".join(x._text for x in row._rows).lower().encode()[:DICTIONARY_BYTES] for row in per_lang.collect()}
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, text: pa.Buffer) -> int:
+    return sum(len(compressor.compress(text[at : at + BLOCK_BYTES])) for at in range(0, max(1, text.size), BLOCK_BYTES))
+
+
 class Classifier:
     """Sizes of texts under each language's dictionary. Made anew in every task."""
 
@@ -61,7 +68,7 @@ class Classifier:
         best, score = np.full(len(texts), n), np.zeros(len(texts))
         if n and len(texts):
             plain = [x.as_buffer() for x in pc.utf8_lower(texts).cast(pa.binary())]
-            sizes = np.array([[len(c.compress(x)) for c in self.compressors] for x in plain], float)
+            sizes = np.array([[_compressed_size(c, x) for c in self.compressors] for x in plain], float)
             order = np.sort(sizes, axis=1)
             best = np.where(lettered, sizes.argmin(1), n)
             score = np.where(lettered, 1 - order[:, 0] / order[:, 1] if n > 1 else 1.0, 0.0)

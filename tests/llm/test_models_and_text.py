@@ -51,6 +51,15 @@ def test_language_on_held_out_documents(spark):
     assert {r.lang_pred for r in language_id.identify_languages(every, {}).collect()} == {"und"}
 
 
+def test_long_texts_are_identified_as_surely_as_short_ones(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(k, _prose(rng, lang, 80), lang) for k, lang in enumerate(sorted(SYLLABLES) * 30)], "doc_id long, text string, lang string")
+    dictionaries = language_id.sample_dictionaries(docs)
+    long = spark.createDataFrame([(k, _prose(rng, lang, 400_000), lang) for k, lang in enumerate(sorted(SYLLABLES))], docs.schema)
+    assert all(r.lang_pred == r.lang and not r.rejected for r in language_id.identify_languages(long, dictionaries).join(long, "doc_id").collect())
+    assert language_id.keep_identified(long, dictionaries).count() == len(SYLLABLES)
+
+
 QUESTION = "A train leaves Springfield at 40 km per hour and meets Alice after 3 hours. How far did the train travel before it met her"
 
 
