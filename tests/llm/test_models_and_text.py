@@ -95,6 +95,27 @@ def test_a_chance_likeness_is_not_a_leak(spark):
     assert [r.doc_id for r in template_leaks.find_leaks(docs, benchmark).collect()] == [1]
 
 
+def test_leaks_with_values_of_other_lengths(spark):
+    around = "nothing of this belongs to any question at all"
+    half = " ".join(QUESTION.split()[:17])
+    twice = "Then Bob counts 5 red balls and puts them into the old wooden box while the others look for Bob near the lake"
+    rows = [
+        (1, QUESTION.replace("Alice", "Mary Ann"), 1),
+        (2, QUESTION.replace("Springfield", "New South Haven").replace("40", "65").replace("Alice", "Mary Ann Lee"), 1),
+        (3, QUESTION.replace("did the train", "did the old train"), 1),
+        (4, half + " " + around, 1),
+        (5, twice.replace("while the", "while all the"), 2),
+        (6, twice.replace("look for Bob", "search for Carol"), 2),
+        (7, QUESTION.replace("40", "50") + "? " + QUESTION.replace("40", "60"), 1),
+        (8, twice.replace("Bob counts", "Mary Ann counts").replace("for Bob", "for Mary"), 2),
+    ]
+    docs = spark.createDataFrame([(k, f"{around}. {text}. {around}") for k, text, _ in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, QUESTION), (2, twice)], "item_id long, text string")
+    leaks = template_leaks.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(k, item) for k, _, item in rows}
+    assert {r.doc_id for r in leaks if r.reworded} == {1, 2, 7, 8}
+
+
 def _luhn(number: str) -> bool:
     digits = [int(d) for d in re.sub("[^0-9]", "", number)][::-1]
     return sum(sum(divmod(2 * d, 10)) if k % 2 else d for k, d in enumerate(digits)) % 10 == 0
