@@ -6,6 +6,9 @@ up among the windows of every document. Where enough windows of a question lie t
 document, the words behind their placeholders are compared: a question with new values uses each
 new value consistently in place of an old one, and a chance likeness does not.
 
+Questions that are too short for a window, or are mostly placeholders, are looked up word by word
+as they are written.
+
 Everything here is built from DataFrame functions.
 """
 
@@ -27,6 +30,8 @@ MIN_WINDOWS = 24
 MAX_MOVE = 16
 # Words with an ending that closes a sentence keep it, so that the next word is known to open one.
 TOKEN = r"\p{L}[\p{L}\p{M}]*+[.!?:]?|[0-9]++(?:[.,][0-9]++)*"
+# For questions looked up as written: words, numbers and signs of arithmetic.
+WRITTEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*|[\p{Sm}*/^%-]"
 UNITS = (
     "mm cm m km in ft yd mi miles mile meters metres kilometers kilometres inches feet yards mg g kg t lb lbs oz grams kilograms "
     "pounds ounces tons ml l liters litres gallons s sec seconds min minutes h hours days weeks months years percent dollars euros "
@@ -112,7 +117,7 @@ def read_questions(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     items = benchmark.where(F.col(text).isNotNull()).select(F.col(item).alias("item"), F.col(text).alias("_text")).distinct()
     spelled = items.withColumn("as_written", F.lit(True)).unionByName(items.select("item", F.upper("_text").alias("_text"), F.lit(False).alias("as_written")))
     spelled = spelled.withColumn("question", F.xxhash64(F.col("item").cast("string"), "_text", "as_written"))
-    return with_values(with_windows(spelled, "_text", "question", "item", "as_written"), "item_values").withColumnRenamed("words", "item_words")
+    return with_values(with_windows(spelled, "_text", "question", "item", "as_written", "_text"), "item_values").withColumnRenamed("words", "item_words")
 
 
 def question_windows(questions: DataFrame) -> DataFrame:
@@ -149,17 +154,37 @@ def _together(hits: DataFrame, items: DataFrame) -> DataFrame:
     return views.where(enough(F.size("matched"))).withColumn("share", F.size("matched") / F.col("n_windows")).drop("n_windows")
 
 
+def _written_windows(texts: DataFrame, text: str, size: Column, *keep: str) -> DataFrame:
+    """The hashes of each ``size`` words as written, in small letters, with their places ``at``."""
+    hashes = texts.select(*keep, F.transform(F.regexp_extract_all(F.lower(text), F.lit(WRITTEN), F.lit(0)), lambda w: F.xxhash64(w)).alias("_hashes"))
+    sized = hashes.withColumn("size", size).where((F.col("size") > 0) & (F.size("_hashes") >= F.col("size")))
+    starts = F.sequence(F.lit(1), F.size("_hashes") - F.col("size") + 1)
+    return sized.select(*keep, "size", F.posexplode_outer(F.transform(starts, lambda i: F.xxhash64(F.slice("_hashes", i, F.col("size"))))).alias("at", "window"))
+
+
+def _written_copies(texts: DataFrame, questions: DataFrame) -> DataFrame:
+    """The documents that hold a question from its first word to its last, as written."""
+    sought = stored(_written_windows(questions, "_text", F.least(F.size("_hashes"), F.lit(WINDOW)), "question", "item"), "leak-written")
+    sizes = [row["size"] for row in sought.select("size").distinct().collect()]  # at most WINDOW of them
+    places = _written_windows(texts, "_text", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")), "row_key", "_key")
+    lengths = sought.groupBy("question").agg(F.count("*").alias("n_windows"))
+    hits = places.join(sought.withColumnRenamed("at", "item_at"), ["size", "window"])
+    hits = hits.groupBy("row_key", "_key", "question", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.countDistinct("item_at").alias("n_found"))
+    return hits.join(lengths, "question").where("n_found = n_windows").select("row_key", "_key", "item").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """The documents that hold benchmark questions: one row per document and question.
 
     Returns the document's ``row_key`` and key, the question's id, ``share`` (of its windows
     that were found), ``n_slots`` (numbers, units and names compared) and ``reworded`` (whether
-    any of them differ). Questions of fewer than ``WINDOW`` words are too short to tell and are
-    not searched. Null texts hold nothing. Rows that repeat key and text count once.
+    any of them differ). Questions without a window to search for are found where they stand word
+    for word; one of a single word is held by every document with that word. Null texts hold
+    nothing. Rows that repeat key and text count once.
     """
     questions = stored(read_questions(benchmark, item, item_text), "leak-questions")
     sought = stored(question_windows(questions), "leak-windows")
-    items = questions.drop("windows").join(sought.groupBy("question").agg(F.count("*").alias("n_windows")), "question")
+    items = questions.drop("windows", "_text").join(sought.groupBy("question").agg(F.count("*").alias("n_windows")), "question")
     items = items.withColumn("n_words", F.size("item_words")).withColumn("has_slots", F.exists("item_words", lambda w: w.startswith("#")))
     items = stored(items, "leak-items")
     texts = docs.select(row_key(key, text).alias("row_key"), F.col(key).alias("_key"), F.col(text).alias("_text"))
@@ -192,7 +217,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     checked = slots.where(~F.exists("slots", lambda p: F.exists("slots", lambda q: differ(p, q)))).select(
         *result, F.size("slots").alias("n_slots"), F.exists("slots", lambda p: p["old"] != p["new"]).alias("reworded")
     )
-    found = plain.unionByName(checked).groupBy("row_key", F.col("_key").alias(key), F.col("item").alias(item))
+    settled = plain.unionByName(checked)
+    short = questions.where("as_written").join(items.select("question"), "question", "left_anti")
+    if not short.isEmpty():
+        copies = _written_copies(texts, short)
+        settled = settled.unionByName(copies.select("*", F.lit(True).alias("as_written"), F.lit(1.0).alias("share"), F.lit(0).alias("n_slots"), F.lit(False).alias("reworded")))
+    found = settled.groupBy("row_key", F.col("_key").alias(key), F.col("item").alias(item))
     reworded = F.min(F.struct(~F.col("as_written"), "reworded"))["reworded"]
     return found.agg(F.max("share").alias("share"), F.max("n_slots").alias("n_slots"), reworded.alias("reworded"))
 

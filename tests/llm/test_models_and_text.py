@@ -116,6 +116,15 @@ def test_leaks_with_values_of_other_lengths(spark):
     assert {r.doc_id for r in leaks if r.reworded} == {1, 2, 7, 8}
 
 
+def test_short_questions_and_arithmetic_are_found_as_written(spark):
+    sums = "What is 12 + 7 + 30 + 4 + 5 + 61 + 8?"
+    rows = [(1, "He asked: who wrote   Hamlet? Nobody knew."), (2, "Who wrote it? Hamlet did."), (3, f"Quiz. {sums} Easy."), (4, sums.replace("+ 7", "- 7")), (5, sums.replace("61", "62")), (6, None), (None, "WHO WROTE HAMLET")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, sums), (3, "?!"), (4, ""), (5, QUESTION)], "item_id long, text string")
+    leaks = template_leaks.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.share, r.reworded) for r in leaks} == {(1, 1, 1.0, False), (None, 1, 1.0, False), (3, 2, 1.0, False)}
+
+
 def _luhn(number: str) -> bool:
     digits = [int(d) for d in re.sub("[^0-9]", "", number)][::-1]
     return sum(sum(divmod(2 * d, 10)) if k % 2 else d for k, d in enumerate(digits)) % 10 == 0
