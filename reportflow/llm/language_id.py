@@ -35,14 +35,17 @@ def sample_dictionaries(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """Sample text per language, from documents chosen by a hash of their keys.
 
     Each language gives at most ``SAMPLE_DOCS`` documents and ``DICTIONARY_BYTES`` bytes, an
-    equal share of each, so what reaches the driver depends on the number of languages alone.
+    equal share of each, so what reaches the driver depends on the number of languages alone. The
+    fewer documents a language has, the more is taken of each. The pieces start at varying places,
+    since documents often open alike.
     """
-    known = docs.where(F.col(lang).isNotNull() & F.col(key).isNotNull())
+    known = docs.where(F.col(lang).isNotNull() & F.col(key).isNotNull() & (F.length(text) > 0))
     order = W.partitionBy(lang).orderBy(F.xxhash64(key), key)
     chosen = known.select(key, lang).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= SAMPLE_DOCS)
-    share = DICTIONARY_BYTES // SAMPLE_DOCS
-    texts = known.select(key, lang, F.col(text).substr(1, share).alias("_text")).join(F.broadcast(chosen), [key, lang])
-    per_lang = texts.where("_text is not null").groupBy(lang).agg(F.sort_array(F.collect_list(F.struct("_rank", "_text"))).alias("_rows"))
+    chosen = chosen.withColumn("_share", F.floor(F.lit(DICTIONARY_BYTES) / F.count("*").over(W.partitionBy(lang))).cast("int"))
+    start = F.pmod(F.xxhash64(F.lit("start"), key), F.greatest(F.length(text) - F.col("_share"), F.lit(0)) + 1).cast("int") + 1
+    texts = known.select(key, lang, text).join(F.broadcast(chosen), [key, lang]).select(lang, "_rank", F.substr(F.col(text), start, F.col("_share")).alias("_text"))
+    per_lang = texts.groupBy(lang).agg(F.sort_array(F.collect_list(F.struct("_rank", "_text"))).alias("_rows"))
     return {row[lang]: "\n".join(x._text for x in row._rows).lower().encode()[:DICTIONARY_BYTES] for row in per_lang.collect()}
 
 

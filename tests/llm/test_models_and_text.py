@@ -60,6 +60,17 @@ def test_long_texts_are_identified_as_surely_as_short_ones(spark):
     assert language_id.keep_identified(long, dictionaries).count() == len(SYLLABLES)
 
 
+def test_few_documents_fill_a_dictionary(spark):
+    rng = random.Random(6)
+    opening = _prose(rng, "aa", 100)
+    rows = [(k, f"{opening} {_prose(rng, 'aa', 1500)}", "aa") for k in range(20)] + [(100 + k, None, "aa") for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    dictionary = language_id.sample_dictionaries(docs)["aa"]
+    assert len(dictionary) > 0.9 * language_id.DICTIONARY_BYTES
+    assert dictionary.count(opening.encode()) < 10
+    assert language_id.sample_dictionaries(docs)["aa"] == dictionary
+
+
 QUESTION = "A train leaves Springfield at 40 km per hour and meets Alice after 3 hours. How far did the train travel before it met her"
 
 
