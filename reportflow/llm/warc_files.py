@@ -22,8 +22,10 @@ from reportflow.llm.files import NewFile, open_store
 from reportflow.llm.tables import stored
 
 FILE_BYTES = 1 << 30
-# Equal parts of the key range that are counted to cut it into shards.
+# The key range is counted in at most so many equal parts to cut it into shards. A part with more
+# rows than a shard should have is counted again in 2 ** FINER_BITS parts.
 BINS = 4096
+FINER_BITS = 6
 DATE = "1970-01-01T00:00:00Z"
 RECORD_IDS = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard namespace for URLs
 READ_BYTES = 64 << 10
@@ -97,15 +99,35 @@ def _writer(folder: str, file_bytes: int) -> Callable:
 
 
 def _shards(keys: DataFrame, shards: int) -> list[int]:
-    """The smallest key of each shard, from exact counts over equal parts of the key range."""
+    """The smallest key of each shard, from exact counts over parts of the key range.
+
+    Parts are keys that agree in all but their last ``bits`` bits. Crowded parts are divided until
+    they fit a shard or hold a single key, so keys far from all others do no harm.
+    """
+    keys = keys.where("key is not null")
     low, high = keys.agg(F.min("key"), F.max("key")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // BINS))
-    bins = keys.where("key is not null").groupBy(F.floor((F.col("key") - F.lit(low or 0)) / width).alias("bin")).count().orderBy("bin").collect()
-    total, before, edges = sum(b["count"] for b in bins), 0, []
-    for b in bins:
+    if low is None:
+        return []
+    bits = 0
+    while (high >> bits) - (low >> bits) >= BINS:
+        bits += 1
+    count = lambda rows, bits: {r.part << bits: r["count"] for r in rows.groupBy(F.shiftright("key", bits).alias("part")).count().collect()}
+    parts = count(keys, bits)
+    total = sum(parts.values())
+    crowded = [start for start, n in parts.items() if n * shards > total]
+    while bits and crowded:
+        inside = keys.where(F.shiftright("key", bits).isin([start >> bits for start in crowded]))
+        for start in crowded:
+            del parts[start]
+        bits = max(0, bits - FINER_BITS)
+        finer = count(inside, bits)
+        parts |= finer
+        crowded = [start for start, n in finer.items() if n * shards > total]
+    before, edges = 0, []
+    for start in sorted(parts):
         if before * shards >= len(edges) * total:
-            edges.append((low or 0) + b.bin * width)
-        before += b["count"]
+            edges.append(start)
+        before += parts[start]
     return edges
 
 
@@ -115,13 +137,14 @@ def write_warc_files(pages: DataFrame, folder: str, key: str = "page_id", url: s
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the
     smallest key is a response and the others revisit it; all other pages are responses. Rows
     that share that smallest key are all responses. A null payload counts as empty. Pages with a
-    null key are responses and come first. Files are complete once they have their name; a
+    null key are responses, are spread over all shards and come first there. Files are complete once they have their name; a
     reader takes the files that the manifest lists.
     """
     payload = F.coalesce(F.col(html).cast("string"), F.lit(""))
     own = pages.select(F.col(key).cast("long").alias("key"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
     own = stored(own, "warc-digests")
-    edges = _shards(own.select("key"), int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shards = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = _shards(own.select("key"), shards)
     repeated = own.where((F.col("size") >= min_revisit_bytes) & F.col("key").isNotNull())
     firsts = stored(repeated.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "warc-firsts")
     revisits = repeated.join(firsts, "digest").where("key > first").select("key", "first").distinct()
@@ -131,8 +154,9 @@ def write_warc_files(pages: DataFrame, folder: str, key: str = "page_id", url: s
     rows = revisits.select("key", "first", nothing.cast("string").alias("url"), nothing.cast("string").alias("html")).unionByName(
         pages.select(F.col(key).cast("long").alias("key"), nothing.cast("long").alias("first"), F.col(url).cast("string").alias("url"), F.col(html).cast("string").alias("html"))
     )
-    rows = rows.select(F.when(F.col("key").isNull(), 0).otherwise(shard).cast("int").alias("shard"), "key", "first", "url", "html")
-    ordered = rows.repartitionByRange(max(1, len(edges)), "shard").sortWithinPartitions("shard", "key", F.col("first").desc_nulls_last(), "url", "html")
+    spread = F.pmod(F.xxhash64("url", "html"), F.lit(shards)) + 1  # as the first key's shard is 1
+    rows = rows.select(F.when(F.col("key").isNull(), spread).otherwise(shard).cast("int").alias("shard"), "key", "first", "url", "html")
+    ordered = rows.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "key", F.col("first").desc_nulls_last(), "url", "html")
     return stored(ordered.mapInArrow(_writer(folder, file_bytes), MANIFEST_DDL), "warc-manifest")
 
 

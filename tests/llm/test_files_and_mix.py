@@ -72,6 +72,19 @@ def test_warc_files_give_back_every_page(spark):
     assert warc_files.read_warc_files(spark, empty).count() == 0
 
 
+def test_warc_shards_stay_even_with_outlying_and_null_keys(spark):
+    keys = [*range(800), 1 << 60, -(1 << 62), *[None] * 800]
+    pages = spark.createDataFrame([(k, f"http://a.org/{at}", f"page {at}") for at, k in enumerate(keys)], "page_id long, url string, html string")
+    manifest = warc_files.write_warc_files(pages, work_dir(spark, "warc"))
+    per_shard = Counter()
+    for r in manifest.collect():
+        per_shard[r.shard] += r.n_records
+    assert sum(per_shard.values()) == len(keys) and len(per_shard) == 8
+    assert max(per_shard.values()) < 2 * len(keys) / 8
+    found = Counter(r.page_id for r in warc_files.read_warc_files(spark, manifest).collect())
+    assert found == Counter(keys)
+
+
 def _targets(sizes: dict, weights: tuple, total: float) -> dict:
     """Share by weight, cap, and share the rest again until nothing is above its cap."""
     names = sorted(sizes, key=lambda s: (s is None, s))
