@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.llm import host_rules, language_id, ngram_join, pseudonyms, quality_model, source_mix, template_leaks, token_files, url_rules, warc_files
+from reportflow.llm import context_tree, hard_negatives, host_rules, language_id, ngram_join, pseudonyms, quality_model, resampling, source_mix, template_leaks, token_files, url_rules, warc_files
 from reportflow.llm.tables import table
 from reportflow.session import work_dir
 
@@ -96,3 +96,27 @@ def warc_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by quality rules and by the record of its source."""
     return host_rules.judge_documents(table(spark, data_dir, "documents"))
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents by their likeness to the benchmark texts."""
+    drawn = resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def mined_negatives(embeddings: DataFrame, every: int = 100) -> DataFrame:
+    """Hard negatives for each row of ``embeddings`` whose ``vec_id`` is divisible by ``every``.
+
+    Vectors are compared as whole numbers, 256 times their components and rounded down. Rows
+    with a component that is not finite take no part.
+    """
+    finite = F.forall("embedding", lambda x: x.isNull() | (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    rows = embeddings.where(finite).select(F.col("vec_id").alias("id"), "label", whole.alias("vector"))
+    return hard_negatives.hard_negatives(rows, rows.where(F.col("id") % every == 0))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with language models. A tenth of the documents is held out from learning."""
+    docs = table(spark, data_dir, "documents").withColumn("held_out", F.coalesce(_fold(10) == 0, F.lit(False)))
+    return context_tree.score_texts(docs)
