@@ -29,13 +29,14 @@ from pyspark.sql import functions as F
 
 from reportflow.llm.tables import stored
 
-DEPTH = 4
-# Contexts shorter than this are weighted together on the driver, at most 256 * 255 of them.
-SHORT = 2
+DEPTH = 5
+# Contexts shorter than this are weighted together on the driver: texts have some 10,000 to 1,000,000
+# different runs of so many bytes, however many texts there are.
+SHORT = 3
 END = b"\xff"
 CHUNK_BYTES = 32 << 20
 BLOCK_BYTES = 4 << 20
-# N-grams whose subtrees are weighted at a time, more only where one two-byte context has more.
+# N-grams whose subtrees are weighted at a time, more only where one context of ``SHORT`` bytes has more.
 MOST_GRAMS = 1 << 19
 BYTE = np.uint64(255)
 
@@ -172,7 +173,7 @@ def _batches(chunk: int, **columns: list | np.ndarray) -> Iterator[pa.RecordBatc
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """N-grams in order, cut only between different two-byte contexts."""
+    """N-grams in order, cut only between different contexts of ``SHORT`` bytes."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         held.append((batch.column("gram").to_numpy().astype(np.uint64), batch.column("n").to_numpy().astype(float)))

@@ -85,6 +85,6 @@ def test_tables_without_training_texts_or_rows(spark):
     assert context_tree.score_texts(rows.limit(0)).count() == 0
 
 
-def test_unseen_prose_is_likelier_than_under_word_counts(spark, small):
-    result = text_probabilities(spark, small).where("held_out").agg(F.sum("score").alias("tree"), F.sum("base_score").alias("words")).first()
+def test_unseen_prose_is_likelier_than_under_word_counts(spark, data_root):
+    result = text_probabilities(spark, f"{data_root}/sf0.01").where("held_out").agg(F.sum("score").alias("tree"), F.sum("base_score").alias("words")).first()
     assert result.tree > result.words
