@@ -11,8 +11,9 @@ Texts are modelled with A to Z in lower case and each run of white space as one
 an end mark, so that word model and byte model give probabilities of the same thing.
 
 The corpus is handled in chunks of whole documents. A chunk lists its different words and n-grams
-(``DEPTH`` bytes and the next one); their counts are added up over all chunks, turned into
-probabilities, and sent back to the chunks that need them. So no task holds the whole model.
+(``DEPTH`` bytes and the next one), dealt over a number of parts. The counts of a part are added up
+over all chunks, turned into probabilities, and sent back to the chunks that need them. So no
+task holds the whole model. Lists travel packed, as one binary value per chunk and part.
 """
 
 from __future__ import annotations
@@ -20,14 +21,19 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.llm.tables import stored
+from reportflow.llm.words import mix
 
 DEPTH = 5
 # Contexts shorter than this are weighted together on the driver: texts have some 10,000 to 1,000,000
@@ -35,10 +41,11 @@ DEPTH = 5
 SHORT = 3
 END = b"\xff"
 CHUNK_BYTES = 32 << 20
-BLOCK_BYTES = 4 << 20
-# N-grams whose subtrees are weighted at a time, more only where one context of ``SHORT`` bytes has more.
-MOST_GRAMS = 1 << 19
+BLOCK_BYTES = 2 << 20
+PARTS = 1024
 BYTE = np.uint64(255)
+# Added to the negative log probabilities of unknown words, to tell them from known ones.
+UNKNOWN = 1000.0
 
 
 def spell(text: bytes | None) -> bytes:
@@ -113,146 +120,221 @@ def mixed(steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return np.where(np.isnan(result), 0.5, result)
 
 
+def added(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted table of keys and counts from several."""
+    keys, counts = (np.concatenate(x) for x in zip(*tables, strict=True))
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+class Counts:
+    """Counts of n-grams, added up as they come in."""
+
+    def __init__(self) -> None:
+        self.tables, self.waiting = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.tables.append((keys, counts))
+        self.waiting += len(keys)
+        if self.waiting > max(BLOCK_BYTES, len(self.tables[0][0])):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        self.tables, self.waiting = [added(self.tables)], 0
+        return self.tables[0]
+
+
+def part_of(keys: np.ndarray, depth: int, parts: int = PARTS) -> np.ndarray:
+    """The part of each n-gram. Those with the same last ``SHORT`` bytes of context stay together."""
+    return (mix((keys >> np.uint64(8 * (depth - SHORT + 1))) + np.uint64(1)) % np.uint64(parts)).astype(np.int64)
+
+
+CHUNKS = pa.schema(
+    [("chunk", pa.int64()), ("key", pa.string()), ("held_out", pa.bool_()), ("data", pa.binary())]
+    + [("part", pa.int32()), ("words", pa.binary()), ("grams", pa.binary()), ("counts", pa.binary())]
+)
+CHUNKS_DDL = "chunk long, key string, held_out boolean, data binary, part int, words binary, grams binary, counts binary"
+
+
+def _rows(chunk: int, rows: list[dict]) -> Iterator[pa.RecordBatch]:
+    """Rows of a chunk in batches of about ``BLOCK_BYTES`` bytes."""
+    size, held = 0, []
+    for row in rows:
+        held.append(row | {"chunk": chunk})
+        size += 100 + sum(len(x) for x in row.values() if isinstance(x, bytes))
+        if size >= BLOCK_BYTES:
+            yield pa.RecordBatch.from_pylist(held, CHUNKS)
+            size, held = 0, []
+    if held:
+        yield pa.RecordBatch.from_pylist(held, CHUNKS)
+
+
 def _chunked(depth: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of three kinds: spelled documents, and the words and n-grams of their chunk with
         the number of times that the chunk's training documents hold them."""
-        part, number = TaskContext.get().partitionId(), 0
-        rows, size, words, grams = [], 0, Counter(), []
+        task, number = TaskContext.get().partitionId(), 0
+        rows, size, words, grams = [], 0, Counter(), Counts()
+        blocks: dict[bool, list[np.ndarray]] = {True: [], False: []}
 
-        def add_grams() -> None:
-            keys, inverse = np.unique(np.concatenate([k for k, _ in grams]), return_inverse=True)
-            grams[:] = [(keys, np.bincount(inverse, np.concatenate([n for _, n in grams]), len(keys)))]
+        def count() -> None:
+            for held_out, keys in blocks.items():
+                if keys:
+                    found, counts = np.unique(np.concatenate(keys), return_counts=True)
+                    grams.add(found, np.zeros(len(found), np.int64) if held_out else counts)
+                    keys.clear()
 
         def flush() -> Iterator[pa.RecordBatch]:
-            add_grams()
-            chunk = (part << 24) + number
-            yield from _batches(chunk, key=[r[0] for r in rows], held_out=[r[1] for r in rows], data=[r[2] for r in rows])
-            yield from _batches(chunk, word=list(words), n=np.fromiter(words.values(), np.int64))
-            yield from _batches(chunk, gram=grams[0][0].astype(np.int64), n=grams[0][1].astype(np.int64))
-
+            count()
+            chunk = (task << 24) + number
+            yield from _rows(chunk, rows)
+            parts: list[list[bytes]] = [[] for _ in range(PARTS)]
+            for word in words:
+                parts[crc32(word) % PARTS].append(word)
+            yield from _rows(chunk, [{"part": i, "words": b" ".join(own), "counts": np.array([words[w] for w in own], "<i8").tobytes()} for i, own in enumerate(parts) if own])
+            keys, counts = grams.total()
+            own = part_of(keys, depth, PARTS)
+            order = np.argsort(own, kind="stable")
+            keys, counts, cuts = keys[order], counts[order], np.searchsorted(own[order], np.arange(PARTS + 1)).tolist()
+            yield from _rows(chunk, [{"part": i, "grams": keys[a:b].tobytes(), "counts": counts[a:b].tobytes()} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b])
+
+        waiting = 0
         for batch in batches:
-            for key, held_out, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                data = spell(text)
-                rows.append((key, held_out, data))
+            for key, held_out, text in zip(*batch.columns, strict=True):
+                held_out, data = held_out.as_py(), spell(text.as_py())
+                rows.append({"key": key.as_py(), "held_out": held_out, "data": data})
                 found = data[:-1].split()
                 found.append(b"")  # the end of the text
-                if held_out:
-                    words.update(dict.fromkeys(found, 0))
-                else:
-                    words.update(found)
+                words.update(dict.fromkeys(found, 0) if held_out else found)
                 for keys in gram_keys(data, depth):
-                    grams.append((keys, np.full(len(keys), float(not held_out))))
-                    size += len(keys)
-                    if sum(len(k) for k, _ in grams[1:]) >= BLOCK_BYTES:
-                        add_grams()
+                    blocks[held_out].append(keys)
+                    waiting += len(keys)
+                    if waiting >= BLOCK_BYTES:
+                        count()
+                        waiting = 0
+                size += len(data)
                 if size >= CHUNK_BYTES:
                     yield from flush()
-                    number, rows, size, words, grams = number + 1, [], 0, Counter(), []
+                    number, rows, size, words, grams = number + 1, [], 0, Counter(), Counts()
         if rows:
             yield from flush()
 
     return run
 
 
-CHUNKS = pa.schema([("chunk", pa.int64()), ("key", pa.string()), ("held_out", pa.bool_()), ("data", pa.binary()), ("word", pa.binary()), ("gram", pa.int64()), ("n", pa.int64())])
-CHUNKS_DDL = "chunk long, key string, held_out boolean, data binary, word binary, gram long, n long"
+def _by_part(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """The rows of each part, as (part, rows), from rows in order of parts."""
+    rows = (row for batch in batches for row in zip(*(batch.column(name).to_pylist() for name in ("part", *names)), strict=True))
+    return ((part, (row[1:] for row in own)) for part, own in groupby(rows, itemgetter(0)))
+
+
+def _numbers(packed: bytes, kind: str = "<i8") -> np.ndarray:
+    return np.frombuffer(packed, kind)
+
 
+WORD_TOTALS = pa.schema([("part", pa.int32()), ("words", pa.binary()), ("counts", pa.binary()), ("n", pa.int64()), ("known", pa.int64())])
 
-def _batches(chunk: int, **columns: list | np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows of a chunk, at most 10,000 or about ``BLOCK_BYTES`` of text at a time; columns not given are null."""
-    n, low = len(next(iter(columns.values()))), 0
-    while low < n:
-        high = min(n, low + 10_000)
-        if "data" in columns:
-            ends = np.cumsum([len(x) for x in columns["data"][low:high]])
-            high = low + max(1, int(np.searchsorted(ends, BLOCK_BYTES)))
-            high = min(high, n)
-        yield pa.record_batch([pa.array(columns[f.name][low:high], f.type) if f.name in columns else pa.nulls(high - low, f.type) if f.name != "chunk" else pa.array(np.full(high - low, chunk)) for f in CHUNKS], schema=CHUNKS)
-        low = high
 
+def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, rows in _by_part(batches, "words", "counts"):
+        total: Counter = Counter()
+        for words, counts in rows:
+            for word, n in zip(words.split(b" "), _numbers(counts).tolist(), strict=True):
+                total[word] += n
+        counts = np.fromiter(total.values(), np.int64, len(total))
+        yield pa.RecordBatch.from_pylist([{"part": part, "words": b" ".join(total), "counts": counts.tobytes(), "n": int(counts.sum()), "known": int((counts > 0).sum())}], WORD_TOTALS)
 
-def _subtrees(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """N-grams in order, cut only between different contexts of ``SHORT`` bytes."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    for batch in batches:
-        held.append((batch.column("gram").to_numpy().astype(np.uint64), batch.column("n").to_numpy().astype(float)))
-        if sum(len(k) for k, _ in held) >= MOST_GRAMS:
-            keys, counts = (np.concatenate(x) for x in zip(*held, strict=True))
-            context = keys >> np.uint64(8 * (depth - SHORT + 1))
-            cut = int(np.searchsorted(context, context[-1]))
-            if cut:
-                yield keys[:cut], counts[:cut]
-            held = [(keys[cut:], counts[cut:])]
-    if sum(len(k) for k, _ in held):
-        yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+
+def _gram_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, rows in _by_part(batches, "grams", "counts"):
+        total = Counts()
+        for grams, counts in rows:
+            total.add(_numbers(grams, "<u8"), _numbers(counts))
+        keys, counts = total.total()
+        yield pa.record_batch([pa.array([part], pa.int32()), pa.array([keys.tobytes()], pa.binary()), pa.array([counts.tobytes()], pa.binary())], names=["part", "grams", "counts"])
+
+
+def short_keys(keys: np.ndarray, depth: int) -> np.ndarray:
+    """The n-grams cut to ``SHORT - 1`` bytes of context."""
+    return ((keys >> np.uint64(8 * (depth - SHORT + 2))) << np.uint64(8)) | (keys & BYTE)
 
 
 def _summed(depth: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the short contexts need: log weights of their longer contexts, and counts (bit 8)."""
-        for keys, counts in _subtrees(batches, depth):
-            for k, (_, (nodes, sums)) in enumerate(bits_of_tree(keys, counts, depth, SHORT)):
-                yield pa.record_batch([pa.array(np.full(len(nodes), k, np.int32)), pa.array(nodes.astype(np.int64)), pa.array(sums)], names=["bit", "node", "total"])
-            nodes, inverse = np.unique(short_keys(keys, depth), return_inverse=True)
-            yield pa.record_batch([pa.array(np.full(len(nodes), 8, np.int32)), pa.array(nodes.astype(np.int64)), pa.array(np.bincount(inverse, counts))], names=["bit", "node", "total"])
+        for _, rows in _by_part(batches, "grams", "counts"):
+            for grams, counts in rows:
+                keys, counts = _numbers(grams, "<u8"), _numbers(counts)
+                sums = [sums for _, sums in bits_of_tree(keys, counts, depth, SHORT)]
+                nodes, inverse = np.unique(short_keys(keys, depth), return_inverse=True)
+                for k, (nodes, totals) in enumerate([*sums, (nodes, np.bincount(inverse, counts))]):
+                    yield pa.record_batch([pa.array(np.full(len(nodes), k, np.int32)), pa.array(nodes.astype(np.int64)), pa.array(totals)], names=["bit", "node", "total"])
 
     return run
 
 
-def short_keys(keys: np.ndarray, depth: int) -> np.ndarray:
-    """The n-grams cut to ``SHORT - 1`` bytes of context."""
-    return ((keys >> np.uint64(8 * (depth - SHORT + 2))) << np.uint64(8)) | (keys & BYTE)
+ANSWERS = "chunk long, words binary, grams binary, numbers binary"
 
 
-def _log_probabilities(depth: int, tops: list[tuple[np.ndarray, np.ndarray]]) -> Callable:
+def _answer(chunk: int, numbers: np.ndarray, words: bytes | None = None, grams: bytes | None = None) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([chunk]), pa.array([words], pa.binary()), pa.array([grams], pa.binary()), pa.array([numbers.tobytes()], pa.binary())], names=["chunk", "words", "grams", "numbers"])
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answers each chunk with the total counts of its words. A part's totals come first."""
+    for _, rows in _by_part(batches, "chunk", "words", "counts"):
+        _, words, counts = next(rows)
+        total = dict(zip(words.split(b" "), _numbers(counts).tolist(), strict=True))
+        for chunk, words, _ in rows:
+            yield _answer(chunk, np.array([total[w] for w in words.split(b" ")], "<i8"), words=words)
+
+
+def _gram_values(depth: int, tops: list[tuple[np.ndarray, np.ndarray]]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Answers each chunk with the log10 probabilities of its n-grams. A part's totals come first."""
         (top_keys, top_counts), below = tops[8], [sums for _, sums in tops[:8]]
         top = [steps for steps, _ in bits_of_tree(top_keys, top_counts, SHORT - 1, 0, below)]
-        for keys, counts in _subtrees(batches, depth):
-            at, total = np.searchsorted(top_keys, short_keys(keys, depth)), np.zeros(len(keys))
-            for k, (steps, _) in enumerate(bits_of_tree(keys, counts, depth, SHORT)):
-                total += np.log10(mixed(steps + [(own[at], share[at]) for own, share in top[k]]))
-            yield pa.record_batch([pa.array(keys.astype(np.int64)), pa.array(total)], names=["gram", "value"])
+        for _, rows in _by_part(batches, "chunk", "grams", "counts"):
+            _, grams, counts = next(rows)
+            keys = _numbers(grams, "<u8")
+            at, values = np.searchsorted(top_keys, short_keys(keys, depth)), np.zeros(len(keys))
+            for k, (steps, _) in enumerate(bits_of_tree(keys, _numbers(counts), depth, SHORT)):
+                values += np.log10(mixed(steps + [(own[at], share[at]) for own, share in top[k]]))
+            for chunk, grams, _ in rows:
+                yield _answer(chunk, values[np.searchsorted(keys, _numbers(grams, "<u8"))], grams=grams)
 
     return run
 
 
-def gram_probabilities(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """For different n-grams (``gram``) with training counts (``n``) the log10 probability
-    (``value``) of each one's last byte after the others."""
-    context = F.shiftright("gram", 8 * (depth - SHORT + 1))
-    grams = stored(grams.repartition(context).sortWithinPartitions("gram"), "context-tree-grams")
-    # Files may be read in any order and cut anywhere, so the rows are brought together again.
-    ordered = grams.repartition(context).sortWithinPartitions("gram")
-    summed = ordered.mapInArrow(_summed(depth), "bit int, node long, total double")
-    rows = summed.groupBy("bit", "node").agg(F.sum("total").alias("total")).toPandas().sort_values(["bit", "node"])
-    tops = [(r.node.to_numpy().astype(np.uint64), r.total.to_numpy(float)) for r in (rows[rows.bit == k] for k in range(9))]
-    return ordered.mapInArrow(_log_probabilities(depth, tops), "gram long, value double")
-
-
 def _scored(depth: int, n_tokens: int, n_words: int) -> Callable:
-    floor = math.log10(0.1 / (n_tokens + 0.1 * (n_words + 1)))
-
-    def run(texts: pa.Table, model: pa.Table) -> pa.Table:
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         """The documents of one chunk, given the counts of its words and the values of its n-grams."""
-        own = model.filter(pa.compute.is_valid(model["word"]))
-        counts = own["value"].to_numpy()
-        words = dict(zip(own["word"].to_pylist(), np.log10((counts + 0.1) / (n_tokens + 0.1 * (n_words + 1))).tolist(), strict=True))
-        own = model.filter(pa.compute.is_valid(model["gram"]))
-        keys, values = own["gram"].to_numpy().astype(np.uint64), own["value"].to_numpy()
-        order = np.argsort(keys)
-        keys, values = keys[order], values[order]
+        words, keys, values = {}, [], []
+        for own_words, grams, numbers in zip(*(answers[name].to_pylist() for name in ("words", "grams", "numbers")), strict=True):
+            if grams is None:
+                counts = _numbers(numbers)
+                # A word's number is its log probability; those of unknown words are moved out of the way.
+                logs = np.log10((counts + 0.1) / (n_tokens + 0.1 * (n_words + 1)))
+                words.update(zip(own_words.split(b" "), np.where(counts > 0, logs, logs + UNKNOWN).tolist(), strict=True))
+            else:
+                keys.append(_numbers(grams))
+                values.append(_numbers(numbers, "<f8"))
+        index, values = pd.Index(np.concatenate(keys)), np.concatenate(values)
         rows = []
         for data in texts["data"]:
             data = data.as_py()
             found = data[:-1].split()
             found.append(b"")
             base = np.fromiter(map(words.__getitem__, found), float, len(found))
-            score = sum(float(values[np.searchsorted(keys, k)].sum()) for k in gram_keys(data, depth))
-            rows.append((len(found), int((base > floor + 1e-9).sum()), len(data), float(base.sum()), score))
-        n, known, size, base, score = (list(x) for x in zip(*rows, strict=True)) if rows else ([],) * 5
-        return pa.table({"key": texts["key"], "held_out": texts["held_out"], "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known, pa.int64()), "n_bytes": pa.array(size, pa.int64()), "base_score": pa.array(base, pa.float64()), "score": pa.array(score, pa.float64())})
+            unknown = int((base > 0).sum())
+            score = sum(float(values[index.get_indexer(k.view(np.int64))].sum()) for k in gram_keys(data, depth))
+            rows.append((len(found), len(found) - unknown, len(data), float(np.where(base > 0, base - UNKNOWN, base).sum()), score))
+        numbers = [pa.array(x) for x in zip(*rows, strict=True)]
+        return pa.table([texts["key"], texts["held_out"], *numbers], names=["key", "held_out", "n_tokens", "n_known", "n_bytes", "base_score", "score"])
 
     return run
 
@@ -272,17 +354,22 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", held_o
     read = docs.select(F.col(key).cast("string").alias("key"), F.coalesce(held_out, F.lit(True)).alias("held_out"), F.col(text).cast("string").cast("binary").alias("text"))
     chunks = stored(read.mapInArrow(_chunked(depth), CHUNKS_DDL), "context-tree-chunks", "zstd")
     texts = chunks.where("data is not null").select(F.col("chunk").alias("own_chunk"), "key", "held_out", "data")
-    words, grams = chunks.where("word is not null"), chunks.where("gram is not null")
-
-    counts = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "context-tree-words")
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    values = gram_probabilities(grams.groupBy("gram").agg(F.sum("n").alias("n")), depth)
-    nothing = F.lit(None)
-    model = (
-        words.select("chunk", "word").join(counts, "word").select("chunk", "word", nothing.cast("long").alias("gram"), F.col("n").cast("double").alias("value"))
-        .unionByName(grams.select("chunk", "gram").join(values, "gram").select("chunk", nothing.cast("binary").alias("word"), "gram", "value"))
-    )
-    scored = texts.groupBy("own_chunk").cogroup(model.groupBy("chunk")).applyInArrow(
+    words = chunks.where("words is not null").select("part", "chunk", "words", "counts")
+    grams = chunks.where("grams is not null").select("part", "chunk", "grams", "counts")
+
+    # A part's rows in one task, one after another; its totals, which have no chunk, first.
+    together = lambda rows: rows.repartition("part").sortWithinPartitions("part", "chunk")
+    totals = stored(together(words).mapInArrow(_word_totals, "part int, words binary, counts binary, n long, known long"), "context-tree-words")
+    n_tokens, n_words = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
+    counted = together(totals.select("part", F.lit(None).cast("long").alias("chunk"), "words", "counts").unionByName(words)).mapInArrow(_word_counts, ANSWERS)
+
+    totals = stored(together(grams).mapInArrow(_gram_totals, "part int, grams binary, counts binary"), "context-tree-grams")
+    short = totals.mapInArrow(_summed(depth), "bit int, node long, total double").groupBy("bit", "node").agg(F.sum("total").alias("total")).toPandas().sort_values(["bit", "node"])
+    tops = [(own.node.to_numpy().astype(np.uint64), own.total.to_numpy(float)) for own in (short[short.bit == k] for k in range(9))]
+    valued = together(totals.select("part", F.lit(None).cast("long").alias("chunk"), "grams", "counts").unionByName(grams)).mapInArrow(_gram_values(depth, tops), ANSWERS)
+
+    answers = counted.unionByName(valued)
+    scored = texts.groupBy("own_chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         _scored(depth, n_tokens, n_words), "key string, held_out boolean, n_tokens long, n_known long, n_bytes long, base_score double, score double"
     )
     bits = -F.col("score") * math.log2(10) / F.col("n_bytes")

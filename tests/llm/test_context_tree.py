@@ -57,7 +57,7 @@ class PlainTree:
 @pytest.mark.parametrize("small", [False, True])
 def test_equals_the_plain_tree(spark, monkeypatch, small):
     if small:  # many chunks, blocks and subtrees
-        for name, value in {"CHUNK_BYTES": 50, "BLOCK_BYTES": 7, "MOST_GRAMS": 10}.items():
+        for name, value in {"CHUNK_BYTES": 50, "BLOCK_BYTES": 7, "PARTS": 3}.items():
             monkeypatch.setattr(context_tree, name, value)
     texts = ["the cat  sat\non the mat", "The Cat", "", None, "été \x00 x", "the the the the", "a" * 40]
     unseen = ["the cat was", "zebra", None, "", "the hat sat"]
