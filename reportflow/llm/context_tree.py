@@ -26,7 +26,6 @@ from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -43,6 +42,8 @@ END = b"\xff"
 CHUNK_BYTES = 32 << 20
 BLOCK_BYTES = 2 << 20
 PARTS = 1024
+# Texts scored at a time: their numbers take 16 bits beside an n-gram, so ``DEPTH`` is at most 5.
+MOST_TEXTS = 1 << 16
 BYTE = np.uint64(255)
 # Added to the negative log probabilities of unknown words, to tell them from known ones.
 UNKNOWN = 1000.0
@@ -310,6 +311,18 @@ def _gram_values(depth: int, tops: list[tuple[np.ndarray, np.ndarray]]) -> Calla
     return run
 
 
+def summed_values(block: list[tuple[int, np.ndarray]], keys: np.ndarray, values: np.ndarray, n_texts: int) -> np.ndarray:
+    """Per text the sum of its n-grams' values. Equal n-grams of all texts of the block are brought
+    together by sorting, and each is looked up once in the sorted ``keys``."""
+    place = np.repeat(np.arange(len(block), dtype=np.uint64), [len(own) for _, own in block])
+    found = np.sort((np.concatenate([own for _, own in block]) << np.uint64(16)) | place)
+    grams = found >> np.uint64(16)
+    starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    value = np.repeat(values[np.searchsorted(keys, grams[starts])], np.diff(np.append(starts, len(grams))))
+    sums = np.bincount((found & np.uint64(MOST_TEXTS - 1)).astype(np.int64), value, len(block))
+    return np.bincount([text for text, _ in block], sums, n_texts)
+
+
 def _scored(depth: int, n_tokens: int, n_words: int) -> Callable:
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         """The documents of one chunk, given the counts of its words and the values of its n-grams."""
@@ -321,19 +334,28 @@ def _scored(depth: int, n_tokens: int, n_words: int) -> Callable:
                 logs = np.log10((counts + 0.1) / (n_tokens + 0.1 * (n_words + 1)))
                 words.update(zip(own_words.split(b" "), np.where(counts > 0, logs, logs + UNKNOWN).tolist(), strict=True))
             else:
-                keys.append(_numbers(grams))
+                keys.append(_numbers(grams, "<u8"))
                 values.append(_numbers(numbers, "<f8"))
-        index, values = pd.Index(np.concatenate(keys)), np.concatenate(values)
-        rows = []
+        keys, values = np.concatenate(keys), np.concatenate(values)
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
+        rows, scores, block, size = [], np.zeros(len(texts)), [], 0
         for data in texts["data"]:
             data = data.as_py()
             found = data[:-1].split()
             found.append(b"")
             base = np.fromiter(map(words.__getitem__, found), float, len(found))
             unknown = int((base > 0).sum())
-            score = sum(float(values[index.get_indexer(k.view(np.int64))].sum()) for k in gram_keys(data, depth))
-            rows.append((len(found), len(found) - unknown, len(data), float(np.where(base > 0, base - UNKNOWN, base).sum()), score))
-        numbers = [pa.array(x) for x in zip(*rows, strict=True)]
+            for own in gram_keys(data, depth):
+                block.append((len(rows), own))
+                size += len(own)
+                if size >= BLOCK_BYTES or len(block) == MOST_TEXTS:
+                    scores += summed_values(block, keys, values, len(texts))
+                    block, size = [], 0
+            rows.append((len(found), len(found) - unknown, len(data), float(np.where(base > 0, base - UNKNOWN, base).sum())))
+        if block:
+            scores += summed_values(block, keys, values, len(texts))
+        numbers = [*(pa.array(x) for x in zip(*rows, strict=True)), pa.array(scores)]
         return pa.table([texts["key"], texts["held_out"], *numbers], names=["key", "held_out", "n_tokens", "n_known", "n_bytes", "base_score", "score"])
 
     return run
