@@ -215,11 +215,10 @@ def load_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def known_offsets(spark: SparkSession, data_dir: str, offsets_path: str | None) -> DataFrame:
-    """The offsets committed last to ``offsets_path``; before any commit, those of the node dump."""
-    from reportflow.plans.offset_store import OFFSET_COLUMNS, read_offsets
+    """The offsets committed last to ``offsets_path``; those of the node dump where there are none."""
+    from reportflow.plans.offset_store import known_offsets as committed_or_stored, read_offsets
 
-    committed = read_offsets(spark, offsets_path) if offsets_path else None
-    return load_offsets(spark, data_dir).select(*OFFSET_COLUMNS) if committed is None else committed
+    return committed_or_stored(read_offsets(spark, offsets_path) if offsets_path else None, load_offsets(spark, data_dir))
 
 
 def resume_from_stored_offsets(
@@ -247,7 +246,7 @@ def commit_offsets(
     processed = audits.offset_ranges(resume_from_offsets(positions, known.where(own), topic))
     committed = commit_after(known, processed, group, topic)
     path = offsets_path or work_dir(spark, "offsets")
-    write_offsets(known.where(~own).unionByName(committed), path)
+    write_offsets(committed, path)
     return read_offsets(spark, path).where(own)
 
 
@@ -392,6 +391,39 @@ def linked_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters(valid_reports(spark, data_dir, keep_copies=True))
 
 
+# --- following up on messages ------------------------------------------------------------------
+
+
+def reports_at_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each credit query notice, the report on its subject that was the latest at that moment.
+
+    The log is parsed once, into a table of notices and reports."""
+    from reportflow.operators.followup import reports_at_notices
+    from reportflow.plans.snapshots import write_and_read
+
+    valid = valid_of(parsed_messages(spark, data_dir, keep_copies=True)).where(F.col("topic").isin(REPORT_TOPIC, QUERY_TOPIC))
+    cells = write_and_read(spark, cells_of(valid, keep=["id_card"]).select(*POSITION, "ts", "id_card", "row_key", "report"), "notices_and_reports")
+    notices = once(cells.where(F.col("topic") == QUERY_TOPIC).select(*POSITION, "ts", "id_card"))
+    return reports_at_notices(notices, cells.where(F.col("topic") == REPORT_TOPIC))
+
+
+def resend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subjects whose newest report message was rejected, to ask producers for it again."""
+    from reportflow.operators.followup import resend_requests as requests
+
+    parsed = parsed_messages(spark, data_dir, REPORT_TOPIC, keep_copies=True)
+    return requests(once(parsed.select(*POSITION, "ts", "msg_key", "reject_reason")))
+
+
+def grade_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How report grades move from one report to the next, per report type."""
+    from reportflow.operators.followup import grade, grade_migration as migration
+
+    valid = valid_reports(spark, data_dir, keep_copies=True)
+    key = row_key(composite_key("id_card", "type", "business_number"))
+    return migration(once(valid.select(*POSITION, "ts", "type", key.alias("row_key"), grade(F.col("ex_data")).alias("grade"))))
+
+
 # --- the report store -----------------------------------------------------------------------
 
 
@@ -470,6 +502,35 @@ def publish_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(spark, status_events(spark, data_dir), "status")
 
 
+def sent_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of status events sent, with message positions named as elsewhere."""
+    sent = spark.read.parquet(table(data_dir, "status_sent"))
+    return sent.withColumnsRenamed({"partition": "part_id", "offset": "msg_offset"})
+
+
+def republish_lost_status(spark: SparkSession, data_dir: str, root: str | None = None, after_step=lambda step: None) -> DataFrame:
+    """Send the status events that were passed over, and return those sent.
+
+    ``root`` keeps what was sent: a second run with it, or one after a stop midway, sends none twice."""
+    from reportflow.plans.outbox import Outbox, StatusFolder, lost_events
+    from reportflow.session import work_dir
+
+    root = root or work_dir(spark, "republished")
+    outbox = Outbox(spark, f"{root}/outbox", StatusFolder(f"{root}/status"), after_step)
+    outbox.recover()
+    sent, again = sent_status(spark, data_dir).select(*POSITION), outbox.sent()
+    return outbox.send(lost_events(status_events(spark, data_dir), sent if again is None else sent.unionByName(again)))
+
+
+def status_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status events that more than one run of the job sent, with the key they carry."""
+    sent = sent_status(spark, data_dir).groupBy(*POSITION).agg(
+        F.count_distinct("stream_id").alias("n_streams"), F.count("*").alias("n_events"), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
+    )
+    keys = status_events(spark, data_dir).select(*POSITION, "key")
+    return sent.where("n_streams > 1").join(keys, POSITION, "left").select(*POSITION, "key", "n_streams", "n_events", "first_sent_at", "last_sent_at")
+
+
 # --- the ingest ------------------------------------------------------------------------------
 
 
@@ -564,6 +625,51 @@ def restart_ingest(spark: SparkSession, data_dir: str, stop_after: str = "status
     return final_reports(spark, IngestTables(root), store).select(*CELL_COLUMNS)
 
 
+def compact_ingest_tables(spark: SparkSession, data_dir: str, n_parts: int = 2) -> DataFrame:
+    """Ingest the log in parts and compact the tables after each but the last: the final report
+    table, read from the newest snapshot and the batches after it.
+
+    The log arrives in ``n_parts`` slices; all runs use the same checkpoint."""
+    from reportflow.plans.compaction import compact_tables
+    from reportflow.plans.ingest_batch import current_reports as final_reports
+    from reportflow.plans.landing import land_in_slices
+    from reportflow.session import work_dir
+
+    root = work_dir(spark, "compacted")
+    for i in land_in_slices(spark, table(data_dir, "credit_records"), f"{root}/log", n_parts):
+        tables = run_ingest(spark, data_dir, records_path=f"{root}/log", root=root)
+        if i < n_parts - 1:
+            compact_tables(spark, root)
+    store = read_store(spark, table(data_dir, "report_store"))
+    return final_reports(spark, tables, store).select(*CELL_COLUMNS)
+
+
+def ingest_consumer_groups(spark: SparkSession, data_dir: str, n_turns: int = 2, topic: str = REPORT_TOPIC) -> DataFrame:
+    """Let all consumer groups of the node dump ingest the topic in turns, into one set of tables.
+
+    The log arrives in ``n_turns`` slices. In each turn every group runs on a new checkpoint, from
+    the offsets it committed itself. Returns what each group read and where it now stands."""
+    from reportflow.plans.ingest_batch import committed_offsets
+    from reportflow.plans.landing import land_in_slices
+    from reportflow.session import work_dir
+    from reportflow.sources.offsets import node_parts
+
+    root = work_dir(spark, "groups")
+    groups = sorted(r.group_id for r in node_parts(read_offset_nodes(spark, table(data_dir, "offset_nodes"))).select("group_id").distinct().collect())
+    for turn in land_in_slices(spark, table(data_dir, "credit_records"), f"{root}/log", n_turns):
+        for i, group in enumerate(groups):
+            tables = run_ingest(spark, data_dir, f"{root}/log", root, f"{root}/checkpoints/{i}-{turn}", group, topic)
+    keys = ["group_id", "topic", "part_id"]
+    runs = tables.read(spark, "offsets").select("stream_id", "group_id").distinct()
+    read = tables.read(spark, "ranges").join(runs, "stream_id").groupBy(*keys).agg(F.min("from_offset").alias("from_offset"), F.sum("n_messages").alias("n_messages"))
+    in_log = read_records(spark, table(data_dir, "credit_records")).where(F.col("topic") == topic).select("topic", F.col("partition").alias("part_id")).distinct()
+    every = in_log.select(F.explode(F.array(*map(F.lit, groups))).alias("group_id"), "topic", "part_id")
+    stored = load_offsets(spark, data_dir).where(F.col("topic") == topic).select(*keys)
+    reached = committed_offsets(spark, tables).where(F.col("topic") == topic)
+    rows = every.unionByName(stored).distinct().join(read, keys, "left").join(reached, keys, "left")
+    return rows.select(*keys, "from_offset", "next_offset", F.coalesce("n_messages", F.lit(0)).alias("n_messages"))
+
+
 def stream_batch_progress(spark: SparkSession, data_dir: str, n_triggers: int = 4) -> DataFrame:
     """Per trigger, the offset range each partition advanced and the messages it processed.
 

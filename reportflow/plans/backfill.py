@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.plans.ingest_batch import BatchWriter, IngestTables
-from reportflow.sources.records import distinct_records, read_records
+from reportflow.sources.records import read_records
 
 
 def backfill(spark: SparkSession, records_path: str, root: str, group: str, topic: str, family: str = "cf") -> IngestTables:
@@ -17,6 +17,6 @@ def backfill(spark: SparkSession, records_path: str, root: str, group: str, topi
     written once under ``root`` and every output is derived from that table.
     """
     tables = IngestTables(root)
-    records = distinct_records(read_records(spark, records_path).where(F.col("topic") == topic))
+    records = read_records(spark, records_path).where(F.col("topic") == topic)
     BatchWriter(tables, group, topic, family, seed=None, stream_id="backfill", stage_parsed=True)(records, 0)
     return tables

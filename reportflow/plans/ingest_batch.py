@@ -12,12 +12,15 @@ Tables under ``root``:
 * ``status``  – one status event per stored message;
 * ``rejects`` – rejected messages with their reason;
 * ``ranges``  – offset range per topic partition delivered by the batch;
-* ``offsets`` – next offset per group, topic and partition after the batch (a full snapshot);
+* ``offsets`` – next offset per partition after the batch, for the group and topic of the run only;
+* ``seen``    – the offsets the stream has read, as ranges (see ``seen_offsets``);
 * ``seed``    – the stored offsets a stream started from, saved once per stream;
 * ``parsed``  – the parsed batch, only for writers that stage it (see ``BatchWriter``).
 
+Several groups can share one root: each commits its own offsets and starts from them.
+
 ``current_reports`` merges the report folders with the store exported before the run. Run
-``compaction.compact_reports`` now and then, so that it needn't read every batch.
+``compaction.compact_tables`` now and then, so that it needn't read every batch.
 """
 
 from __future__ import annotations
@@ -32,9 +35,10 @@ from reportflow.operators.audits import offset_ranges
 from reportflow.operators.cells import CELL_COLUMNS, STATUS_COLUMNS, report_cells, status_events
 from reportflow.operators.envelope import REJECT_COLUMNS, parse_messages, rejected_messages, valid_messages
 from reportflow.operators.latest import CELL_KEY, latest_by, upsert_reports
-from reportflow.plans.compaction import written_cells
+from reportflow.plans.compaction import written_cells, written_offsets
 from reportflow.plans.offset_store import OFFSET_COLUMNS, commit_after
-from reportflow.plans.snapshots import read_or_none, write_table
+from reportflow.plans.seen_offsets import SEEN_COLUMNS, nothing_seen, ranges_to_check, unseen, with_positions
+from reportflow.plans.snapshots import read_or_none, write_and_read, write_table
 from reportflow.session import prepare_session
 from reportflow.sources.offsets import resume_from_offsets
 from reportflow.sources.records import POSITION, decode_messages
@@ -65,7 +69,9 @@ def stream_id_of(spark: SparkSession, checkpoint: str) -> str:
 
 
 class BatchWriter:
-    """Writes one batch of raw records (each position once) to the ingest tables.
+    """Writes one batch of raw records to the ingest tables.
+
+    Copies of a position, in the batch or in earlier batches of the stream, are left out.
 
     ``seed`` is the stored offsets to start from (``group_id, topic, part_id, next_offset``).
     ``commit="until"`` records the offset after the last processed message; ``"from"``
@@ -127,11 +133,16 @@ class BatchWriter:
             saved = spark.read.parquet(path)
         return saved.select(*OFFSET_COLUMNS)
 
-    def offsets_before(self, spark: SparkSession, batch_id: int, seed: DataFrame) -> DataFrame:
-        if batch_id == 0:
-            return seed
-        prev = read_or_none(spark, self.tables.batch_path("offsets", self.stream_id(), batch_id - 1))
-        return seed if prev is None else prev.select(*OFFSET_COLUMNS)
+    def before(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        """What the batch before this one wrote to ``offsets`` or ``seen``."""
+        return None if batch_id == 0 else read_or_none(spark, self.tables.batch_path(name, self.stream_id(), batch_id - 1))
+
+    def new_messages(self, messages: DataFrame, seen: DataFrame) -> DataFrame:
+        """The messages at positions that no earlier batch read. The ranges to compare with are
+        written first: the planner then knows their size, and no join is needed where there are none."""
+        spark = messages.sparkSession
+        checked = write_and_read(spark, ranges_to_check(seen, messages.select(*POSITION)), "seen_ranges")
+        return messages if checked.isEmpty() else unseen(messages, checked)
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         write_table(df, self.tables.batch_path(name, self.stream_id(), batch_id))
@@ -145,6 +156,9 @@ class BatchWriter:
         # The seed is a small file written by this writer: its size statistics let the planner
         # broadcast it without a separate counting job.
         msgs = resume_from_offsets(decode_messages(records), seed, self.topic)
+        seen = self.before(spark, "seen", batch_id)
+        if seen is not None:
+            msgs = self.new_messages(msgs, seen)
         # Both sinks and the audits read the batch: keep the parsed batch instead of
         # reading and parsing the source once per output.
         parsed = msgs.transform(self.transform)
@@ -158,17 +172,19 @@ class BatchWriter:
             valid = valid_messages(parsed)
             cells = latest_by(report_cells(valid, self.family), CELL_KEY, ["report", "ts", "topic", "part_id", "msg_offset"])
             self._write(cells.select(*CELL_COLUMNS), "reports", batch_id)
-            self._write(status_events(valid).select(*STATUS_COLUMNS), "status", batch_id)
+            # Copies within the batch are equal, so they are removed from the narrow outputs.
+            self._write(status_events(valid).select(*STATUS_COLUMNS).distinct(), "status", batch_id)
             if self.sink is not None:
-                self.sink(valid, batch_id)
-            self._write(rejected_messages(parsed).select(*REJECT_COLUMNS), "rejects", batch_id)
-            ranges = offset_ranges(parsed.select(*POSITION))
+                self.sink(valid.dropDuplicates(POSITION), batch_id)
+            self._write(rejected_messages(parsed).select(*REJECT_COLUMNS).distinct(), "rejects", batch_id)
+            positions = parsed.select(*POSITION).distinct()
+            ranges = offset_ranges(positions)
             self._write(ranges, "ranges", batch_id)
-            prev = self.offsets_before(spark, batch_id, seed)
-            committed = commit_after(prev, ranges, self.group, self.topic, self.commit)
-            others = prev.where(~((F.col("group_id") == self.group) & (F.col("topic") == self.topic)))
-            snapshot = others.unionByName(committed).withColumn("committed_at", F.current_timestamp())
-            self._write(snapshot, "offsets", batch_id)
+            read = with_positions(nothing_seen(spark) if seen is None else seen, positions)
+            self._write(read.select(*SEEN_COLUMNS), "seen", batch_id)
+            last = self.before(spark, "offsets", batch_id)
+            committed = commit_after(seed if last is None else last, ranges, self.group, self.topic, self.commit)
+            self._write(committed.withColumn("committed_at", F.current_timestamp()), "offsets", batch_id)
         finally:
             parsed.unpersist()
 
@@ -181,18 +197,10 @@ def current_reports(spark: SparkSession, tables: IngestTables, store: DataFrame
     return upsert_reports(cells.select(*CELL_COLUMNS), store)
 
 
-def committed_offsets(spark: SparkSession, tables: IngestTables, stream_id: str | None = None) -> DataFrame | None:
-    """Next offset per group, topic and partition from the most recent commit.
+def committed_offsets(spark: SparkSession, tables: IngestTables) -> DataFrame | None:
+    """The last committed offset per group, topic and partition; None before the first commit.
 
-    Each batch writes a full snapshot stamped ``committed_at``; the newest stamp wins, so a
-    new stream started from these offsets carries on where the last one stopped.
+    The newest stamp wins, so a new stream of a group carries on where its last one stopped.
     """
-    offsets = tables.read(spark, "offsets")
-    if offsets is None:
-        return None
-    if stream_id is not None:
-        offsets = offsets.where(F.col("stream_id") == stream_id)
-    newest = offsets.groupBy("group_id", "topic", "part_id").agg(
-        F.max_by(F.col("next_offset"), F.struct("committed_at", "batch_id")).alias("next_offset")
-    )
-    return newest.select(*OFFSET_COLUMNS)
+    offsets = written_offsets(spark, tables.root)
+    return None if offsets is None else offsets.select(*OFFSET_COLUMNS)

@@ -29,13 +29,25 @@ def commit_after(stored: DataFrame, ranges: DataFrame, group: str, topic: str, c
     return merged.select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "part_id", nxt.alias("next_offset"))
 
 
+def known_offsets(committed: DataFrame | None, stored: DataFrame) -> DataFrame:
+    """The committed offset of each group, topic and partition, and the stored one where there is
+    no commit."""
+    stored = stored.select(*OFFSET_COLUMNS)
+    if committed is None:
+        return stored
+    committed = committed.select(*OFFSET_COLUMNS[:3], F.col("next_offset").alias("_committed"))
+    both = stored.join(committed, OFFSET_COLUMNS[:3], "full_outer")
+    return both.select(*OFFSET_COLUMNS[:3], F.coalesce("_committed", "next_offset").alias("next_offset"))
+
+
 def write_offsets(offsets: DataFrame, path: str) -> None:
-    """Add a commit: the next offsets of all groups, stamped with the time of the commit."""
+    """Add a commit, stamped with its time. Give only the offsets of the group and topic that
+    were processed: others may have moved on since they were read."""
     offsets.select(*OFFSET_COLUMNS, F.current_timestamp().alias("committed_at")).write.mode("append").parquet(path)
 
 
 def read_offsets(spark: SparkSession, path: str) -> DataFrame | None:
-    """The offsets of the last commit to ``path`` per partition; None before the first one."""
+    """The last committed offset per group, topic and partition; None before the first commit."""
     commits = read_or_none(spark, path)
     if commits is None:
         return None

@@ -1,15 +1,16 @@
 """The ingest as a Structured Streaming query.
 
-Source -> (topic filter, replay removal) -> ``foreachBatch(BatchWriter)``. Each trigger:
+Source -> topic filter -> ``foreachBatch(BatchWriter)``. Each trigger:
 
 1. reads new record files (or Kafka offsets) from the source;
-2. drops positions already seen, across batches and restarts (state in the checkpoint);
-3. skips what lies before the stored offsets the stream started from;
+2. skips what lies before the stored offsets the stream started from;
+3. drops positions already read, across batches and restarts (kept as ranges of offsets);
 4. writes reports, status, rejects and offset ranges for the batch, then commits offsets.
 
 Restarting with the same checkpoint reruns an interrupted batch with the same input; its
 outputs replace themselves, so nothing is written twice and nothing is skipped. A new
-checkpoint starts from the offsets committed last (or from the stored consumer positions).
+checkpoint starts from the offsets its group committed last, and from the stored consumer positions
+for partitions without a commit.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reportflow.plans.ingest_batch import BatchWriter, IngestTables, committed_offsets, stream_id_of
+from reportflow.plans.offset_store import known_offsets
 from reportflow.session import prepare_session
 from reportflow.sources.records import stream_records
 
-RECORD_POSITION = ["topic", "partition", "offset"]
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -41,13 +42,6 @@ def prepare_streaming(spark: SparkSession) -> None:
         spark.conf.set(changelog, "true")
 
 
-def new_positions(records: DataFrame, topic: str | None) -> DataFrame:
-    """Records of ``topic``, each position passing once per checkpoint."""
-    if topic is not None:
-        records = records.where(F.col("topic") == topic)
-    return records.dropDuplicates(RECORD_POSITION)
-
-
 def start_ingest(
     spark: SparkSession,
     records: DataFrame,
@@ -67,15 +61,17 @@ def start_ingest(
     """Start the ingest over a streaming DataFrame of raw records.
 
     ``stored`` holds stored consumer positions (``group_id, topic, part_id, next_offset``);
-    it seeds a new checkpoint only when no offsets were committed under ``root`` yet.
+    a new checkpoint starts there where the group has committed no offset under ``root`` yet.
     ``trigger`` defaults to a 10-second processing-time trigger. ``transform`` and ``sink``
     replace the envelope binding and add an output per batch (see ``BatchWriter``).
     """
     prepare_streaming(spark)
     tables = IngestTables(root)
     seed = committed_offsets(spark, tables)
-    if seed is None:
-        seed = stored
+    if stored is not None:
+        seed = known_offsets(seed, stored)
+    if seed is not None:
+        seed = seed.where((F.col("group_id") == group) & (F.col("topic") == topic))
     writer = BatchWriter(
         tables,
         group,
@@ -88,7 +84,7 @@ def start_ingest(
         sink=sink,
         **({"transform": transform} if transform is not None else {}),
     )
-    stream = new_positions(records, topic).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    stream = records.where(F.col("topic") == topic).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if query_name:
         stream = stream.queryName(query_name)
     return stream.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -193,17 +193,17 @@ def test_start_offset_commit_replays_last_batch(spark, small):
 
 
 def test_reports_are_the_same_with_compactions_between_batches(spark, small):
-    from reportflow.plans.compaction import compact_reports
+    from reportflow.plans.compaction import compact_tables
     from reportflow.plans.ingest_batch import current_reports
     from reportflow.plans.landing import land_in_slices
     from reportflow.session import work_dir
 
     root = work_dir(spark, "compacted")
-    compact_reports(spark, root)  # nothing written yet
+    compact_tables(spark, root)  # nothing written yet
     for i in land_in_slices(spark, jobs.table(small, "credit_records"), f"{root}/log", 3):
         tables = jobs.run_ingest(spark, small, records_path=f"{root}/log", root=root)
         if i < 2:
-            compact_reports(spark, root)
+            compact_tables(spark, root)
     store = jobs.read_store(spark, jobs.table(small, "report_store"))
     got = current_reports(spark, tables, store).select(*CELL_COLUMNS)
     # Only the newest snapshot and the batches after it are read.
