@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from reportflow.functions.text import strip_byte_order_mark
 
 # Reader options for envelopes: single quotes are on by default; unquoted names are not.
-LENIENT_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true"}
+# NaN and Infinity are not JSON, though the reader takes them unless told otherwise.
+LENIENT_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 
 # Name of the marker that is put after a text to see where its value ends.
 END = "__end"
@@ -93,6 +94,21 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def as_written(text: Column, name: str, value: Column) -> Column:
+    """A member's ``value`` as text, a number with the spelling it has in ``text``.
+
+    A variant keeps what a number is worth but not how it was written (``1.50``, ``1e3``, more than 38
+    digits). Where that can differ, the spelling is taken from the last member of that name with
+    the same worth; so a nested member of that name, worth the same but written otherwise, can lend
+    its spelling. Integers and strings need no second look.
+    """
+    schema = F.schema_of_variant(value)
+    number = schema.startswith("DECIMAL") | (schema == "DOUBLE") | (schema == "FLOAT")
+    pattern = rf"""(?i)["']?\b{name}["']?\s*:\s*(-?[0-9][0-9.eE+-]*)"""
+    spellings = F.filter(F.regexp_extract_all(text, F.lit(pattern), 1), lambda n: n.try_cast("double") == F.try_variant_get(value, "$", "double"))
+    return F.when(number, F.coalesce(F.try_element_at(spellings, F.lit(-1)), as_text(value))).otherwise(as_text(value))
+
+
 def path(name: str) -> str:
     """A variant path for one top-level member, safe for names with dots or quotes."""
     return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"

@@ -207,6 +207,24 @@ def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_store_snapshot(spark, merged, "reports")
 
 
+def upsert_last_day(spark: SparkSession, data_dir: str, root: str | None = None, buckets: int = 256) -> DataFrame:
+    """Write the reports of the log's last day into a store of buckets, and return the store.
+
+    The exported store is the first version; the upsert rewrites only the buckets it touches."""
+    from reportflow.plans.bucket_store import CELLS, BucketedStore
+    from reportflow.session import work_dir
+
+    store = BucketedStore(spark, root or work_dir(spark, "bucketed_store"), buckets)
+    if not store.folders():
+        exported = read_store(spark, table(data_dir, "report_store")).withColumnRenamed("value", "report")
+        store.upsert(exported.unionByName(spark.createDataFrame([], CELLS), allowMissingColumns=True))
+    records = read_records(spark, table(data_dir, "credit_records")).where(F.col("topic") == REPORT_TOPIC)
+    last = records.agg(F.max("timestamp") - F.expr("interval 1 day")).first()[0]
+    prepare_session(spark)
+    store.upsert(cells_of(valid_of(parse(decode(records.where(F.col("timestamp") > F.lit(last)))))))
+    return store.read()
+
+
 # --- offsets --------------------------------------------------------------------------------
 
 

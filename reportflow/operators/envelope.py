@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.functions.jsonx import as_object, as_text, is_missing, member, parse_object, serialize_variant
+from reportflow.functions.jsonx import as_object, as_written, is_missing, member, parse_object, serialize_variant
 from reportflow.functions.text import is_blank, strip_byte_order_mark
 
 ENVELOPE_FIELDS = ["id_card", "type", "business_number", "tenant_id"]
@@ -32,7 +32,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     Input: messages with at least ``msg_value``; all input columns are kept. The JSON text is
     read once per message; field lookups then work on the parsed members. Envelope fields are
-    text (strings unquoted, numbers as text), null when absent or for rows that are malformed.
+    text (strings unquoted, numbers as written), null when absent or for rows that are malformed.
     ``ex_data`` is null when absent; a JSON ``null`` payload is a variant null.
     """
     body = strip_byte_order_mark(F.col("msg_value"))
@@ -49,7 +49,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
     staged = staged.withColumn("reject_reason", reason)
     bound = F.col("reject_reason").isNull() | (F.col("reject_reason") == "missing_content")
-    fields = [F.when(bound, as_text(member(F.col("_m"), f))).alias(f) for f in ENVELOPE_FIELDS]
+    fields = [F.when(bound, as_written(F.col("msg_value"), f, member(F.col("_m"), f))).alias(f) for f in ENVELOPE_FIELDS]
     ex_data = F.when(F.col("reject_reason").isNull(), member(content_members, "ex_data")).alias("ex_data")
     keep = [c for c in messages.columns if c not in ENVELOPE_FIELDS + ["reject_reason", "ex_data"]]
     return staged.select(*keep, *fields, "reject_reason", ex_data)

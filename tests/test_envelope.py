@@ -91,3 +91,17 @@ def test_decode_keeps_every_record(spark, odd):
     assert len(got) == len(t["offset"])
     expected = sorted((None if v is None else v.decode("utf-8", "replace")) or "" for v in t["value"])
     assert sorted(r.msg_value or "" for r in got) == expected
+
+
+def test_numbers_keep_their_spelling_and_nan_is_not_json(spark):
+    # Made up for the test: envelope fields that producers send as numbers.
+    long = "12345678901234567890123456789012345678901"
+    texts = {
+        '{"id_card":1.50,"type":1e3,"business_number":%s,"tenant_id":-0.0,"content":{"type":1001}}' % long: ("1.50", "1e3", long, "-0.0"),
+        '{"id_card":"1.50","type":7,"business_number":true,"content":{"id_card":2.50},"ID_CARD":2.5}': ("2.5", "7", "true", None),
+        '{"id_card":NaN,"content":{}}': None,
+        '{"id_card":"1","content":{"ex_data":{"score":Infinity}}}': None,
+    }
+    rows = parse_messages(spark.createDataFrame([(t,) for t in texts], "msg_value string")).collect()
+    fields = lambda r: (r.id_card, r.type, r.business_number, r.tenant_id)
+    assert {r.msg_value: None if r.reject_reason == "malformed" else fields(r) for r in rows} == texts
