@@ -24,6 +24,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from reportflow.llm import huffman
 from reportflow.llm.files import NewFile, open_store
 from reportflow.llm.tables import stored
-from reportflow.llm.words import IN_WORD, chunks, span_hashes
+from reportflow.llm.words import IN_WORD, chunks, prime_hashes, span_hashes
 
 MAGIC = b"TOKENS01"
 BLOCK = 512
@@ -43,7 +44,7 @@ FILE_BYTES = 64 << 20
 # Ids that a reader decodes at a time.
 READ_IDS = 4 << 20
 # Most pieces of text whose ids a worker remembers.
-MOST_PIECES = 3_000_000
+MOST_PIECES = 1_000_000
 
 MANIFEST = "part int, number int, uri string, n_docs long, n_tokens long, n_bytes long"
 
@@ -52,8 +53,8 @@ class Pieces:
     """Turns texts into ids, remembering the ids of pieces of text that come again.
 
     A text may be cut before a single space between two characters that are not white space: a
-    byte-level tokenizer never joins anything across such a place. Pieces are known by a 64-bit
-    hash. The memory is bounded; when it is full it starts afresh.
+    byte-level tokenizer never joins anything across such a place. Pieces are known by two hashes of
+    different kinds. The memory is bounded; when it is full it starts afresh.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -64,19 +65,20 @@ class Pieces:
         self.clear()
 
     def clear(self) -> None:
-        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.sizes, self.ids = np.ones(1, np.int64), np.array([self.end_id], np.uint32)  # slot 0: a text's end
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        # Slot 0 is a text's end. A slot's ids are ids[begins[slot]:begins[slot + 1]].
+        self.begins, self.ids = np.array([0, 1]), np.array([self.end_id], np.uint32)
 
     def learn(self, keys: np.ndarray, texts: list[str]) -> None:
+        """Remember the ids of new texts; ``keys`` are in order."""
         if len(self.keys) > MOST_PIECES:
             self.clear()
-        found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        slots = len(self.sizes) + np.arange(len(found))
-        self.sizes = np.append(self.sizes, [len(x) for x in found])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        keys, slots = np.append(self.keys, keys), np.append(self.slots, slots)
-        order = np.argsort(keys)
-        self.keys, self.slots = keys[order], slots[order]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        slots = np.arange(len(self.begins) - 1, len(self.begins) - 1 + len(found), dtype=np.int32)
+        self.begins = np.append(self.begins, self.begins[-1] + np.cumsum([len(x) for x in found]))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
 
     def slots_of(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key, or -1."""
@@ -95,7 +97,7 @@ class Pieces:
         cut[bounds] = True
         starts = np.flatnonzero(cut[:-1])
         ends = np.append(starts[1:], len(data))
-        keys, first, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        keys, first, piece = np.unique(span_hashes(data, starts, ends) ^ (prime_hashes(data, starts, ends) << np.uint64(33)), return_index=True, return_inverse=True)
         slots = self.slots_of(keys)
         new = np.flatnonzero(slots < 0)
         if len(new):
@@ -107,8 +109,8 @@ class Pieces:
                 return self.encode(data, bounds)
         n_pieces = np.searchsorted(starts, bounds)
         order = np.insert(slots[piece], n_pieces[1:], 0)
-        sizes = self.sizes[order]
-        begins = (np.cumsum(self.sizes) - self.sizes)[order]
+        begins = self.begins[order]
+        sizes = self.begins[order + 1] - begins
         ends = np.cumsum(sizes)
         ids = self.ids[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(begins - (ends - sizes), sizes)]
         last = n_pieces[1:] + np.arange(len(bounds) - 1)

@@ -36,6 +36,7 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C
 LOWER_CODES = BYTE_CODES.copy()
 LOWER_CODES[65:91] = BYTE_CODES[97:123]
 BASE = 0x9E3779B97F4A7C15 | 1
+PRIME, PRIME_BASE = (1 << 31) - 1, 1_220_703_125
 GRAM_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -47,6 +48,29 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+@lru_cache(maxsize=1)
+def _prime_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of PRIME_BASE and of its inverse modulo PRIME."""
+    tables = []
+    for base in (PRIME_BASE, pow(PRIME_BASE, -1, PRIME)):
+        powers, n = np.ones(size, np.uint64), 1
+        while n < size:  # each step doubles the part that is filled
+            more = min(n, size - n)
+            powers[n : n + more] = powers[:more] * np.uint64(pow(base, n, PRIME)) % np.uint64(PRIME)
+            n += more
+        tables.append(powers)
+    return tables[0], tables[1]
+
+
+def prime_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A second, independent hash of each span: a polynomial modulo a prime. Texts can be built
+    that agree in ``span_hashes``, whose modulus is a power of two; these tell them apart."""
+    up, down = _prime_powers(max(len(data), CHUNK_BYTES) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * up[: len(data)] % np.uint64(PRIME), out=sums[1:])
+    return (sums[ends] - sums[starts]) % np.uint64(PRIME) * down[starts] % np.uint64(PRIME)
+
+
 @dataclass
 class Words:
     """The words of some texts: byte ranges ``starts`` to ``ends`` in ``data``.
