@@ -26,6 +26,8 @@ FILE_BYTES = 1 << 30
 # rows than a shard should have is counted again in 2 ** FINER_BITS parts.
 BINS = 4096
 FINER_BITS = 6
+# Payload bytes per shard, at most, where keys are spread evenly.
+SHARD_BYTES = 1 << 30
 DATE = "1970-01-01T00:00:00Z"
 RECORD_IDS = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard namespace for URLs
 READ_BYTES = 64 << 10
@@ -40,16 +42,27 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(key: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str = DATE) -> bytes:
-    """One gzip-compressed record. The same page always gives the same bytes."""
-    target = "".join((url or "about:blank").splitlines()).strip() or "about:blank"
+def target_uri(url: str | None) -> str:
+    return "".join((url or "about:blank").splitlines()).strip() or "about:blank"
+
+
+def record_id(key: int | None, target: str, digest: str) -> str:
+    return f"<{uuid.uuid5(RECORD_IDS, f'{key} {target} {digest}').urn}>"
+
+
+def record(key: int | None, url: str | None, payload: bytes, original: tuple[int, str | None] | None = None, date: str = DATE) -> bytes:
+    """One gzip-compressed record. The same page always gives the same bytes.
+
+    ``original`` is the key and URL of the page that stores the same payload.
+    """
+    target = target_uri(url)
     digest = payload_digest(payload)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    revisit = refers_to is not None
+    revisit = original is not None
     block = http if revisit else http + payload
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<{uuid.uuid5(RECORD_IDS, f'{key} {target} {digest}').urn}>",
+        "WARC-Record-ID": record_id(key, target, digest),
         "WARC-Date": date,
         "WARC-Target-URI": target,
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -58,7 +71,14 @@ def record(key: int | None, url: str | None, payload: bytes, refers_to: int | No
         "Content-Length": len(block),
     }
     if revisit:
-        headers |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", "Refers-To-Page": refers_to}
+        stored_at = target_uri(original[1])
+        headers |= {
+            "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+            "WARC-Refers-To": record_id(original[0], stored_at, digest),
+            "WARC-Refers-To-Target-URI": stored_at,
+            "WARC-Refers-To-Date": date,
+            "Refers-To-Page": original[0],
+        }
     if key is not None:
         headers["Page"] = key
     head = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in headers.items()) + "\r\n"
@@ -68,9 +88,10 @@ def record(key: int | None, url: str | None, payload: bytes, refers_to: int | No
 
 def _writer(folder: str, file_bytes: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come in order of shard and key; a page's reference comes just before the page."""
+        """Rows come in order of shard and key; the references of a key come just before its pages.
+        A reference has the digest of the payload that another page stores, and that page's URL."""
         file, digest, shard, number, n_records = None, None, None, 0, 0
-        page, refers_to = None, None
+        page, originals = None, {}
 
         def close() -> pa.RecordBatch:
             file.commit()
@@ -79,8 +100,10 @@ def _writer(folder: str, file_bytes: int) -> Callable:
 
         for batch in batches:
             for own, key, first, url, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if key != page:
+                    page, originals = key, {}
                 if first is not None:
-                    page, refers_to = key, first
+                    originals[html] = (first, url)
                     continue
                 if file and (own != shard or file.size >= file_bytes):
                     yield close()
@@ -88,7 +111,8 @@ def _writer(folder: str, file_bytes: int) -> Callable:
                 if not file:
                     shard, n_records, digest = own, 0, hashlib.sha1()
                     file = NewFile(folder, f"pages-{shard:06d}-{number:06d}.warc.gz")
-                data = record(key, url, (html or "").encode(), refers_to if key is not None and key == page else None)
+                payload = (html or "").encode()
+                data = record(key, url, payload, originals.get(hashlib.sha1(payload).hexdigest()) if originals else None)
                 file.write(data)
                 digest.update(data)
                 n_records += 1
@@ -135,23 +159,25 @@ def write_warc_files(pages: DataFrame, folder: str, key: str = "page_id", url: s
     """Write one record per page and return the manifest, one row per file in order.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the
-    smallest key is a response and the others revisit it; all other pages are responses. Rows
+    smallest key is a response and the others revisit it; all other pages are responses. Pages that
+    share a key but not a payload are judged one by one. Rows
     that share that smallest key are all responses. A null payload counts as empty. Pages with a
     null key are responses, are spread over all shards and come first there. Files are complete once they have their name; a
     reader takes the files that the manifest lists.
     """
     payload = F.coalesce(F.col(html).cast("string"), F.lit(""))
-    own = pages.select(F.col(key).cast("long").alias("key"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
+    own = pages.select(F.col(key).cast("long").alias("key"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"), F.col(url).cast("string").alias("url"))
     own = stored(own, "warc-digests")
-    shards = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = own.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    shards = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
     edges = _shards(own.select("key"), shards)
     repeated = own.where((F.col("size") >= min_revisit_bytes) & F.col("key").isNotNull())
-    firsts = stored(repeated.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "warc-firsts")
-    revisits = repeated.join(firsts, "digest").where("key > first").select("key", "first").distinct()
+    firsts = stored(repeated.groupBy("digest").agg(F.min(F.struct("key", "url")).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", F.col("first.key").alias("first"), F.col("first.url").alias("first_url")), "warc-firsts")
+    revisits = repeated.select("key", "digest").join(firsts, "digest").where("key > first").distinct()
 
     shard = F.coalesce(F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e <= F.col("key"))), F.lit(0)) if edges else F.lit(0)
     nothing = F.lit(None)
-    rows = revisits.select("key", "first", nothing.cast("string").alias("url"), nothing.cast("string").alias("html")).unionByName(
+    rows = revisits.select("key", "first", F.col("first_url").alias("url"), F.col("digest").alias("html")).unionByName(
         pages.select(F.col(key).cast("long").alias("key"), nothing.cast("long").alias("first"), F.col(url).cast("string").alias("url"), F.col(html).cast("string").alias("html"))
     )
     spread = F.pmod(F.xxhash64("url", "html"), F.lit(shards)) + 1  # as the first key's shard is 1
