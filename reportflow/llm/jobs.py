@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,9 +82,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, with the personal data in their texts replaced by pseudonyms.
 
-    The secret comes from ``PSEUDONYM_KEY``; keep it to have the same pseudonyms next time.
+    The secret comes from ``PSEUDONYM_KEY``; keep it to have the same pseudonyms next time. Without
+    it each run draws a secret of its own, so values are linked only within the run.
     """
-    secret = os.environ.get("PSEUDONYM_KEY", "reportflow")
+    secret = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
     return pseudonyms.pseudonymise(table(spark, data_dir, "documents").select("doc_id", "text"), secret)
 
 

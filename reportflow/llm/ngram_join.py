@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.llm.tables import stored
+from reportflow.llm.tables import stored, unused
 from reportflow.llm.words import LOWER_CODES, Words, chunks, grams, mix
 from reportflow.operators.graph import components
 
@@ -319,6 +319,7 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     groups = similar_documents(docs.select(own.alias("row"), F.col(text).alias("text")), "row", "text", size, percent)
     groups = groups.groupBy("row").agg(F.min("group_key").alias("first"), F.count("*").alias("n"))
     marked = stored(groups.where("row != first or n > 1"), "ngram-drops")
-    kept = docs.withColumn("_row", own).join(marked.select(F.col("row").alias("_row")), "_row", "left_anti").drop("_row")
-    again = docs.withColumn("_row", own).join(marked.where("row = first").select(F.col("row").alias("_row")), "_row", "left_semi")
-    return kept.unionByName(again.dropDuplicates(["_row"]).drop("_row")).select(docs.columns)
+    name = unused(docs, "_row")
+    kept = docs.withColumn(name, own).join(marked.select(F.col("row").alias(name)), name, "left_anti").drop(name)
+    again = docs.withColumn(name, own).join(marked.where("row = first").select(F.col("row").alias(name)), name, "left_semi")
+    return kept.unionByName(again.dropDuplicates([name]).drop(name)).select(docs.columns)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportflow.llm.tables import unused
+
 ROUNDS = 8
 BYTE = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 PATTERNS = {
@@ -139,12 +141,13 @@ def pseudonymise(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     stays null, with ``n_replaced`` 0. Numbers that fail their check (a card number's last
     digit, a date that does not exist) are not personal data and stay.
     """
+    old, new = unused(docs, "_found"), unused(docs, "_new")
     found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
-    split = docs.withColumn("_found", F.when(F.col(text).rlike("[0-9@]"), found))
-    named = split.withColumn("_new", F.transform("_found", lambda x: pseudonym(x, secret)))
+    split = docs.withColumn(old, F.when(F.col(text).rlike("[0-9@]"), found))
+    named = split.withColumn(new, F.transform(old, lambda x: pseudonym(x, secret)))
     around = F.split(F.col(text), ANY, -1)
-    joined = F.concat_ws("", F.flatten(F.zip_with(around, "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
-    return named.withColumn("n_replaced", F.when(F.size("_found") > 0, changed).otherwise(0)).withColumn(
-        text, F.when(F.size("_found") > 0, joined).otherwise(F.col(text))
-    ).drop("_found", "_new")
+    joined = F.concat_ws("", F.flatten(F.zip_with(around, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
+    changed = F.size(F.filter(F.zip_with(old, new, lambda a, b: a != b), lambda x: x))
+    return named.withColumn("n_replaced", F.when(F.size(old) > 0, changed).otherwise(0)).withColumn(
+        text, F.when(F.size(old) > 0, joined).otherwise(F.col(text))
+    ).drop(old, new)

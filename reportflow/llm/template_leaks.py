@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.llm.tables import stored
+from reportflow.llm.tables import stored, unused
 
 WINDOW = 8
 # A document holds a question if it has this share of the question's windows in one place, or this
@@ -229,5 +229,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold no benchmark question, with their own columns."""
-    leaks = stored(find_leaks(docs, benchmark, key, text).select(F.col("row_key").alias("_leak")).distinct(), "leaks")
-    return docs.join(leaks, row_key(key, text) == F.col("_leak"), "left_anti")
+    name = unused(docs, "_leak")
+    leaks = stored(find_leaks(docs, benchmark, key, text).select(F.col("row_key").alias(name)).distinct(), "leaks")
+    return docs.join(leaks, row_key(key, text) == F.col(name), "left_anti")

@@ -49,6 +49,42 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     assert token_files.read_digests(spark, empty).count() == 0
 
 
+def test_words_built_to_collide_get_their_own_ids(spark):
+    """A word of 1,024 letters and its mirror agree in any polynomial hash modulo a power of two."""
+    from tokenizers import Tokenizer
+
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = token_files.read_digests(spark, token_files.write_token_files(docs, TOKENIZER, work_dir(spark, "tokens"))).orderBy("doc_id").collect()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    ids = [[*tokenizer.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+    assert [r.ids_crc32 for r in found] == [zlib.crc32(np.array(i, "<u4").tobytes()) for i in ids]
+
+
+def test_pages_that_share_a_key_keep_their_own_payloads(spark):
+    pages = [(1, "http://a.org/", "same"), (2, "http://b.org/", "same"), (2, "http://c.org/", "only here"), (2, "http://d.org/", "same"), (3, None, "only here"), (1, "http://e.org/", "same")]
+    manifest = warc_files.write_warc_files(spark.createDataFrame(pages, "page_id long, url string, html string"), work_dir(spark, "warc"))
+    found = Counter((r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in warc_files.read_warc_files(spark, manifest).collect())
+    assert found == {(1, "response", None, 4): 2, (2, "revisit", 1, 4): 2, (2, "response", None, 9): 1, (3, "revisit", 2, 9): 1}
+    records = [r for m in manifest.collect() for r in warc_files.read_records(m.uri)]
+    assert Counter(block.partition(b"\r\n\r\n")[2] for h, block in records if h["WARC-Type"] == "response") == {b"same": 2, b"only here": 1}
+    stored = {h["WARC-Record-ID"]: h["WARC-Target-URI"] for h, _ in records if h["WARC-Type"] == "response"}
+    assert all(stored[h["WARC-Refers-To"]] == h["WARC-Refers-To-Target-URI"] for h, _ in records if h["WARC-Type"] == "revisit")
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    from reportflow.llm import ngram_join, pseudonyms, template_leaks
+
+    text = "Made up for the test: write to ann@example.org before the second of May please"
+    docs = spark.createDataFrame([(1, text, 1, 2, 3, 4)], "doc_id long, text string, _row int, _leak int, _found int, _new int")
+    questions = spark.createDataFrame([(1, "What is the boiling point of water at sea level in degrees?")], "item_id long, text string")
+    assert ngram_join.one_of_each_group(docs).collect() == docs.collect()
+    assert template_leaks.without_leaks(docs, questions).collect() == docs.collect()
+    changed = pseudonyms.pseudonymise(docs, "secret").first()
+    assert changed.n_replaced == 1 and changed["_found"] == 3 and changed["_new"] == 4
+
+
 def test_warc_files_give_back_every_page(spark):
     pages = {3: "<p>a</p>", 1: "<p>a</p>", 2: "", 5: None, 4: "é\r\n\r\nWARC/1.1\r\n", 9: "<p>a</p>", 7: "x" * 300_000}
     frame = spark.createDataFrame([(k, None if k == 4 else f"http://a.org/{k}\r\nx", v) for k, v in pages.items()], "page_id long, url string, html string")
