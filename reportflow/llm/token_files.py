@@ -44,7 +44,13 @@ FILE_BYTES = 64 << 20
 # Ids that a reader decodes at a time.
 READ_IDS = 4 << 20
 # Most pieces of text whose ids a worker remembers.
-MOST_PIECES = 1_000_000
+MOST_PIECES = 2_000_000
+
+# Bytes of the white space characters beyond ASCII, such as U+00A0 and U+3000: the first ones, the
+# last but one, and the last. No text is cut beside characters that may be among them.
+WIDE_SPACE_STARTS = [0xC2, 0xE1, 0xE2, 0xE3]
+WIDE_SPACE_MIDDLES = [0x80, 0x81, 0x9A, 0xC2]
+WIDE_SPACE_ENDS = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 
 MANIFEST = "part int, number int, uri string, n_docs long, n_tokens long, n_bytes long"
 
@@ -62,6 +68,11 @@ class Pieces:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
+        # Bytes of text per id: a byte-level vocabulary has one character per byte, added tokens are plain text.
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(with_added_tokens=True) + 1, np.int64)
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items():
+            self.widths[i] = len(token.encode()) if i in added else len(token)
         self.clear()
 
     def clear(self) -> None:
@@ -69,17 +80,40 @@ class Pieces:
         # Slot 0 is a text's end. A slot's ids are ids[begins[slot]:begins[slot + 1]].
         self.begins, self.ids = np.array([0, 1]), np.array([self.end_id], np.uint32)
 
-    def learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        """Remember the ids of new texts; ``keys`` are in order."""
+    def learn(self, keys: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Remember the ids of new pieces of ``raw``; ``keys`` are in order."""
         if len(self.keys) > MOST_PIECES:
             self.clear()
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        slots = np.arange(len(self.begins) - 1, len(self.begins) - 1 + len(found), dtype=np.int32)
-        self.begins = np.append(self.begins, self.begins[-1] + np.cumsum([len(x) for x in found]))
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
+        ids, sizes = self.tokenized([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+        slots = np.arange(len(self.begins) - 1, len(self.begins) - 1 + len(keys), dtype=np.int32)
+        self.begins = np.append(self.begins, self.begins[-1] + np.cumsum(sizes))
+        self.ids = np.append(self.ids, ids)
         at = np.searchsorted(self.keys, keys)
         self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
 
+    def tokenized(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and the number of ids of each.
+
+        Pieces from within texts are tokenized as one text, which costs much less than one by one:
+        they could have stood in it, as each begins with a single space. The bytes that the ids stand
+        for then show where each piece ends.
+        """
+        inner = np.array([len(x) > 1 and x[0] == 32 and bool(IN_WORD[x[1]]) and bool(IN_WORD[x[-1]]) for x in pieces])
+        joined = b"".join(x for x, own in zip(pieces, inner, strict=True) if own)
+        found = np.array(self.tokenizer.encode_batch_fast([joined.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, np.int64)
+        ends = np.cumsum([len(x) for x, own in zip(pieces, inner, strict=True) if own], dtype=np.int64)
+        covered = np.cumsum(self.widths[found])
+        last = np.searchsorted(covered, ends)
+        if len(ends) and (covered[-1] != ends[-1] or (covered[last] != ends).any()):
+            inner[:] = False  # the tokenizer changes texts, so its ids do not show their bytes
+            found, last = found[:0], last[:0]
+        alone = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x, own in zip(pieces, inner, strict=True) if not own], add_special_tokens=False)]
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[inner], sizes[~inner] = np.diff(last + 1, prepend=0), [len(x) for x in alone]
+        ids, from_joined = np.zeros(sizes.sum(), np.uint32), np.repeat(inner, sizes)
+        ids[from_joined], ids[~from_joined] = found, np.fromiter(chain.from_iterable(alone), np.uint32)
+        return ids, sizes
+
     def slots_of(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key, or -1."""
         if not len(self.keys):
@@ -91,7 +125,9 @@ class Pieces:
         """The ids of all texts, each with its end id, and the number of ids per text."""
         solid = IN_WORD[data]
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = (data[1:-1] == 32) & solid[:-2] & solid[2:]
+        cut[1:-2] = (data[1:-1] == 32) & solid[:-2] & solid[2:] & ~np.isin(data[2:], WIDE_SPACE_STARTS)
+        after = np.flatnonzero(cut[2:]) + 2
+        cut[after] = ~(np.isin(data[after - 1], WIDE_SPACE_ENDS) & np.isin(data[after - 2], WIDE_SPACE_MIDDLES))
         inner = bounds[1:-1]
         cut[inner] = cut[np.maximum(inner - 1, 0)] = False  # white space at a text's border has no neighbour
         cut[bounds] = True
@@ -103,7 +139,7 @@ class Pieces:
         if len(new):
             raw = data.tobytes()
             at = first[new]
-            self.learn(keys[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[at], ends[at], strict=True)])
+            self.learn(keys[new], raw, starts[at], ends[at])
             slots = self.slots_of(keys)
             if (slots < 0).any():  # the memory started afresh
                 return self.encode(data, bounds)
