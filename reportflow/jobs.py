@@ -248,6 +248,23 @@ def resume_from_stored_offsets(
     return resume_from_offsets(read_messages(spark, table(data_dir, "credit_records"), topic), offsets, topic)
 
 
+def resume_landed_log(spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, topic: str = REPORT_TOPIC, n_slices: int = 4) -> DataFrame:
+    """Messages at or after the group's stored positions, from a log that landed over time.
+
+    The log arrives in ``n_slices`` slices. An index of the offsets in each file tells which files
+    to open."""
+    from reportflow.plans.landing import land_in_slices
+    from reportflow.plans.offset_index import index_new_files, records_from_offsets
+    from reportflow.session import work_dir
+
+    root = work_dir(spark, "landed")
+    for _ in land_in_slices(spark, table(data_dir, "credit_records"), f"{root}/log", n_slices):
+        index_new_files(spark, f"{root}/log", f"{root}/index")
+    offsets = stored_offsets(spark, data_dir, group, topic)
+    records = records_from_offsets(spark, f"{root}/index", offsets, topic).where(F.col("topic") == topic)
+    return once(resume_from_offsets(decode(records), offsets, topic))
+
+
 def commit_offsets(
     spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, topic: str = REPORT_TOPIC, offsets_path: str | None = None
 ) -> DataFrame:
@@ -442,6 +459,14 @@ def grade_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration(once(valid.select(*POSITION, "ts", "type", key.alias("row_key"), grade(F.col("ex_data")).alias("grade"))))
 
 
+def report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each new report changed against the one it replaced, per field and account."""
+    from reportflow.operators.differences import report_differences as differences_of
+
+    cells = cells_of(valid_reports(spark, data_dir, keep_copies=True)).select("row_key", *POSITION, "ts", "report")
+    return differences_of(once(cells))
+
+
 # --- the report store -----------------------------------------------------------------------
 
 
