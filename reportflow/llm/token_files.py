@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from reportflow.llm import huffman
 from reportflow.llm.files import NewFile, open_store
-from reportflow.llm.tables import stored
+from reportflow.llm.tables import small_batches, stored
 from reportflow.llm.words import IN_WORD, chunks, prime_hashes, span_hashes
 
 MAGIC = b"TOKENS01"
@@ -44,7 +44,7 @@ FILE_BYTES = 64 << 20
 # Ids that a reader decodes at a time.
 READ_IDS = 4 << 20
 # Most pieces of text whose ids a worker remembers.
-MOST_PIECES = 2_000_000
+MOST_PIECES = 1_000_000
 
 # Bytes of the white space characters beyond ASCII, such as U+00A0 and U+3000: the first ones, the
 # last but one, and the last. No text is cut beside characters that may be among them.
@@ -274,7 +274,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, key: st
     kind = "<u2" if n_ids <= 1 << 16 else "<u4"
     read = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     rows = read.mapInArrow(_tokenized(tokenizer_json, end_id, kind, n_ids), "key long, ids binary, counts binary")
-    rows = stored(rows, "token-ids", "zstd")
+    with small_batches(docs.sparkSession):
+        rows = stored(rows, "token-ids", "zstd")
     ids, totals = rows.where("ids is not null").select("key", "ids"), rows.where("counts is not null").select("counts")
     counts = np.zeros(n_ids, np.int64)
     for row in totals.mapInArrow(_counted, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
