@@ -49,7 +49,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
     staged = staged.withColumn("reject_reason", reason)
     bound = F.col("reject_reason").isNull() | (F.col("reject_reason") == "missing_content")
-    fields = [F.when(bound, as_written(F.col("msg_value"), f, member(F.col("_m"), f))).alias(f) for f in ENVELOPE_FIELDS]
+    # Looked up in a step of its own: each value is used several times below, and found only once.
+    staged = staged.withColumns({f"_{f}": member(F.col("_m"), f) for f in ENVELOPE_FIELDS})
+    fields = [F.when(bound, as_written(F.col("msg_value"), f, F.col(f"_{f}"))).alias(f) for f in ENVELOPE_FIELDS]
     ex_data = F.when(F.col("reject_reason").isNull(), member(content_members, "ex_data")).alias("ex_data")
     keep = [c for c in messages.columns if c not in ENVELOPE_FIELDS + ["reject_reason", "ex_data"]]
     return staged.select(*keep, *fields, "reject_reason", ex_data)

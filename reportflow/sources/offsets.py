@@ -70,3 +70,22 @@ def resume_from_offsets(messages: DataFrame, offsets: DataFrame, topic: str) ->
     rows = messages.where(F.col("topic") == topic).join(seek, "part_id", "left")
     kept = rows.where(F.col("_from").isNull() | (F.col("msg_offset") >= F.col("_from")))
     return kept.drop("_from").select(*messages.columns)
+
+
+def start_positions(offsets: DataFrame, groups: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Where each group starts to read each topic, as the ``startingOffsets`` of Spark's Kafka source.
+
+    ``offsets`` are the stored positions, ``groups`` the consumer groups (``group_id``), ``partitions``
+    the partitions that exist (``topic, part_id``, each once). Every group is paired with every topic:
+    ``latest`` where it stored nothing for the topic, else its next offset per partition, or -2 (the
+    earliest message kept) where that is missing or unreadable. Stored offsets outside the retained
+    log are passed on as they are, so that lost messages surface.
+    """
+    known = offsets.select("group_id", "topic", "part_id", "next_offset")
+    started = known.groupBy("group_id", "topic").agg(F.lit(True).alias("started"))
+    start = F.struct("part_id", F.coalesce("next_offset", F.lit(-2)).alias("start"))
+    # Pairs of groups and partitions are what the result lists.
+    listed = partitions.crossJoin(groups).join(known, ["group_id", "topic", "part_id"], "left").groupBy("group_id", "topic").agg(F.sort_array(F.collect_list(start)).alias("starts"))
+    by_partition = F.map_from_entries(F.transform("starts", lambda s: F.struct(s["part_id"].cast("string"), s["start"])))
+    positions = F.when(F.col("started"), F.to_json(F.create_map("topic", by_partition))).otherwise("latest")
+    return listed.join(started, ["group_id", "topic"], "left").select("group_id", "topic", positions.alias("positions"))

@@ -98,6 +98,13 @@ def stream_kafka(
     return reader.load().select(*[c.split(" ")[0] for c in RECORD_SCHEMA.split(", ")])
 
 
+def stream_for_group(spark: SparkSession, bootstrap_servers: str, positions: DataFrame, group: str, topic: str) -> DataFrame:
+    """Streaming read of a topic from where ``group`` stopped; ``positions`` as ``start_positions``
+    gives them. Needs the Kafka connector on the classpath."""
+    own = positions.where((F.col("group_id") == group) & (F.col("topic") == topic)).first()
+    return stream_kafka(spark, bootstrap_servers, topic, own.positions if own else "latest")
+
+
 def decode_messages(records: DataFrame) -> DataFrame:
     """Records to text messages, one per record, keeping position and time.
 

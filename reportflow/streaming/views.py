@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reportflow.functions.keys import composite_key, row_key
 from reportflow.operators.cells import report_cells
 from reportflow.operators.envelope import REJECT_COLUMNS, VALID_COLUMNS, parse_messages, rejected_messages, valid_messages
 from reportflow.operators.latest import write_order
@@ -297,3 +298,36 @@ def read_subject_sessions(spark: SparkSession, root: str) -> DataFrame:
         F.col("n").alias("n_messages"),
         F.size("types").cast("bigint").alias("n_types"),
     )
+
+
+# --- deliveries ------------------------------------------------------------------------------
+
+
+def count_announcements(events: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Count status events per tenant and row key, one table per trigger.
+
+    ``events`` is a stream of status events (``key``, ``value``), each sent once. A trigger that runs
+    again replaces its table, so no state is kept between triggers; see ``announced``."""
+    member = lambda name: F.get_json_object("value", f"$.{name}")
+    named = events.select(member("tenantId").alias("tenant_id"), row_key(composite_key(F.col("key"), member("businessNumber"))).alias("row_key"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch.groupBy("tenant_id", "row_key").agg(F.count("*").alias("n_events")), f"{root}/announced/batch_id={batch_id}")
+
+    _run(named, write, checkpoint, "append", trigger)
+
+
+def announced(spark: SparkSession, root: str) -> DataFrame:
+    """Status events so far per tenant and row key."""
+    counts = read_or_none(spark, f"{root}/announced")
+    if counts is None:
+        return spark.createDataFrame([], "tenant_id string, row_key string, n_events bigint")
+    return counts.groupBy("tenant_id", "row_key").agg(F.sum("n_events").alias("n_events"))
+
+
+def deliveries(announcements: DataFrame, reports: DataFrame) -> DataFrame:
+    """The newest stored report behind each announcement, per tenant it was announced to.
+
+    ``reports`` are the current ones with ``row_key``, ``report`` and the ``tenant_id`` that wrote them."""
+    current = reports.select("row_key", "report", F.col("tenant_id").alias("_writer"))
+    return announcements.join(current, "row_key").select("tenant_id", "row_key", "report", "n_events", (~F.col("tenant_id").eqNullSafe(F.col("_writer"))).alias("other_tenant"))
