@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.functions.text import decode_utf8
+from reportflow.plans.snapshots import write_and_read
 
 # Columns of a record as Spark's Kafka source delivers them.
 RECORD_SCHEMA = (
@@ -129,20 +130,26 @@ def distinct_positions(df: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Keep each captured record once. Copies of a position are whole-row copies.
+    """Keep each captured record once; ``records`` must be read from files.
 
-    ``distinct`` groups on the columns themselves, so Spark plans a hash aggregate with a
-    map-side partial step: repeated copies collapse before the shuffle, and no sort is needed.
+    Copies are told apart by their place in the files (as a 64-bit hash, which an aggregate can keep
+    without sorting). The positions captured more than once are written first, with the place of one
+    copy each: a narrow table, usually small. The planner then knows its size, and the records
+    themselves are not shuffled to find copies.
     """
-    return records.distinct()
+    key = ["topic", "partition", "offset"]
+    placed = records.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    repeated = placed.groupBy(*key).agg(F.min("_place").alias("_kept"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    repeated = write_and_read(records.sparkSession, repeated, "repeated_positions")
+    return placed.join(repeated, key, "left").where("_kept is null or _place = _kept").select(*records.columns)
 
 
 def messages(spark: SparkSession, records_path: str, topic: str | None = None, keep_copies: bool = False) -> DataFrame:
     """Decoded messages of the log, each position once, optionally for one topic.
 
     ``keep_copies`` skips the removal of repeated copies. It is for readers whose result does
-    not change when a whole row repeats (a latest-by-position pick); they save a shuffle of the
-    raw log.
+    not change when a whole row repeats (a latest-by-position pick), or who drop copies from a
+    narrower result; they save a look at the positions.
     """
     records = read_records(spark, records_path)
     if topic is not None:

@@ -34,9 +34,10 @@ def test_slice_bounds_reach_the_scan(spark, small):
     assert "GreaterThanOrEqual(offset," in pushed and "LessThan(offset," in pushed
 
 
-def test_dedupe_is_hash_aggregate(spark, small):
+def test_copies_are_dropped_without_sorting_or_shuffling_messages(spark, small):
     plan = _plan(jobs.read_messages(spark, jobs.table(small, "credit_records")))
-    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert "Aggregate" not in plan and "Exchange hashpartitioning" not in plan and "Sort" not in plan
+    assert "BroadcastHashJoin" in plan
 
 
 def test_batch_writer_hooks(spark, small, tmp_path):
@@ -108,6 +109,22 @@ def test_narrow_results_do_not_shuffle_the_messages(spark, small):
         assert exchanges and not any("value#" in line for line in exchanges), query.__name__
 
 
+def test_whole_messages_are_not_shuffled_to_drop_copies(spark, small):
+    for query in (jobs.report_cells, jobs.serialize_payload, jobs.serialize_payload_typed, jobs.extract_strings, jobs.resume_from_stored_offsets):
+        wide = [line for line in _plan(query(spark, small)).splitlines() if "Exchange hashpartitioning" in line and "zk_path" not in line]
+        assert not wide, (query.__name__, wide)
+
+
+def test_one_copy_of_each_record_is_kept(spark, odd, tmp_path):
+    from reportflow.sources.records import distinct_records, read_records
+
+    log = read_records(spark, f"{odd}/credit_records.parquet")
+    log.unionByName(log.sample(0.3, seed=5)).repartition(5).write.parquet(str(tmp_path / "log"))
+    kept = distinct_records(read_records(spark, str(tmp_path / "log")))
+    assert kept.columns == log.columns
+    assert kept.exceptAll(log.distinct()).isEmpty() and log.distinct().exceptAll(kept).isEmpty()
+
+
 def test_heavy_keys_read_the_log_once(spark, small):
     assert _plan(jobs.approx_heavy_keys(spark, small)).count("FileScan") == 1
 
