@@ -80,35 +80,38 @@ class Pieces:
         # Slot 0 is a text's end. A slot's ids are ids[begins[slot]:begins[slot + 1]].
         self.begins, self.ids = np.array([0, 1]), np.array([self.end_id], np.uint32)
 
-    def learn(self, keys: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Remember the ids of new pieces of ``raw``; ``keys`` are in order."""
+    def learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Remember the ids of new pieces of ``data``; ``keys`` are in order."""
         if len(self.keys) > MOST_PIECES:
             self.clear()
-        ids, sizes = self.tokenized([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+        ids, sizes = self.tokenized(data, starts, ends)
         slots = np.arange(len(self.begins) - 1, len(self.begins) - 1 + len(keys), dtype=np.int32)
         self.begins = np.append(self.begins, self.begins[-1] + np.cumsum(sizes))
         self.ids = np.append(self.ids, ids)
         at = np.searchsorted(self.keys, keys)
         self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
 
-    def tokenized(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def tokenized(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, and the number of ids of each.
 
         Pieces from within texts are tokenized as one text, which costs much less than one by one:
         they could have stood in it, as each begins with a single space. The bytes that the ids stand
         for then show where each piece ends.
         """
-        inner = np.array([len(x) > 1 and x[0] == 32 and bool(IN_WORD[x[1]]) and bool(IN_WORD[x[-1]]) for x in pieces])
-        joined = b"".join(x for x, own in zip(pieces, inner, strict=True) if own)
-        found = np.array(self.tokenizer.encode_batch_fast([joined.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, np.int64)
-        ends = np.cumsum([len(x) for x, own in zip(pieces, inner, strict=True) if own], dtype=np.int64)
+        lengths = ends - starts
+        inner = (lengths > 1) & (data[starts] == 32) & IN_WORD[data[np.minimum(starts + 1, len(data) - 1)]] & IN_WORD[data[ends - 1]]
+        own = lengths[inner]
+        stops = np.cumsum(own)
+        joined = data[np.arange(own.sum()) + np.repeat(starts[inner] - (stops - own), own)].tobytes().decode("utf-8", "replace")
+        found = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int64)
         covered = np.cumsum(self.widths[found])
-        last = np.searchsorted(covered, ends)
-        if len(ends) and (covered[-1] != ends[-1] or (covered[last] != ends).any()):
+        last = np.searchsorted(covered, stops)
+        if len(stops) and (covered[-1] != stops[-1] or (covered[last] != stops).any()):
             inner[:] = False  # the tokenizer changes texts, so its ids do not show their bytes
             found, last = found[:0], last[:0]
-        alone = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x, own in zip(pieces, inner, strict=True) if not own], add_special_tokens=False)]
-        sizes = np.zeros(len(pieces), np.int64)
+        rest = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts[~inner].tolist(), ends[~inner].tolist(), strict=True)]
+        alone = [x.ids for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        sizes = np.zeros(len(starts), np.int64)
         sizes[inner], sizes[~inner] = np.diff(last + 1, prepend=0), [len(x) for x in alone]
         ids, from_joined = np.zeros(sizes.sum(), np.uint32), np.repeat(inner, sizes)
         ids[from_joined], ids[~from_joined] = found, np.fromiter(chain.from_iterable(alone), np.uint32)
@@ -137,9 +140,8 @@ class Pieces:
         slots = self.slots_of(keys)
         new = np.flatnonzero(slots < 0)
         if len(new):
-            raw = data.tobytes()
             at = first[new]
-            self.learn(keys[new], raw, starts[at], ends[at])
+            self.learn(keys[new], data, starts[at], ends[at])
             slots = self.slots_of(keys)
             if (slots < 0).any():  # the memory started afresh
                 return self.encode(data, bounds)
