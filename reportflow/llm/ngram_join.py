@@ -1,21 +1,26 @@
 """Similar documents: a join on the Jaccard similarity of word n-gram sets.
 
 The documents and their n-grams form a sparse 0/1 matrix; the overlap of two documents is an
-entry of that matrix times its transpose. The product is taken in blocks, and only where a pair
-can still reach the threshold:
+entry of that matrix times its transpose. The product is taken in blocks of n-grams, and only
+where a pair can still reach the threshold:
 
 1. Documents with equal sets share one row, so copies never meet each other again.
-2. The matrix is cut into blocks of n-grams. Each block counts in how many rows an n-gram
-   occurs. An n-gram of a single row cannot add to any overlap and is left out.
-3. Each row orders its n-grams from rare to frequent. To reach similarity t, two rows of which
+2. The matrix is cut into blocks of n-grams. Each block counts in which rows an n-gram occurs.
+   An n-gram of a single row cannot add to any overlap and is left out. N-grams that occur in
+   the same rows, such as those of a passage, become one column with their number as its weight.
+3. Each row orders its columns from rare to frequent. To reach similarity t, two rows of which
    one has n n-grams must share one among its first ``n - ceil(t * n) + 1``. Rows whose rare
    n-grams fill that prefix have no partner, and most documents end here.
-4. The rest meet on the n-grams of their prefixes. There, a pair whose sizes leave too little
-   room for the overlap it needs is dropped. Each remaining row is first compared with one
-   pivot row per n-gram; then only rows that are not yet connected are compared with each
-   other. So a group of m near copies costs about m comparisons, not m * m.
-
-No step drops or samples anything: every pair at or above the threshold ends up in one group.
+4. The rest meet on the columns of their prefixes. Each row is first paired with one pivot row
+   per column; then only rows that are not yet connected are paired with each other. So a group
+   of m near copies costs about m pairs, not m * m.
+5. The overlaps of these pairs are added up, first over the prefixes, then over ``PARTS`` blocks
+   of columns. After each step a pair is dropped if its overlap so far, with all that its rows
+   have left, stays below what their sizes ask for.
+
+No step drops or samples anything else: every pair at or above the threshold ends up in one group.
+Rows that share much but are not similar still meet where they share one of their rarest columns,
+so a corpus put together from few passages has many pairs to rule out.
 """
 
 from __future__ import annotations
@@ -42,7 +47,12 @@ GRAM_BYTES = GRAM_BITS // 8
 
 PROFILE = "key string, n_grams long, set_id long, hot_gram long, hot_count long"
 ENTRIES = "block int, counted boolean, grams binary, set_ids binary, sizes binary, counts binary"
-ROWS = "set_id long, n_grams long, n_rare long, shared array<long>"
+# Blocks of columns over which overlaps are added up.
+PARTS = 4
+# A column is its id with its weight in the last bits; a heavier one becomes several.
+WEIGHT_BITS = 15
+MOST_WEIGHT = (1 << WEIGHT_BITS) - 1
+ROWS = "set_id long, n_grams long, n_rare long, gram array<long>, position array<long>, " + ", ".join(f"part_{k} array<long>, left_{k} long" for k in range(PARTS))
 
 
 def gram_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,7 +158,7 @@ def _entries(size: int, hot: np.ndarray, hot_counts: np.ndarray, blocks: int) ->
             rest = ~known
             yield _cut(((found[rest] >> np.uint64(16)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64), found[rest], ids[rest], sizes[rest], None, False)
             if known.any():
-                yield _cut(_row_block(ids[known], blocks), found[known], ids[known], sizes[known], hot_counts[at[known]], True)
+                yield _cut(_row_block(ids[known], blocks), found[known] & ~np.uint64(1), ids[known], sizes[known], hot_counts[at[known]], True)
 
         for batch in batches:
             seen: set[int] = set()
@@ -180,7 +190,10 @@ def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _shared_entries(blocks: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        """Of one block of n-grams, those that at least two rows hold, with their row counts."""
+        """Of one block of n-grams, those that at least two rows hold, with their row counts.
+
+        Each is named by the rows that hold it, as an odd number; frequent n-grams have even ones.
+        """
         if table.column("counted")[0].as_py():
             return table
         found, ids, sizes = _columns(table)
@@ -196,6 +209,8 @@ def _shared_entries(blocks: int) -> Callable:
         found, ids, sizes = found[first], ids[first], sizes[first]
         starts = np.flatnonzero(np.diff(found, prepend=~found[:1]))
         counts = np.diff(starts, append=len(found))
+        holders = mix(np.add.reduceat(mix(ids.view(np.uint64)), starts) + counts.astype(np.uint64)) if len(starts) else found
+        found = np.repeat(holders >> np.uint64(64 - GRAM_BITS) | np.uint64(1), counts)
         counts = np.repeat(counts, counts)
         keep = counts > 1
         return pa.Table.from_batches([_cut(_row_block(ids[keep], blocks), found[keep], ids[keep], sizes[keep], counts[keep], True)])
@@ -203,74 +218,121 @@ def _shared_entries(blocks: int) -> Callable:
     return run
 
 
+def _weighed(found: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Columns with their weights: which of ``found`` each belongs to, its code and its weight."""
+    weights = np.where(found & np.uint64(1), repeats, 1)  # a frequent n-gram repeats if several tasks sent it
+    pieces = -(-weights // MOST_WEIGHT)
+    at = np.repeat(np.arange(len(found)), pieces)
+    nth = np.arange(len(at)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    weights = np.minimum(weights[at] - nth * MOST_WEIGHT, MOST_WEIGHT)
+    later = mix(found[at] + (nth.astype(np.uint64) << np.uint64(GRAM_BITS))) >> np.uint64(64 - GRAM_BITS)
+    names = np.where(nth > 0, later, found[at])
+    return at, (names << np.uint64(WEIGHT_BITS) | weights.astype(np.uint64)).view(np.int64), weights
+
+
 def _active_rows(percent: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        """Of one block of rows, those that may have a partner, with their shared n-grams."""
+        """Of one block of rows, those that may have a partner, with their columns."""
         found, ids, sizes = _columns(table)
         counts = np.concatenate([np.frombuffer(x, "<i4") for x in table.column("counts").to_pylist()])
         order = np.lexsort((found, counts, ids))
-        found, ids, sizes, counts = found[order], ids[order], sizes[order], counts[order]
+        found, ids, sizes = found[order], ids[order], sizes[order]
         fresh = np.ones(len(ids), bool)
         fresh[1:] = (ids[1:] != ids[:-1]) | (found[1:] != found[:-1])
-        found, ids, sizes = found[fresh], ids[fresh], sizes[fresh].astype(np.int64)
+        first = np.flatnonzero(fresh)
+        at, codes, weights = _weighed(found[first], np.diff(first, append=len(ids)))
+        ids, sizes = ids[first][at], sizes[first][at].astype(np.int64)
         starts = np.flatnonzero(np.diff(ids, prepend=~ids[:1]))
-        shared = np.diff(starts, append=len(ids))
-        n = sizes[starts]
-        rare = n - shared
-        active = rare < n + (-percent * n) // 100 + 1
-        at = np.repeat(active, shared)
-        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(shared[active])).astype(np.int32), pa.array(found[at].view(np.int64)))
-        return pa.table({"set_id": ids[starts][active], "n_grams": n[active], "n_rare": rare[active], "shared": lists})
+        row = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(ids)))
+        n, before = sizes[starts], np.cumsum(weights) - weights
+        rare = n - np.add.reduceat(weights, starts)
+        position = before - before[starts][row] + rare[row]
+        prefix = n + (-percent * n) // 100 + 1
+        active = rare < prefix
+
+        def lists(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
+            chosen = chosen & active[row]
+            ends = np.cumsum(np.bincount(row[chosen], minlength=len(n))[active])
+            return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(values[chosen]))
+
+        early = position < prefix[row]
+        columns = {"set_id": ids[starts][active], "n_grams": n[active], "n_rare": rare[active], "gram": lists(codes, early), "position": lists(position, early)}
+        part = (codes >> (WEIGHT_BITS + 1)) % PARTS
+        for k in range(PARTS):
+            columns[f"part_{k}"] = lists(codes, part == k)
+            columns[f"left_{k}"] = np.bincount(row, weights * (part > k), minlength=len(n))[active].astype(np.int64)
+        return pa.table(columns)
 
     return run
 
 
-def _reachable(a: str, b: str, percent: int) -> Column:
-    """Whether two rows that share the n-gram at these positions can still overlap enough."""
-    room = F.least(F.col(f"{a}.n_grams") - F.col(f"{a}.position"), F.col(f"{b}.n_grams") - F.col(f"{b}.position"))
-    return room * (100 + percent) >= percent * (F.col(f"{a}.n_grams") + F.col(f"{b}.n_grams"))
+def _enough(overlap: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with that many members between them are similar at this overlap."""
+    return overlap * (100 + percent) >= percent * sizes
+
+
+def _reachable(percent: int) -> Column:
+    """Whether rows ``a`` and ``b`` can be similar if they share nothing before this column."""
+    room = F.least(F.col("a.n_grams") - F.col("a.position"), F.col("b.n_grams") - F.col("b.position"))
+    return _enough(room, F.col("a.n_grams") + F.col("b.n_grams"), percent)
+
+
+def _weight(code: Column) -> Column:
+    return code.bitwiseAND(F.lit(MOST_WEIGHT).cast("long"))
 
 
 def _links(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose overlap reaches the threshold, as ``src, dst``."""
-    own = rows.select("set_id", "n_grams", "shared")
-    left = own.select(F.col("set_id").alias("src"), F.col("n_grams").alias("_n"), F.col("shared").alias("_s"))
-    right = own.select(F.col("set_id").alias("dst"), F.col("n_grams").alias("_m"), F.col("shared").alias("_t"))
-    overlap = F.size(F.array_intersect("_s", "_t"))
-    return (
-        pairs.join(left, "src").join(right, "dst")
-        .withColumn("_o", overlap)
-        .where(100 * F.col("_o") >= percent * (F.col("_n") + F.col("_m") - F.col("_o")))
-        .select("src", "dst")
+    """The pairs ``src, dst`` whose overlap, added up block by block, reaches the threshold."""
+    pairs = pairs.select("src", "dst", F.lit(0).cast("long").alias("overlap"))
+    for k in range(PARTS):
+        side = lambda key, mark: rows.select(F.col("set_id").alias(key), F.col("n_grams").alias(f"n_{mark}"), F.col(f"part_{k}").alias(f"part_{mark}"), F.col(f"left_{k}").alias(f"left_{mark}"))
+        ends = [("src", "a"), ("dst", "b")]
+        for key, mark in ends if k % 2 == 0 else ends[::-1]:  # the rows that a block ends with are where the next one begins
+            pairs = pairs.join(side(key, mark), key)
+        shared = F.aggregate(F.array_intersect("part_a", "part_b"), F.lit(0).cast("long"), lambda total, code: total + _weight(code))
+        pairs = pairs.withColumn("overlap", F.col("overlap") + shared)
+        pairs = pairs.where(_enough(F.col("overlap") + F.least("left_a", "left_b"), F.col("n_a") + F.col("n_b"), percent)).select("src", "dst", "overlap")
+    return pairs.select("src", "dst")
+
+
+def _unconnected(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of rows from different groups that may be similar by their prefixes.
+
+    Each column that both hold there is counted once: from a row outside the group of the
+    column's pivot, and if both are outside, from the smaller one.
+    """
+    a_first = F.col("a.set_id") < F.col("b.set_id")
+    ends = lambda side: F.struct(F.col(f"{side}.set_id").alias("id"), F.col(f"{side}.n_grams").alias("n"), (F.col(f"{side}.n_grams") - F.col(f"{side}.position") - _weight(F.col("gram"))).alias("left"))
+    met = (
+        placed.where("outside").alias("a").join(placed.alias("b"), "gram")
+        .where((F.col("a.rep") != F.col("b.rep")) & (~F.col("b.outside") | a_first) & _reachable(percent))
+        .select("gram", F.when(a_first, ends("a")).otherwise(ends("b")).alias("s"), F.when(a_first, ends("b")).otherwise(ends("a")).alias("d"))
     )
+    sums = met.groupBy(F.col("s.id").alias("src"), F.col("d.id").alias("dst")).agg(
+        F.sum(_weight(F.col("gram"))).alias("overlap"), F.max(F.col("s.n") + F.col("d.n")).alias("sizes"), F.min("s.left").alias("left_s"), F.min("d.left").alias("left_d")
+    )
+    return sums.where(_enough(F.col("overlap") + F.least("left_s", "left_d"), F.col("sizes"), percent)).select("src", "dst")
 
 
 def similar_rows(rows: DataFrame, percent: int) -> DataFrame:
     """Connect rows at or above the threshold: ``node`` and ``rep``, one row per connected set."""
-    prefix = F.col("n_grams") + F.floor(-percent * F.col("n_grams") / 100) + 1 - F.col("n_rare")
-    entries = rows.select("set_id", "n_grams", "n_rare", F.posexplode(F.slice("shared", F.lit(1), prefix.cast("int"))).alias("_p", "gram")).select(
-        "gram", "set_id", "n_grams", "n_rare", (F.col("n_rare") + F.col("_p")).alias("position")
-    )
+    entries = rows.select("set_id", "n_grams", "n_rare", F.inline(F.arrays_zip("gram", "position")))
     central = F.struct((F.col("n_rare") / F.col("n_grams")).alias("rare"), "set_id", "n_grams", "position")
     pivots = entries.groupBy("gram").agg(F.min(central).alias("pivot"), F.count("*").alias("n")).where("n > 1").select("gram", "pivot.*")
     pivots = stored(pivots.drop("rare"), "ngram-pivots")
     near = (
         entries.alias("a").join(pivots.alias("b"), "gram")
-        .where((F.col("a.set_id") != F.col("b.set_id")) & _reachable("a", "b", percent))
+        .where((F.col("a.set_id") != F.col("b.set_id")) & _reachable(percent))
         .select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct()
     )
     links = stored(_links(near, rows, percent), "ngram-links")
     groups = stored(components(links), "ngram-groups")
 
     rep = groups.withColumnRenamed("node", "set_id")
-    placed = stored(entries.join(rep, "set_id", "left").withColumn("rep", F.coalesce("rep", "set_id")), "ngram-entries")
     pivot_rep = pivots.join(rep, "set_id", "left").select("gram", F.coalesce("rep", "set_id").alias("pivot_rep"))
-    outside = placed.join(pivot_rep, "gram").where(F.col("rep") != F.col("pivot_rep"))
-    rest = (
-        outside.alias("a").join(placed.alias("b"), "gram")
-        .where((F.col("a.rep") != F.col("b.rep")) & _reachable("a", "b", percent))
-        .select(F.least("a.set_id", "b.set_id").alias("src"), F.greatest("a.set_id", "b.set_id").alias("dst")).distinct()
-    )
+    placed = entries.drop("n_rare").join(rep, "set_id", "left").withColumn("rep", F.coalesce("rep", "set_id")).join(pivot_rep, "gram")
+    placed = stored(placed.withColumn("outside", F.col("rep") != F.col("pivot_rep")).drop("pivot_rep"), "ngram-entries")
+    rest = stored(_unconnected(placed, percent), "ngram-pairs")
     more = stored(_links(rest, rows, percent), "ngram-links")
     return groups if more.isEmpty() else stored(components(links.unionByName(more)), "ngram-groups")
 
