@@ -57,6 +57,20 @@ def test_groups_equal_those_of_all_pairs(spark, words):
         assert {k: r.group_key for k, r in found.items()} == least
 
 
+def test_overlaps_of_documents_made_of_shared_passages(spark, words):
+    """Documents that all share passages, and long ones that share more words than one column can weigh."""
+    rng = random.Random(3)
+    passages = [" ".join(f"p{k}w{j}" for j in range(12)) for k in range(9)]
+    texts = {k: " ".join(sorted(rng.sample(passages, rng.randrange(4, 9)))) + f" own{k}" for k in range(70)}
+    long = [f"x{k}" for k in range(40_000)]
+    texts |= {100: " ".join([*long, "a"]), 101: " ".join([*long, "b"]), 102: " ".join(long[:33_000]), 103: " ".join(["c", *long[:33_500]])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for percent in (60, 85):
+        _, least = _groups(texts, words, 4, percent)
+        found = ngram_join.similar_documents(docs, percent=percent).collect()
+        assert {r.doc_id: r.group_key for r in found} == least
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(1, text, "en", "a", 5), (2, text, "en", "b", 5), (None, text, None, None, None), (3, None, None, "a", 0), (4, "other words here", "en", "a", 1)]
