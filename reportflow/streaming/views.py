@@ -328,6 +328,7 @@ def announced(spark: SparkSession, root: str) -> DataFrame:
 def deliveries(announcements: DataFrame, reports: DataFrame) -> DataFrame:
     """The newest stored report behind each announcement, per tenant it was announced to.
 
-    ``reports`` are the current ones with ``row_key``, ``report`` and the ``tenant_id`` that wrote them."""
+    ``reports`` are the current ones with ``row_key``, ``report`` and the ``tenant_id`` that wrote them.
+    Both tables grow with the keys, so the join shuffles them and never gathers one in memory."""
     current = reports.select("row_key", "report", F.col("tenant_id").alias("_writer"))
-    return announcements.join(current, "row_key").select("tenant_id", "row_key", "report", "n_events", (~F.col("tenant_id").eqNullSafe(F.col("_writer"))).alias("other_tenant"))
+    return announcements.join(current.hint("merge"), "row_key").select("tenant_id", "row_key", "report", "n_events", (~F.col("tenant_id").eqNullSafe(F.col("_writer"))).alias("other_tenant"))

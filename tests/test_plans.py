@@ -173,3 +173,20 @@ def test_kafka_options_and_records(spark):
     status = spark.createDataFrame([("k", "\u00e9", "t", 0, 1)], "key string, value string, topic string, part_id int, msg_offset bigint")
     row = kafka_status_records(status).first()
     assert (bytes(row.key), bytes(row.value)) == (b"k", "\u00e9".encode())
+
+
+def test_deliveries_gather_no_table_in_memory(spark):
+    from reportflow.streaming.views import deliveries
+
+    announced = spark.createDataFrame([("T1", "a", 2), (None, "a", 1)], "tenant_id string, row_key string, n_events bigint")
+    reports = spark.createDataFrame([("a", "{}", "T1")], "row_key string, report string, tenant_id string")
+    found = deliveries(announced, reports)
+    assert "Broadcast" not in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {("T1", "a", "{}", 2, False), (None, "a", "{}", 1, True)}
+
+
+def test_parsed_messages_are_not_taken_for_tiny(spark, small):
+    size = lambda df: df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    log = jobs.read_messages(spark, jobs.table(small, "credit_records"), keep_copies=True).select(*jobs.POSITION)
+    # The position and the key are wider than the position alone.
+    assert size(jobs.status_events(spark, small).select(*jobs.POSITION, "key")) > size(log)
