@@ -190,3 +190,7 @@ def test_parsed_messages_are_not_taken_for_tiny(spark, small):
     log = jobs.read_messages(spark, jobs.table(small, "credit_records"), keep_copies=True).select(*jobs.POSITION)
     # The position and the key are wider than the position alone.
     assert size(jobs.status_events(spark, small).select(*jobs.POSITION, "key")) > size(log)
+
+
+def test_redeliveries_gather_no_table_in_memory(spark, small):
+    assert "Broadcast" not in _plan(jobs.status_redeliveries(spark, small))
