@@ -59,10 +59,18 @@ def newest_per_key(spark: SparkSession, path: str, keys: list[str], columns: lis
     return latest.select(*keys, *[F.col("_r").getField(v).alias(v) for v in values]).select(*columns)
 
 
-def messages_with_watermark(records: DataFrame) -> DataFrame:
-    """Decoded messages with a 12-hour event-time watermark, each position once."""
-    msgs = decode_messages(records).withWatermark("ts", LATENESS)
-    return msgs.dropDuplicatesWithinWatermark(POSITION)
+def messages_with_watermark(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Parsed messages with a 12-hour event-time watermark, each position once: position, ``ts``
+    and ``columns``.
+
+    Copies are removed after parsing, so that only these columns are shuffled and not the texts."""
+    parsed = parse_messages(decode_messages(records).withWatermark("ts", LATENESS))
+    return parsed.select(*POSITION, "ts", *columns).dropDuplicatesWithinWatermark(POSITION)
+
+
+def reports_with_watermark(records: DataFrame, columns: list[str]) -> DataFrame:
+    """The valid ones among ``messages_with_watermark``."""
+    return valid_messages(messages_with_watermark(records, [*columns, "reject_reason"]))
 
 
 # --- replay removal and quarantine ---------------------------------------------------------
@@ -144,13 +152,14 @@ class WindowWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("_at", F.lit(1))
         held = read_or_none(spark, f"{self.root}/open/batch_id={batch_id - 1}")
+        newest = batch  # holds each key once
         if held is not None:
-            rows = rows.unionByName(held.withColumn("_at", F.lit(0)))
-        values = [c for c in batch.columns if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_at").alias("_r"))
-        newest = newest.select(*self.keys, "_r.*").select(*batch.columns).persist()
+            rows = batch.withColumn("_at", F.lit(1)).unionByName(held.withColumn("_at", F.lit(0)))
+            values = [c for c in batch.columns if c not in self.keys]
+            newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_at").alias("_r"))
+            newest = newest.select(*self.keys, "_r.*").select(*batch.columns)
+        newest = newest.persist()
         try:
             last = newest.agg(F.max(F.unix_micros("window_start"))).first()[0]
             closed = F.lit(False) if last is None else F.unix_micros("window_end") <= F.lit(last - LATENESS_MICROS)
@@ -175,7 +184,7 @@ REJECT_RATES = "topic string, window_start timestamp, window_end timestamp, n_me
 def reject_rate_windows(spark: SparkSession, records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Messages and rejects per topic in ten-minute event-time windows, each written once it closes."""
     prepare_streaming(spark)
-    parsed = parse_messages(messages_with_watermark(records))
+    parsed = messages_with_watermark(records, ["reject_reason"])
     counts = parsed.groupBy("topic", F.window("ts", "10 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("reject_reason").isNotNull()).alias("n_rejected")
     )
@@ -187,6 +196,8 @@ def read_reject_rate_windows(spark: SparkSession, root: str) -> DataFrame:
     return read_windows(spark, root, REJECT_RATES)
 
 
+SLICE_MICROS = 10 * 60 * 1_000_000
+SLICES_PER_WINDOW = 6
 TENANT_SUBJECTS = "tenant_id string, window_start timestamp, window_end timestamp, id_card string, n bigint"
 TENANT_COLUMNS = ["tenant_id", "window_start", "window_end", "n_messages", "n_subjects"]
 
@@ -194,24 +205,37 @@ TENANT_COLUMNS = ["tenant_id", "window_start", "window_end", "n_messages", "n_su
 def tenant_hourly_counts(spark: SparkSession, records: DataFrame, root: str, checkpoint: str, topic: str, trigger: dict | None = None) -> None:
     """Stored messages and distinct subjects per tenant in one-hour windows sliding by ten minutes.
 
-    Streaming aggregates cannot count distinct values, so the state is kept per tenant, window
-    and subject; the per-window totals are a grouped view over it.
+    Streaming aggregates cannot count distinct values, so the state is kept per tenant, subject
+    and slice of ten minutes, where each message counts once and not in six windows. The
+    windows are put together from the slices when they are read.
     """
     prepare_streaming(spark)
-    valid = valid_messages(parse_messages(messages_with_watermark(records.where(F.col("topic") == topic))))
-    per_subject = valid.groupBy("tenant_id", F.window("ts", "1 hour", "10 minutes").alias("w"), "id_card").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    valid = reports_with_watermark(records.where(F.col("topic") == topic), ["tenant_id", "id_card"])
+    per_subject = valid.groupBy("tenant_id", F.window("ts", "10 minutes").alias("w"), "id_card").agg(F.count(F.lit(1)).alias("n"))
     updates = per_subject.select(
         "tenant_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "id_card", "n"
     )
     _run(updates, WindowWriter(root, ["tenant_id", "window_start", "id_card"]), checkpoint, trigger=trigger)
 
 
+def hourly_windows(slices: DataFrame) -> DataFrame:
+    """Messages and distinct subjects per tenant and one-hour window, from counts per slice.
+
+    A subject counts in the windows that hold one of its slices but not the slice before it, which
+    is known without comparing the subjects of a window.
+    """
+    numbered = slices.select("tenant_id", "id_card", "n", F.floor(F.unix_micros("window_start") / SLICE_MICROS).alias("_slice"))
+    before = F.lag("_slice").over(Window.partitionBy("tenant_id", "id_card").orderBy("_slice"))
+    spread = numbered.withColumn("_before", before).withColumn("_first", F.explode(F.sequence(F.col("_slice") - (SLICES_PER_WINDOW - 1), "_slice")))
+    new = F.col("id_card").isNotNull() & (F.col("_before").isNull() | (F.col("_before") < F.col("_first")))
+    counts = spread.groupBy("tenant_id", "_first").agg(F.sum("n").alias("n_messages"), F.count_if(new).alias("n_subjects"))
+    start = lambda number: F.timestamp_micros(number * SLICE_MICROS)
+    ends = {"window_start": start(F.col("_first")), "window_end": start(F.col("_first") + SLICES_PER_WINDOW)}
+    return counts.withColumns(ends).select(*TENANT_COLUMNS)
+
+
 def read_tenant_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    return read_windows(spark, root, TENANT_SUBJECTS).groupBy("tenant_id", "window_start").agg(
-        F.first("window_end").alias("window_end"), F.sum("n").alias("n_messages"), F.count("id_card").alias("n_subjects")
-    ).select(*TENANT_COLUMNS)
+    return hourly_windows(read_windows(spark, root, TENANT_SUBJECTS))
 
 
 # --- sessions -------------------------------------------------------------------------------
@@ -280,7 +304,7 @@ class SessionWriter:
 def subject_sessions(spark: SparkSession, records: DataFrame, root: str, checkpoint: str, topic: str, trigger: dict | None = None) -> None:
     """Bursts of report messages per subject, separated by 30 quiet minutes or more."""
     prepare_streaming(spark)
-    valid = valid_messages(parse_messages(messages_with_watermark(records.where(F.col("topic") == topic))))
+    valid = reports_with_watermark(records.where(F.col("topic") == topic), ["id_card", "type"])
     events = valid.where(F.col("id_card").isNotNull()).select("id_card", "ts", "type")
     _run(events, SessionWriter(root), checkpoint, mode="append", trigger=trigger)
 
