@@ -162,6 +162,10 @@ class BatchWriter:
         # Both sinks and the audits read the batch: keep the parsed batch instead of
         # reading and parsing the source once per output.
         parsed = msgs.transform(self.transform)
+        if self.sink is None:
+            # Only rejects are written with their text; that of valid messages need not be kept.
+            text = F.when(F.col("reject_reason").isNotNull(), F.col("msg_value"))
+            parsed = parsed.withColumn("msg_value", text).drop("msg_key")
         if self.stage_parsed:
             path = self.tables.batch_path("parsed", self.stream_id(), batch_id)
             write_table(parsed, path)
