@@ -213,3 +213,43 @@ def test_reports_are_the_same_with_compactions_between_batches(spark, small):
     assert len({f.split("/snapshots/")[1].split("/")[0] for f in files if "/snapshots/" in f}) == 1
     assert held >= 1 and spark.read.parquet(f"{root}/compactions").select("snapshot").distinct().count() == 2
     _same(got, _expected_ingest(spark, small))
+
+
+def test_messages_count_once_in_the_state_of_hourly_windows(spark, small):
+    from reportflow.session import work_dir
+    from reportflow.sources.records import stream_records
+    from reportflow.streaming.views import TENANT_SUBJECTS, read_windows, tenant_hourly_counts
+
+    root = work_dir(spark, "tenant-slices")
+    tenant_hourly_counts(spark, stream_records(spark, jobs.table(small, "credit_records")), root, f"{root}/checkpoint", jobs.REPORT_TOPIC)
+    assert read_windows(spark, root, TENANT_SUBJECTS).agg(F.sum("n")).first()[0] == jobs.valid_reports(spark, small).count()
+
+
+def test_hourly_windows_count_a_subject_once(spark):
+    from reportflow.streaming.views import TENANT_SUBJECTS, hourly_windows
+
+    rows = [("T1", 60, "a", 2), ("T1", 80, "a", 1), ("T1", 80, "b", 1), ("T1", 80, None, 4), (None, 60, "a", 1), ("T1", 190, "a", 1)]
+    slices = spark.createDataFrame(rows, "tenant_id string, m long, id_card string, n long")
+    slices = slices.withColumns({"window_start": F.timestamp_micros(F.col("m") * 60_000_000), "window_end": F.timestamp_micros((F.col("m") + 10) * 60_000_000)})
+    want = {}
+    for tenant in ("T1", None):
+        for start in range(0, 200, 10):
+            held = [r for r in rows if r[0] == tenant and start <= r[1] < start + 60]
+            if held:
+                want[tenant, start] = (sum(r[3] for r in held), len({r[2] for r in held} - {None}))
+    found = hourly_windows(slices.select(*[c.split(" ")[0] for c in TENANT_SUBJECTS.split(", ")]))
+    assert found.where(F.unix_micros("window_end") - F.unix_micros("window_start") != 3_600_000_000).isEmpty()
+    got = found.select("tenant_id", (F.unix_micros("window_start") / 60_000_000).cast("int").alias("start"), "n_messages", "n_subjects").collect()
+    assert {(r.tenant_id, r.start): (r.n_messages, r.n_subjects) for r in got} == want and len(got) == len(want)
+
+
+def test_a_batch_keeps_the_text_of_rejects_only(spark, small):
+    from reportflow.plans.backfill import backfill
+    from reportflow.session import work_dir
+
+    root = work_dir(spark, "kept-texts")
+    tables = backfill(spark, jobs.table(small, "credit_records"), root, jobs.INGEST_GROUP, jobs.REPORT_TOPIC)
+    kept = tables.read(spark, "parsed")
+    assert kept.where("reject_reason is null and msg_value is not null").isEmpty()
+    rejects = jobs.rejected_messages(spark, small).where(F.col("topic") == jobs.REPORT_TOPIC).select("msg_offset", "part_id", "msg_value")
+    _same(tables.read(spark, "rejects").select("msg_offset", "part_id", "msg_value"), rejects)
