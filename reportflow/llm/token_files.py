@@ -28,6 +28,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -43,6 +44,8 @@ BLOCK = 512
 FILE_BYTES = 64 << 20
 # Ids that a reader decodes at a time.
 READ_IDS = 4 << 20
+# Ids that a worker turns into codes at a time.
+CODED_IDS = 1 << 17
 # Most pieces of text whose ids a worker remembers.
 MOST_PIECES = 1_000_000
 
@@ -196,13 +199,24 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(used, pa.int32()), pa.array(counts[used], pa.int64())], names=["id", "n"])
 
 
+def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch``, so many at a time that their ids take at most ``size`` bytes, or one row."""
+    ends = np.cumsum(pc.binary_length(batch.column("ids")).to_numpy(zero_copy_only=False), dtype=np.int64)
+    low = 0
+    while low < batch.num_rows:
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(low, high - low)
+        low = high
+
+
 def _coded(kind: str, lengths: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document its codes and the bits at which its blocks start."""
+        _pieces.cache_clear()  # this worker may have tokenized before, and all texts have their ids now
         codes = huffman.codes(lengths)
         for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                part = batch.slice(low, 1000)
+            for part in _slices(batch, np.dtype(kind).itemsize * CODED_IDS):
                 ids, sizes = _flat(part.column("ids"), kind)
                 data, starts, bits = huffman.encode(ids, sizes, lengths, codes)
                 ends = np.cumsum(sizes)
@@ -233,12 +247,13 @@ def _written(folder: str, lengths: np.ndarray, file_bytes: int) -> Callable:
                 "counts": np.array(counts, "<i8"),
                 "starts": np.concatenate([[0], np.cumsum([len(x) for x in data])]).astype("<i8"),
                 "blocks": np.frombuffer(b"".join(blocks), "<i8"),
-                "data": np.frombuffer(b"".join(data), "u1"),
             }
-            header = json.dumps({k: [len(x), x.dtype.str] for k, x in arrays.items()}).encode()
+            header = json.dumps({k: [len(x), x.dtype.str] for k, x in arrays.items()} | {"data": [held, "|u1"]}).encode()
             file = NewFile(folder, f"tokens-{part:06d}-{number:06d}.bin")
             for piece in (MAGIC, len(header).to_bytes(4, "little"), header, *(x.tobytes() for x in arrays.values())):
                 file.write(piece)
+            for low in range(0, len(data), 1000):  # the codes are most of a file, so they are not joined as a whole
+                file.write(b"".join(data[low : low + 1000]))
             file.commit()
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "uri": file.uri, "n_docs": len(keys), "n_tokens": sum(counts), "n_bytes": file.size}], MANIFEST_SCHEMA)
 
@@ -272,11 +287,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, key: st
         tokenizer_json = file.read()
     from tokenizers import Tokenizer
 
+    spark = docs.sparkSession
     n_ids = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True), end_id + 1)
     kind = "<u2" if n_ids <= 1 << 16 else "<u4"
     read = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     rows = read.mapInArrow(_tokenized(tokenizer_json, end_id, kind, n_ids), "key long, ids binary, counts binary")
-    with small_batches(docs.sparkSession):
+    with small_batches(spark):
         rows = stored(rows, "token-ids", "zstd")
     ids, totals = rows.where("ids is not null").select("key", "ids"), rows.where("counts is not null").select("counts")
     counts = np.zeros(n_ids, np.int64)
@@ -284,9 +300,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, key: st
         counts[row.id] = row.n
     lengths = huffman.code_lengths(counts)
     coded = ids.mapInArrow(_coded(kind, lengths), "key long, n_tokens long, data binary, blocks binary")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = coded.repartitionByRange(parts, "key").sortWithinPartitions("key", "n_tokens", "data")
-    manifest = stored(ordered.mapInArrow(_written(folder, lengths, file_bytes), MANIFEST), "token-manifest")
+    with small_batches(spark):
+        manifest = stored(ordered.mapInArrow(_written(folder, lengths, file_bytes), MANIFEST), "token-manifest")
     before = F.sum("n_tokens").over(W.orderBy("part", "number")) - F.col("n_tokens")
     return stored(manifest.withColumn("start", before), "token-manifest")
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -49,6 +51,19 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     assert token_files.read_digests(spark, empty).count() == 0
 
 
+def test_coding_long_texts_takes_little_memory():
+    ids, sizes = np.arange(4_000_000) % 1000, np.full(1000, 4000)
+    batch = pa.record_batch([pa.array(range(1000)), token_files._binary(ids.astype("<u2"), sizes)], names=["key", "ids"])
+    lengths = huffman.code_lengths(np.ones(1000, np.int64))
+    tracemalloc.start()
+    try:
+        n = sum(sum(part.column("n_tokens").to_pylist()) for part in token_files._coded("<u2", lengths)(iter([batch])))
+        assert n == len(ids)
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_words_built_to_collide_get_their_own_ids(spark):
     """A word of 1,024 letters and its mirror agree in any polynomial hash modulo a power of two."""
     from tokenizers import Tokenizer
