@@ -5,16 +5,19 @@ entry of that matrix times its transpose. The product is taken in blocks of n-gr
 where a pair can still reach the threshold:
 
 1. Documents with equal sets share one row, so copies never meet each other again.
-2. The matrix is cut into blocks of n-grams. Each block counts in which rows an n-gram occurs.
+2. A part of all possible n-grams is counted first. To reach similarity t, a row of n n-grams can
+   have at most ``n - ceil(t * n)`` that no other row has. Rows with more of them in that part alone
+   have no partner. They are most rows, and only the others go on.
+3. Their matrix is cut into blocks of n-grams. Each block counts in which rows an n-gram occurs.
    An n-gram of a single row cannot add to any overlap and is left out. N-grams that occur in
    the same rows, such as those of a passage, become one column with their number as its weight.
-3. Each row orders its columns from rare to frequent. To reach similarity t, two rows of which
+4. Each row orders its columns from rare to frequent. To reach similarity t, two rows of which
    one has n n-grams must share one among its first ``n - ceil(t * n) + 1``. Rows whose rare
    n-grams fill that prefix have no partner, and most documents end here.
-4. The rest meet on the columns of their prefixes. Each row is first paired with one pivot row
+5. The rest meet on the columns of their prefixes. Each row is first paired with one pivot row
    per column; then only rows that are not yet connected are paired with each other. So a group
    of m near copies costs about m pairs, not m * m.
-5. The overlaps of these pairs are added up, first over the prefixes, then over ``PARTS`` blocks
+6. The overlaps of these pairs are added up, first over the prefixes, then over ``PARTS`` blocks
    of columns. After each step a pair is dropped if its overlap so far, with all that its rows
    have left, stays below what their sizes ask for.
 
@@ -45,6 +48,14 @@ HOT_SHARE = 1 / 500
 GRAM_BITS = 48
 GRAM_BYTES = GRAM_BITS // 8
 
+# Bits per row in the filter of rows that may have a partner, and its greatest size (32 MB). A fuller
+# filter lets more rows without partners pass, which later steps rule out.
+FILTER_BITS = 12
+MOST_FILTER_BITS = 1 << 28
+FILTER_SHIFTS = (0, 20)
+
+PROBES = "block int, grams binary, set_ids binary, needed binary, sizes binary"
+SHARED = "set_id long, n_shared long, needed long, n_grams long"
 PROFILE = "key string, n_grams long, set_id long, hot_gram long, hot_count long"
 ENTRIES = "block int, counted boolean, grams binary, set_ids binary, sizes binary, counts binary"
 # Blocks of columns over which overlaps are added up.
@@ -117,9 +128,9 @@ def _frequent(members: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
     return pa.record_batch([none.cast(pa.string()), none, none, pa.array(every[starts][often].view(np.int64)), pa.array(counts[often], pa.int64())], names=names)
 
 
-def _packed(values: np.ndarray) -> bytes:
+def _packed(values: np.ndarray) -> np.ndarray:
     """N-grams in six bytes each."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].tobytes()
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES]).view(f"V{GRAM_BYTES}").reshape(-1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
@@ -128,50 +139,137 @@ def _unpacked(data: bytes) -> np.ndarray:
     return wide.reshape(-1).view("<u8")
 
 
-def _cut(block: np.ndarray, grams_: np.ndarray, ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray | None, counted: bool) -> pa.RecordBatch:
-    """Entries of the matrix as one row per block."""
+def _by_block(block: np.ndarray, **columns: np.ndarray | None) -> pa.RecordBatch:
+    """Arrays of equal length as one row per block, each value in the bytes of its type."""
     order = np.argsort(block, kind="stable")
     block = block[order]
     starts = np.flatnonzero(np.diff(block, prepend=-1))
     cuts = list(zip(starts, [*starts[1:], len(block)], strict=False))  # none if there are no entries
-    part = lambda x, kind: [x[order[a:b]].astype(kind).tobytes() for a, b in cuts]
-    columns = [
-        pa.array(block[starts], pa.int32()),
-        pa.array([counted] * len(cuts), pa.bool_()),
-        pa.array([_packed(grams_[order[a:b]]) for a, b in cuts], pa.binary()),
-        pa.array(part(ids, "<i8"), pa.binary()),
-        pa.array(part(sizes, "<i4"), pa.binary()),
-        pa.array(part(counts, "<i4") if counted else [None] * len(cuts), pa.binary()),
-    ]
-    return pa.record_batch(columns, names=["block", "counted", "grams", "set_ids", "sizes", "counts"])
-
-
-def _entries(size: int, hot: np.ndarray, hot_counts: np.ndarray, blocks: int) -> Callable:
+    parts = [pa.array([None if x is None else x[order[a:b]].tobytes() for a, b in cuts], pa.binary()) for x in columns.values()]
+    return pa.record_batch([pa.array(block[starts], pa.int32()), *parts], names=["block", *columns])
+
+
+def _new_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The n-gram sets of some texts at a time, equal ones of a batch once: per entry the text and
+    the n-gram, per text the set's size (0 for repeats) and its id."""
+    for batch in batches:
+        seen: set[int] = set()
+        for _, _, words in chunks(batch.column("text")):
+            texts, found, n = gram_sets(words, size)
+            own = set_ids(found, n)
+            new = np.array([bool(n[i]) and not (x in seen or seen.add(x)) for i, x in enumerate(own.tolist())], bool)
+            keep = new[texts]
+            yield texts[keep], found[keep], np.where(new, n, 0), own
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is in the ordered array ``known``, and where."""
+    at = np.minimum(np.searchsorted(known, values), max(len(known) - 1, 0))
+    return known[at] == values if len(known) else np.zeros(len(values), bool), at
+
+
+def _probe_end(percent: int) -> int:
+    """The n-grams below this number are counted first: enough of them to tell most rows without a partner."""
+    return (1 << GRAM_BITS) // 100 * min(100, 5 + 4 * (100 - percent) // 3)
+
+
+def _probes(size: int, percent: int, hot: np.ndarray, blocks: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first part of the n-grams with their rows, in blocks. Further blocks tell how many of
+        these each row must share with others to have a partner; frequent n-grams are left out."""
+        end, held, n_held = _probe_end(percent), [], 0
+
+        def cut() -> Iterator[pa.RecordBatch]:
+            found, ids, rows, needed, sizes = (np.concatenate(x) for x in zip(*held, strict=True))
+            block = (found >> np.uint64(16)) * np.uint64(blocks) // np.uint64((end >> 16) + 1)
+            yield _by_block(block.astype(np.int64), grams=found.astype("<u4"), set_ids=ids, needed=None, sizes=None)
+            yield _by_block(blocks + _row_block(rows, blocks), grams=None, set_ids=rows, needed=needed, sizes=sizes)
+
+        for texts, found, n, own in _new_sets(batches, size):
+            probed = (found < end) & ~_among(found, hot)[0]
+            texts, found, new = texts[probed], found[probed], n > 0
+            needed = np.bincount(texts, minlength=len(n)) - (n + (-percent * n) // 100)
+            held.append((found, own[texts], own[new], needed[new], n[new]))
+            n_held += len(found) + int(new.sum())
+            if n_held >= HELD_ENTRIES:
+                yield from cut()
+                held, n_held = [], 0
+        if n_held:
+            yield from cut()
+
+    return run
+
+
+def _numbers(table: pa.Table, name: str, kind: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
+
+
+def _shared_probes(table: pa.Table) -> pa.Table:
+    """Of one block, how many n-grams each row shares with others, or how many it must share."""
+    ids = _numbers(table, "set_ids", "<i8")
+    if table.column("needed")[0].is_valid:
+        return pa.table([ids, np.zeros(len(ids), np.int64), _numbers(table, "needed", "<i8"), _numbers(table, "sizes", "<i8")], names=["set_id", "n_shared", "needed", "n_grams"])
+    found = _numbers(table, "grams", "<u4")
+    order = np.argsort(found)
+    again = np.zeros(len(found) + 1, bool)
+    again[1:-1] = np.diff(found[order]) == 0
+    order = order[again[1:] | again[:-1]]
+    found, ids = found[order], ids[order]
+    order = np.lexsort((ids, found))
+    found, ids = found[order], ids[order]
+    next_gram = np.diff(found, prepend=~found[:1]) != 0
+    first = np.flatnonzero(next_gram | (np.diff(ids, prepend=~ids[:1]) != 0))
+    starts = np.flatnonzero(next_gram[first])
+    counts = np.diff(starts, append=len(first))
+    ids, n = np.unique(ids[first][np.repeat(counts, counts) > 1], return_counts=True)
+    none = pa.nulls(len(ids), pa.int64())
+    return pa.table([pa.array(ids), pa.array(n, pa.int64()), none, none], names=["set_id", "n_shared", "needed", "n_grams"])
+
+
+def _filter(rows: DataFrame, n_rows: int) -> np.ndarray:
+    """A Bloom filter of the rows' ids, with two bits for each."""
+    words = min(MOST_FILTER_BITS, FILTER_BITS * n_rows) // 64 + 1
+    spots = rows.select(F.explode(F.array(*(F.pmod(F.shiftright("set_id", k), F.lit(64 * words)) for k in FILTER_SHIFTS))).alias("spot"))
+    filled = spots.groupBy(F.expr("spot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(spot % 64)))").alias("bits")).toArrow()
+    bits = np.zeros(words, np.int64)
+    bits[filled.column("word").to_numpy()] = filled.column("bits").to_numpy()
+    return bits
+
+
+def _passes(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each id may be in the filter."""
+    spots = [(ids >> k) % (64 * len(bits)) for k in FILTER_SHIFTS]
+    return np.logical_and.reduce([bits[x >> 6] >> (x & 63) & 1 == 1 for x in spots])
+
+
+def _cut(block: np.ndarray, grams_: np.ndarray, ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray | None, counted: bool) -> pa.RecordBatch:
+    """Entries of the matrix as one row per block."""
+    cut = _by_block(block, grams=_packed(grams_), set_ids=ids.astype("<i8"), sizes=sizes.astype("<i4"), counts=counts.astype("<i4") if counted else None)
+    return cut.add_column(1, "counted", pa.array([counted] * cut.num_rows, pa.bool_()))
+
+
+def _entries(size: int, hot: np.ndarray, hot_counts: np.ndarray, blocks: int, chosen: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The matrix, cut into blocks of n-grams; frequent n-grams go straight to their rows."""
+        """The matrix of the rows that pass the filter ``chosen``, cut into blocks of n-grams;
+        frequent n-grams go straight to their rows."""
         held, n_held = [], 0
 
         def cut() -> Iterator[pa.RecordBatch]:
             found, ids, sizes = (np.concatenate(x) for x in zip(*held, strict=True))
-            at = np.minimum(np.searchsorted(hot, found), max(len(hot) - 1, 0))
-            known = hot[at] == found if len(hot) else np.zeros(len(found), bool)
+            known, at = _among(found, hot)
             rest = ~known
             yield _cut(((found[rest] >> np.uint64(16)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64), found[rest], ids[rest], sizes[rest], None, False)
             if known.any():
                 yield _cut(_row_block(ids[known], blocks), found[known] & ~np.uint64(1), ids[known], sizes[known], hot_counts[at[known]], True)
 
-        for batch in batches:
-            seen: set[int] = set()
-            for _, _, words in chunks(batch.column("text")):
-                texts, found, n = gram_sets(words, size)
-                own = set_ids(found, n)
-                new = np.array([bool(n[i]) and not (x in seen or seen.add(x)) for i, x in enumerate(own.tolist())], bool)
-                keep = new[texts]
-                held.append((found[keep], own[texts[keep]], n[texts[keep]]))
-                n_held += int(keep.sum())
-                if n_held >= HELD_ENTRIES:
-                    yield from cut()
-                    held, n_held = [], 0
+        for texts, found, n, own in _new_sets(batches, size):
+            keep = _passes(own, chosen)[texts]
+            texts, found = texts[keep], found[keep]
+            held.append((found, own[texts], n[texts]))
+            n_held += len(found)
+            if n_held >= HELD_ENTRIES:
+                yield from cut()
+                held, n_held = [], 0
         if n_held:
             yield from cut()
 
@@ -357,8 +455,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     hot = sorted((r.hot_gram, r.n) for r in hot.collect())
     hot_grams, hot_counts = np.array([g for g, _ in hot], np.uint64), np.array([n for _, n in hot], np.int64)
 
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BLOCK_ENTRIES))
-    entries = read.select("text").mapInArrow(_entries(size, hot_grams, hot_counts, blocks), ENTRIES)
+    n_blocks = lambda entries: max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-entries // BLOCK_ENTRIES))
+    probes = read.select("text").mapInArrow(_probes(size, percent, hot_grams, n_blocks(total * _probe_end(percent) >> GRAM_BITS)), PROBES)
+    shared = probes.groupBy("block").applyInArrow(_shared_probes, SHARED)
+    shared = shared.groupBy("set_id").agg(F.sum("n_shared").alias("n_shared"), F.max("needed").alias("needed"), F.max("n_grams").alias("n_grams"))
+    likely = stored(shared.where("n_shared >= needed").select("set_id", "n_grams"), "ngram-likely")
+    n_likely, total = likely.agg(F.count("*"), F.coalesce(F.sum("n_grams"), F.lit(0))).first()
+
+    blocks = n_blocks(total)
+    entries = read.select("text").mapInArrow(_entries(size, hot_grams, hot_counts, blocks, _filter(likely, n_likely)), ENTRIES)
     shared = entries.groupBy("counted", "block").applyInArrow(_shared_entries(blocks), ENTRIES)
     rows = stored(shared.groupBy("block").applyInArrow(_active_rows(percent), ROWS), "ngram-rows")
     groups = similar_rows(rows, percent)

@@ -71,6 +71,19 @@ def test_overlaps_of_documents_made_of_shared_passages(spark, words):
         assert {r.doc_id: r.group_key for r in found} == least
 
 
+def test_most_documents_without_partners_are_left_out_early(spark, monkeypatch):
+    rng = random.Random(8)
+    line = [f"common{k}" for k in range(12)]
+    texts = {k: [f"w{rng.randrange(10**6)}" for _ in range(300)] + line for k in range(200)}
+    texts[200] = [*texts[7][:150], "other", *texts[7][151:]]
+    tables, write = {}, ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", lambda df, name, *more: tables.setdefault(name, write(df, name, *more)))
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in texts.items()], "doc_id long, text string")
+    found = ngram_join.similar_documents(docs).collect()
+    assert {r.doc_id: r.group_key for r in found} == {k: 7 if k == 200 else k for k in texts}
+    assert 2 <= tables["ngram-likely"].count() <= 20
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(1, text, "en", "a", 5), (2, text, "en", "b", 5), (None, text, None, None, None), (3, None, None, "a", 0), (4, "other words here", "en", "a", 1)]
