@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reportflow.llm import language_id, ngram_join, source_mix, template_leaks, token_files
 from reportflow.llm.jobs import tokenizer_file
-from reportflow.llm.tables import stored, table
+from reportflow.llm.tables import small_batches, stored, table
 from reportflow.session import work_dir
 
 
@@ -54,6 +54,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = table(spark, data_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
+    with small_batches(spark):
+        for name, stage in STAGES[:-1]:
+            docs = stored(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
     return STAGES[-1][1](spark, docs, data_dir)

@@ -35,13 +35,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.llm.tables import stored, unused
+from reportflow.llm.tables import small_batches, stored, unused
 from reportflow.llm.words import LOWER_CODES, Words, chunks, grams, mix
 from reportflow.operators.graph import components
 
 # Entries of the matrix in one block, and how many a task gathers before it cuts them into blocks.
 BLOCK_ENTRIES = 1_000_000
 HELD_ENTRIES = 500_000
+# Ids of sets that a task remembers to send equal sets only once.
+MOST_SEEN = 20_000
 # An n-gram in more than this share of the documents skips the counting blocks. At most
 # (n-grams per document) / HOT_SHARE of them exist, whatever the number of documents.
 HOT_SHARE = 1 / 500
@@ -100,8 +102,10 @@ def _profile(size: int) -> Callable:
         """Per document its set's size and id; now and then the n-grams that many sets had."""
         names = ["key", "n_grams", "set_id", "hot_gram", "hot_count"]
         members: list[np.ndarray] = []
+        seen: set[int] = set()
         for batch in batches:
-            seen: set[int] = set()
+            if len(seen) > MOST_SEEN:
+                seen = set()
             for low, high, words in chunks(batch.column("text")):
                 _, found, n = gram_sets(words, size)
                 own = set_ids(found, n)
@@ -150,10 +154,12 @@ def _by_block(block: np.ndarray, **columns: np.ndarray | None) -> pa.RecordBatch
 
 
 def _new_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The n-gram sets of some texts at a time, equal ones of a batch once: per entry the text and
+    """The n-gram sets of some texts at a time, without recent repeats: per entry the text and
     the n-gram, per text the set's size (0 for repeats) and its id."""
+    seen: set[int] = set()
     for batch in batches:
-        seen: set[int] = set()
+        if len(seen) > MOST_SEEN:
+            seen = set()
         for _, _, words in chunks(batch.column("text")):
             texts, found, n = gram_sets(words, size)
             own = set_ids(found, n)
@@ -448,7 +454,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     kind = docs.schema[key].dataType
     read = docs.select(F.col(key).cast("string").alias("key"), F.col(text).cast("string").alias("text"))
-    profile = stored(read.mapInArrow(_profile(size), PROFILE), "ngram-profile")
+    with small_batches(spark):
+        profile = stored(read.mapInArrow(_profile(size), PROFILE), "ngram-profile")
     of_docs = profile.where("hot_gram is null").select(F.col("key").cast(kind).alias(key), "n_grams", "set_id")
     total, n_docs = of_docs.agg(F.coalesce(F.sum("n_grams"), F.lit(0)), F.count("*")).first()
     hot = profile.where("hot_gram is not null").groupBy("hot_gram").agg(F.sum("hot_count").alias("n")).where(F.col("n") > HOT_SHARE * n_docs)
@@ -459,13 +466,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     probes = read.select("text").mapInArrow(_probes(size, percent, hot_grams, n_blocks(total * _probe_end(percent) >> GRAM_BITS)), PROBES)
     shared = probes.groupBy("block").applyInArrow(_shared_probes, SHARED)
     shared = shared.groupBy("set_id").agg(F.sum("n_shared").alias("n_shared"), F.max("needed").alias("needed"), F.max("n_grams").alias("n_grams"))
-    likely = stored(shared.where("n_shared >= needed").select("set_id", "n_grams"), "ngram-likely")
+    with small_batches(spark):
+        likely = stored(shared.where("n_shared >= needed").select("set_id", "n_grams"), "ngram-likely")
     n_likely, total = likely.agg(F.count("*"), F.coalesce(F.sum("n_grams"), F.lit(0))).first()
 
     blocks = n_blocks(total)
     entries = read.select("text").mapInArrow(_entries(size, hot_grams, hot_counts, blocks, _filter(likely, n_likely)), ENTRIES)
     shared = entries.groupBy("counted", "block").applyInArrow(_shared_entries(blocks), ENTRIES)
-    rows = stored(shared.groupBy("block").applyInArrow(_active_rows(percent), ROWS), "ngram-rows")
+    with small_batches(spark):
+        rows = stored(shared.groupBy("block").applyInArrow(_active_rows(percent), ROWS), "ngram-rows")
     groups = similar_rows(rows, percent)
 
     sets = of_docs.where("set_id is not null").groupBy("set_id").agg(F.min(key).alias("least"))
